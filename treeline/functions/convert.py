@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from treeline.schemas import DECIMAL
 
 # Whole-text patterns for numbers written plainly.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # The stricter forms used when loading export lines: a minus sign at most.
-EXPORT_INTEGER_TEXT = r"^-?[0-9]+$"
-EXPORT_DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+EXPORT_INTEGER_TEXT = r"^-?[0-9]+\z"
+EXPORT_DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _c(col: Column | str) -> Column:

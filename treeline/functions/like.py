@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A pattern whose every backslash escapes %, _ or a backslash.
-VALID_LIKE_PATTERN = r"^(?:[^\\]|\\[%_\\])*$"
+VALID_LIKE_PATTERN = r"^(?:[^\\]++|\\[%_\\])*+\z"
 
 
 class SearchPatternError(ValueError):

@@ -27,11 +27,13 @@ from treeline.schemas import Descriptor
 # One CSV field: quoted (with "" for a quote) or unquoted without quotes and commas.
 # Possessive quantifiers keep the Java regex engine from deep backtracking on long fields.
 FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-WELL_QUOTED_LINE = rf"^(?:{FIELD})(?:,(?:{FIELD}))*+$"
-FIELD_SPLIT = rf"(?:^|,)({FIELD})"
+WELL_QUOTED_LINE = rf"^(?:{FIELD})(?:,(?:{FIELD}))*+\z"
+# Applied to ',' + line: every field follows a comma, so no match is ever empty
+# (an empty match would make the scan skip the next character).
+FIELD_SPLIT = rf",({FIELD})"
 
-DOUBLE_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DOUBLE_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 REASONS = ("blank", "quoting", "field_count", "type")
 
@@ -74,7 +76,7 @@ def classify_lines(lines: DataFrame, descriptor: Descriptor, line_col: str = "li
     line = F.col(line_col)
     names = descriptor.names
     kept_cols = [c for c in lines.columns if c not in names]
-    fields = F.regexp_extract_all(line, F.lit(FIELD_SPLIT), 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_SPLIT), 1)
     split = lines.select(
         *kept_cols,
         F.transform(fields, _unquote).alias("_values"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import warnings
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,8 @@ def load_or_empty(spark: SparkSession, path: str, descriptor: Descriptor) -> Dat
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
-        log.warning("No file was processed: %s does not exist", path)
+        message = f"No file was processed: {path} does not exist"
+        log.warning(message)
+        warnings.warn(message, UserWarning, stacklevel=2)
         return spark.createDataFrame([], descriptor.schema)
     return parse_lines(lines, descriptor)
