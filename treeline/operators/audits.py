@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treeline.plans.sizing import broadcast_if_small
+from treeline.plans.sizing import broadcast_if_small, materialize
 
 # Repeated ids broadcast for the full-row check when at most this many.
 REPEATED_KEYS_BROADCAST_ROWS = 2_000_000
@@ -56,7 +56,7 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
 
 
 def _duplicates(df: DataFrame, table: str) -> DataFrame:
-    counts = repeated_keys(df, "id")
+    counts = materialize(repeated_keys(df, "id"))
     keys = broadcast_if_small(counts.select(F.col("id").alias("_dup_id")), REPEATED_KEYS_BROADCAST_ROWS)
     # Only rows of repeated ids are compared whole; the rest never leave their partition.
     rows = df.join(keys, df["id"] == keys["_dup_id"], "left_semi")
@@ -80,7 +80,7 @@ def distinct_rows(df: DataFrame, key: str) -> DataFrame:
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     repeated = counts.where(F.col("_n") > 1).select(F.col(key).alias("_dup_key"))
-    repeated = broadcast_if_small(repeated, REPEATED_KEYS_BROADCAST_ROWS)
+    repeated = broadcast_if_small(repeated, REPEATED_KEYS_BROADCAST_ROWS, derived=True)
     cond = df[key].eqNullSafe(repeated["_dup_key"])
     single = df.join(repeated, cond, "left_anti")
     multi = df.join(repeated, cond, "left_semi").distinct()

@@ -23,7 +23,7 @@ from treeline.functions.interchange import encode_row
 from treeline.operators.audits import distinct_rows
 from treeline.operators.conform import airport_fails, runway_fails, typed_runway_columns
 from treeline.operators.joins import rename_airports
-from treeline.plans.sizing import broadcast_if_small, row_count_at_most
+from treeline.plans.sizing import broadcast_if_small, materialize, row_count_at_most
 from treeline.schemas import AIRPORT_COLUMNS, AIRPORT_RENAMES, AIRPORT_REQUIRED, COUNTRY_COLUMNS, RUNWAYS
 
 # Rows of matched airport ids broadcast to restrict runways when at most this many.
@@ -63,7 +63,7 @@ def tree_members(
     a = distinct_rows(a, "id")
     r = runways
     if selective:
-        ids = a.select(F.col("id").alias("_aid")).distinct()
+        ids = materialize(a.select(F.col("id").alias("_aid")).distinct())
         if row_count_at_most(ids, AIRPORT_KEYS_BROADCAST_ROWS):
             ids = F.broadcast(ids)
             r = r.join(ids, r["airport_ref"] == ids["_aid"], "left_semi")

@@ -126,8 +126,18 @@ def answer_requests(requests: DataFrame, tree_stats: DataFrame) -> DataFrame:
         F.coalesce(F.col("search_by"), F.lit("byName")).alias("search_by"),
     ).dropDuplicates(["request_id"])
     answers = answer_probes(reqs.select("criteria", "search_by").distinct(), tree_stats)
-    answers = broadcast_if_small(answers, ANSWERS_BROADCAST_ROWS)
-    joined = reqs.join(answers, ["criteria", "search_by"], "inner")
+    answers = broadcast_if_small(answers, ANSWERS_BROADCAST_ROWS, derived=True)
+    # Fresh names: the answers derive from the requests, so their columns would clash.
+    answers = answers.select(
+        F.col("criteria").alias("_criteria"),
+        F.col("search_by").alias("_search_by"),
+        "status",
+        "country_count",
+        "airport_count",
+        "runway_count",
+    )
+    on = (reqs["criteria"] == answers["_criteria"]) & (reqs["search_by"] == answers["_search_by"])
+    joined = reqs.join(answers, on, "inner")
     return joined.select("request_id", "status", "country_count", "airport_count", "runway_count")
 
 
@@ -139,28 +149,32 @@ def answer_probes(probes: DataFrame, tree_stats: DataFrame) -> DataFrame:
         "search_by",
         (F.col("search_by").isin(*SEARCH_COLUMNS) & (F.col("criteria") != F.lit(""))).alias("guard_ok"),
         pattern_is_valid(pattern).alias("pattern_ok"),
-        pattern.alias("pattern"),
+        F.lower(pattern).alias("_pattern"),
+        # Text without %, _ or a backslash matches exactly when it is contained.
+        (~F.col("criteria").rlike(r"[%_\\]")).alias("_plain"),
+        F.lower(F.col("criteria")).alias("_text"),
     )
     stats = broadcast_if_small(
         tree_stats.select(
-            F.col("name").alias("_name"),
-            F.col("code").alias("_code"),
+            F.lower(F.col("name")).alias("_name"),
+            F.lower(F.col("code")).alias("_code"),
+            F.col("code").alias("_key"),
             F.col("airport_count").alias("_airports"),
             F.col("runway_count").alias("_runways"),
             F.col("failures").alias("_failures"),
-        )
+        ),
+        derived=True,
     )
-    # LIKE is evaluated only for patterns that are valid, so a bad one never raises.
+    target = F.when(F.col("search_by") == F.lit("byName"), F.col("_name")).otherwise(F.col("_code"))
+    # LIKE is evaluated only for patterns that are valid, so a bad one never raises;
+    # plain text uses a substring test and needs no pattern compiled per pair.
     matches = F.when(
         F.col("guard_ok") & F.col("pattern_ok"),
-        F.when(
-            F.col("search_by") == F.lit("byName"),
-            lower_like(F.col("_name"), F.col("pattern")),
-        ).otherwise(lower_like(F.col("_code"), F.col("pattern"))),
+        F.when(F.col("_plain"), F.contains(target, F.col("_text"))).otherwise(F.like(target, F.col("_pattern"))),
     ).otherwise(F.lit(False))
     joined = p.join(stats, matches, "left")
     per_probe = joined.groupBy("criteria", "search_by", "guard_ok", "pattern_ok").agg(
-        F.count("_code").alias("countries"),
+        F.count("_key").alias("countries"),
         F.coalesce(F.sum("_airports"), F.lit(0)).cast("bigint").alias("airports"),
         F.coalesce(F.sum("_runways"), F.lit(0)).cast("bigint").alias("runways"),
         F.coalesce(F.sum("_failures"), F.lit(0)).alias("failures"),

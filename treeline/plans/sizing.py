@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from treeline.plans.workspace import checkpoint_root
+
 # Rows a dimension side may hold to be broadcast by hint.
 DEFAULT_BROADCAST_ROWS = 100_000
 
@@ -21,8 +23,25 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its row count is within ``max_rows``, else ``df`` unchanged."""
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    Used for small derived tables (key sets, per-country counts) that are both
+    size-checked and joined: the check and the join then read the same written
+    copy instead of computing it twice, and the plan's lineage is cut.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, derived: bool = False) -> DataFrame:
+    """``broadcast(df)`` when its row count is within ``max_rows``, else ``df`` unchanged.
+
+    With ``derived`` the rows are first materialized (see :func:`materialize`), for
+    inputs that are the result of a join or an aggregation rather than a scan.
+    """
+    if derived:
+        df = materialize(df)
     if row_count_at_most(df, max_rows):
         return F.broadcast(df)
     return df
