@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from treeline.functions.interchange import encode_row
 from treeline.operators.audits import distinct_rows
 from treeline.operators.conform import airport_fails, runway_fails, typed_runway_columns
-from treeline.operators.joins import rename_airports
+from treeline.operators.joins import keep_unmatched_join, rename_airports
 from treeline.plans.sizing import broadcast_if_small, materialize, row_count_at_most
 from treeline.schemas import AIRPORT_COLUMNS, AIRPORT_RENAMES, AIRPORT_REQUIRED, COUNTRY_COLUMNS, RUNWAYS
 
@@ -208,7 +208,7 @@ def tree_listing(countries: DataFrame, airports: DataFrame, runways: DataFrame,
     )
     a = a.join(cb, a["iso_country"] == cb["country_code"], "inner")
     typed = r.select(*typed_runway_columns(), runway_fails().alias("runway_bad"))
-    joined = a.join(typed, a["airport_id"] == typed["airport_ref"], "left")
+    joined = keep_unmatched_join(a, typed, "airport_id", "airport_ref")
     bad = F.col("airport_bad") | F.coalesce(F.col("runway_bad"), F.lit(False))
     return joined.select(*LISTING_COLUMNS, bad.alias("bad"))
 

@@ -37,6 +37,23 @@ def countries_with_airports(countries: DataFrame, airports: DataFrame) -> DataFr
     return joined.select(*[c[x] for x in countries.columns], *[a[x] for x in a.columns])
 
 
+def keep_unmatched_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` on left_key = right_key, planned to survive a hot key.
+
+    Written as an inner join (adaptive execution can split a skewed partition on
+    either side of it) plus the left rows whose key has no match, found by an anti
+    join against the right side's distinct keys (a hot key collapses to one row
+    before it is shuffled).  A plain left outer join can only split the left side,
+    so one airport holding a third of all runways would land in one task.
+    Row for row the result equals the left outer join.
+    """
+    matched = left.join(right, left[left_key] == right[right_key], "inner")
+    keys = right.select(F.col(right_key).alias("_right_key")).distinct()
+    unmatched = left.join(keys, left[left_key] == keys["_right_key"], "left_anti")
+    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
+    return matched.unionByName(unmatched.select("*", *nulls))
+
+
 def airports_with_runways(countries: DataFrame, airports: DataFrame, runways: DataFrame) -> DataFrame:
     """Left join of country-airport pairs with runways on airport_id = airport_ref.
 
@@ -44,8 +61,7 @@ def airports_with_runways(countries: DataFrame, airports: DataFrame, runways: Da
     not appear; runway fields stay as scanned text.
     """
     pairs = countries_with_airports(countries, airports)
-    r = rename_runways(runways)
-    return pairs.join(r, pairs["airport_id"] == r["airport_ref"], "left")
+    return keep_unmatched_join(pairs, rename_runways(runways), "airport_id", "airport_ref")
 
 
 def runways_with_country(countries: DataFrame, airports: DataFrame, runways: DataFrame) -> DataFrame:
