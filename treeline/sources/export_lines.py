@@ -63,28 +63,25 @@ def _typed(value: Column, type_name: str) -> Column:
     raise ValueError(f"unknown type name {type_name!r}")
 
 
-def classify_lines(lines: DataFrame, descriptor: Descriptor, line_col: str = "line") -> DataFrame:
-    """Add the typed columns of ``descriptor`` and a ``reason`` column (NULL for kept lines).
-
-    The typed columns keep their declared names; on a dropped line they are NULL.
-    Input columns other than the typed names are kept as they are.
-
-    A line is split once into an array of field texts, unquoted by one ``transform``;
-    only the non-text columns carry a conversion check, so the generated code stays
-    small however many columns a table declares.
-    """
+def _split(lines: DataFrame, line_col: str, keep: list[str]) -> DataFrame:
+    """One projection that splits and unquotes each line once: ``_values`` and flags."""
     line = F.col(line_col)
-    names = descriptor.names
-    kept_cols = [c for c in lines.columns if c not in names]
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_SPLIT), 1)
-    split = lines.select(
-        *kept_cols,
+    return lines.select(
+        *keep,
         F.transform(fields, _unquote).alias("_values"),
         (line == F.lit("")).alias("_blank"),
         line.rlike(WELL_QUOTED_LINE).alias("_well_quoted"),
     )
-    value = {name: F.element_at(F.col("_values"), i + 1) for i, name in enumerate(names)}
-    typed = {name: _typed(value[name], t) for name, t in descriptor.columns}
+
+
+def _typed_and_reason(descriptor: Descriptor) -> tuple[dict[str, Column], Column]:
+    """Typed value of each declared column, and the reason a line is dropped (NULL if kept)."""
+    values = F.col("_values")
+    value = {name: F.element_at(values, i + 1) for i, name in enumerate(descriptor.names)}
+    typed = {
+        name: _typed(value[name], t).cast(descriptor.schema[name].dataType) for name, t in descriptor.columns
+    }
     checks = [value[n].isNull() | typed[n].isNotNull() for n, t in descriptor.columns if t != "String"]
     all_convert = F.lit(True)
     for c in checks:
@@ -92,12 +89,23 @@ def classify_lines(lines: DataFrame, descriptor: Descriptor, line_col: str = "li
     reason = (
         F.when(F.col("_blank"), F.lit("blank"))
         .when(~F.col("_well_quoted"), F.lit("quoting"))
-        .when(F.size("_values") != F.lit(descriptor.width), F.lit("field_count"))
+        .when(F.size(values) != F.lit(descriptor.width), F.lit("field_count"))
         .when(~all_convert, F.lit("type"))
     )
-    return split.select(
+    return typed, reason
+
+
+def classify_lines(lines: DataFrame, descriptor: Descriptor, line_col: str = "line") -> DataFrame:
+    """Add the typed columns of ``descriptor`` and a ``reason`` column (NULL for kept lines).
+
+    The typed columns keep their declared names; on a dropped line they are NULL.
+    Input columns other than the typed names are kept as they are.
+    """
+    kept_cols = [c for c in lines.columns if c not in descriptor.names]
+    typed, reason = _typed_and_reason(descriptor)
+    return _split(lines, line_col, kept_cols).select(
         *kept_cols,
-        *[F.when(reason.isNull(), typed[name]).cast(descriptor.schema[name].dataType).alias(name) for name in names],
+        *[F.when(reason.isNull(), typed[name]).alias(name) for name in descriptor.names],
         reason.alias("reason"),
     )
 
@@ -105,14 +113,18 @@ def classify_lines(lines: DataFrame, descriptor: Descriptor, line_col: str = "li
 def parse_lines(lines: DataFrame, descriptor: Descriptor, line_col: str = "line") -> DataFrame:
     """Kept records of ``lines`` as a table with the descriptor's columns and types.
 
-    One row per kept line; repeated lines give repeated rows.
+    One row per kept line; repeated lines give repeated rows.  Records are emitted by
+    a generator (zero or one per line) rather than a filter, so the optimizer has no
+    predicate to push below the split and each line is split exactly once.
     """
-    classified = classify_lines(lines.select(line_col), descriptor, line_col)
-    return classified.where(F.col("reason").isNull()).select(*descriptor.names)
+    typed, reason = _typed_and_reason(descriptor)
+    record = F.struct(*[typed[name].alias(name) for name in descriptor.names])
+    return _split(lines, line_col, []).select(F.inline(F.when(reason.isNull(), F.array(record))))
 
 
 def malformed_lines(lines: DataFrame, descriptor: Descriptor, line_col: str = "line") -> DataFrame:
     """Lines of ``lines`` that ``parse_lines`` drops, with all input columns and a ``reason``."""
     keep = list(lines.columns)
-    classified = classify_lines(lines, descriptor, line_col)
-    return classified.where(F.col("reason").isNotNull()).select(*keep, "reason")
+    _, reason = _typed_and_reason(descriptor)
+    dropped = F.struct(*[F.col(c).alias(c) for c in keep], reason.alias("reason"))
+    return _split(lines, line_col, keep).select(F.inline(F.when(reason.isNotNull(), F.array(dropped))))
