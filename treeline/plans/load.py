@@ -11,11 +11,11 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeline.schemas import DESCRIPTORS, Descriptor
-from treeline.sources.export_lines import malformed_lines, parse_lines
+from treeline.sources.export_lines import parse_lines, split_lines, typed_and_reason
 
 QUARANTINE = "quarantine"
 TABLE_ORDER = ("countries", "airports", "runways")
@@ -33,18 +33,35 @@ def load_table(csv_lines: DataFrame, table: str, descriptor: Descriptor | None =
     return parse_lines(export_lines_of(csv_lines, table), descriptor or DESCRIPTORS[table])
 
 
+def table_of_path(path: Column) -> Column:
+    """Which table an export file belongs to; NULL for files of no table."""
+    return (
+        F.when(path == F.lit("countries.csv"), F.lit("countries"))
+        .when(path.startswith("airports/"), F.lit("airports"))
+        .when(path.startswith("runways/"), F.lit("runways"))
+    )
+
+
 def malformed_records(csv_lines: DataFrame, descriptors: Mapping[str, Descriptor] | None = None) -> DataFrame:
-    """(table_name, path, line_no, line, reason) of every line a table load drops."""
+    """(table_name, path, line_no, line, reason) of every line a table load drops.
+
+    One pass over the lines: each line is split once and judged by the rules of its
+    file's table (field count and types of that table's descriptor).
+    """
     descriptors = descriptors or DESCRIPTORS
-    parts = [
-        malformed_lines(export_lines_of(csv_lines, t).select("path", "line_no", "line"), descriptors[t])
-        .select(F.lit(t).alias("table_name"), "path", "line_no", "line", "reason")
-        for t in TABLE_ORDER
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    lines = csv_lines.select(table_of_path(F.col("path")).alias("table_name"), "path", "line_no", "line").where(
+        F.col("table_name").isNotNull()
+    )
+    split = split_lines(lines, "line", ["table_name", "path", "line_no", "line"])
+    reason = None
+    for t in TABLE_ORDER:
+        _, table_reason = typed_and_reason(descriptors[t])
+        is_table = F.col("table_name") == F.lit(t)
+        reason = F.when(is_table, table_reason) if reason is None else reason.when(is_table, table_reason)
+    dropped = F.struct(
+        *[F.col(c).alias(c) for c in ("table_name", "path", "line_no", "line")], reason.alias("reason")
+    )
+    return split.select(F.inline(F.when(reason.isNotNull(), F.array(dropped))))
 
 
 def _descriptors(descriptors: Mapping[str, Descriptor | str] | None) -> dict[str, Descriptor]:

@@ -63,7 +63,7 @@ def _typed(value: Column, type_name: str) -> Column:
     raise ValueError(f"unknown type name {type_name!r}")
 
 
-def _split(lines: DataFrame, line_col: str, keep: list[str]) -> DataFrame:
+def split_lines(lines: DataFrame, line_col: str, keep: list[str]) -> DataFrame:
     """One projection that splits and unquotes each line once: ``_values`` and flags."""
     line = F.col(line_col)
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_SPLIT), 1)
@@ -75,7 +75,7 @@ def _split(lines: DataFrame, line_col: str, keep: list[str]) -> DataFrame:
     )
 
 
-def _typed_and_reason(descriptor: Descriptor) -> tuple[dict[str, Column], Column]:
+def typed_and_reason(descriptor: Descriptor) -> tuple[dict[str, Column], Column]:
     """Typed value of each declared column, and the reason a line is dropped (NULL if kept)."""
     values = F.col("_values")
     value = {name: F.element_at(values, i + 1) for i, name in enumerate(descriptor.names)}
@@ -102,8 +102,8 @@ def classify_lines(lines: DataFrame, descriptor: Descriptor, line_col: str = "li
     Input columns other than the typed names are kept as they are.
     """
     kept_cols = [c for c in lines.columns if c not in descriptor.names]
-    typed, reason = _typed_and_reason(descriptor)
-    return _split(lines, line_col, kept_cols).select(
+    typed, reason = typed_and_reason(descriptor)
+    return split_lines(lines, line_col, kept_cols).select(
         *kept_cols,
         *[F.when(reason.isNull(), typed[name]).alias(name) for name in descriptor.names],
         reason.alias("reason"),
@@ -117,14 +117,14 @@ def parse_lines(lines: DataFrame, descriptor: Descriptor, line_col: str = "line"
     a generator (zero or one per line) rather than a filter, so the optimizer has no
     predicate to push below the split and each line is split exactly once.
     """
-    typed, reason = _typed_and_reason(descriptor)
+    typed, reason = typed_and_reason(descriptor)
     record = F.struct(*[typed[name].alias(name) for name in descriptor.names])
-    return _split(lines, line_col, []).select(F.inline(F.when(reason.isNull(), F.array(record))))
+    return split_lines(lines, line_col, []).select(F.inline(F.when(reason.isNull(), F.array(record))))
 
 
 def malformed_lines(lines: DataFrame, descriptor: Descriptor, line_col: str = "line") -> DataFrame:
     """Lines of ``lines`` that ``parse_lines`` drops, with all input columns and a ``reason``."""
     keep = list(lines.columns)
-    _, reason = _typed_and_reason(descriptor)
+    _, reason = typed_and_reason(descriptor)
     dropped = F.struct(*[F.col(c).alias(c) for c in keep], reason.alias("reason"))
-    return _split(lines, line_col, keep).select(F.inline(F.when(reason.isNotNull(), F.array(dropped))))
+    return split_lines(lines, line_col, keep).select(F.inline(F.when(reason.isNotNull(), F.array(dropped))))
