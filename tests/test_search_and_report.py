@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.errors import PySparkException
 
 from tests.fixtures import edge_directory
 from treeline.functions.like import SearchPatternError, is_valid_like
 from treeline.operators import hierarchy, search, summaries
+from treeline.operators.search import StrictSearchError
 from treeline.plans.report import report
 
 
@@ -55,17 +55,30 @@ def test_backslash_that_escapes_nothing_is_an_error(d):
 
 
 def test_strict_search_fails_on_bad_length_lenient_gives_null(d):
-    with pytest.raises(PySparkException, match="strict search failed"):
+    with pytest.raises(StrictSearchError, match="country XC"):
         search.search(d.countries, d.airports, d.runways, "Twin", "byName").collect()
-    with pytest.raises(PySparkException, match="strict search failed"):
+    with pytest.raises(StrictSearchError, match="strict search failed"):
         search.search_counts(d.countries, d.airports, d.runways, "Twin", "byName").collect()
-    with pytest.raises(PySparkException, match="strict search failed"):
+    with pytest.raises(StrictSearchError, match="strict search failed"):
         search.search_listing(d.countries, d.airports, d.runways, "Twin", "byName").collect()
     trees = search.search(d.countries, d.airports, d.runways, "Twin", "byName", strict=False).collect()
     lengths = {a.airport_id: a.runways[0].length_ft for t in trees for a in t.airports}
     assert lengths == {60: 1500, 70: None}
     # A bad value in an unmatched country does not fail a strict search.
     assert search.search_counts(d.countries, d.airports, d.runways, "Greece", "byName").count() == 1
+    assert search.search_listing(d.countries, d.airports, d.runways, "Greece", "byName").count() == 4
+    assert search.search(d.countries, d.airports, d.runways, "Greece", "byName").count() == 1
+
+
+def test_strict_search_ignores_unmatched_bad_rows_on_tables(spark, data_root):
+    import os
+
+    from treeline.sources.tables import Directory
+
+    t = Directory.read(spark, os.path.join(data_root, "sf0.001"))
+    counts = search.search_counts(t.countries, t.airports, t.runways, "ro", "byName", strict=False).collect()
+    listing = search.search_listing(t.countries, t.airports, t.runways, "ro", "byName")
+    assert {r.country_code for r in listing.collect()} == {r.code for r in counts}
 
 
 def test_search_counts_and_listing(d):

@@ -23,6 +23,7 @@ from treeline.streaming.sinks import stream_parquet
 # Search used by the parameterised jobs when none is given.
 DEFAULT_CRITERIA = "ro"
 DEFAULT_SEARCH_BY = "byName"
+DEFAULT_CODE_CRITERIA = "b"
 
 
 def _dir(spark: SparkSession, folder: str) -> Directory:
@@ -188,6 +189,11 @@ def match_countries(
     return search.match_countries(countries, criteria, search_by).select("id", "code", "name")
 
 
+def match_country_codes(spark: SparkSession, folder: str, criteria: str = DEFAULT_CODE_CRITERIA) -> DataFrame:
+    countries = read_table(spark, folder, "countries")
+    return search.match_countries(countries, criteria, "byCode").select("id", "code", "name")
+
+
 def search_counts(
     spark: SparkSession, folder: str, criteria: str = DEFAULT_CRITERIA, search_by: str = DEFAULT_SEARCH_BY
 ) -> DataFrame:
@@ -207,6 +213,41 @@ def search_by_name_json(spark: SparkSession, folder: str, criteria: str = DEFAUL
     return search.search_json(d.countries, d.airports, d.runways, criteria, "byName")
 
 
+def search_by_name(spark: SparkSession, folder: str, criteria: str = DEFAULT_CRITERIA) -> DataFrame:
+    """Nested, typed, strict trees of the countries whose name contains the text."""
+    d = _dir(spark, folder)
+    return search.search(d.countries, d.airports, d.runways, criteria, "byName")
+
+
+def search_by_code(spark: SparkSession, folder: str, criteria: str = DEFAULT_CODE_CRITERIA) -> DataFrame:
+    """Nested, typed, strict trees of the countries whose code contains the text."""
+    d = _dir(spark, folder)
+    return search.search(d.countries, d.airports, d.runways, criteria, "byCode")
+
+
+def search_page(
+    spark: SparkSession, folder: str, criteria: str = DEFAULT_CRITERIA, search_by: str = DEFAULT_SEARCH_BY
+) -> DataFrame:
+    """The search page's answer: no rows unless byName/byCode with text, else the strict search."""
+    d = _dir(spark, folder)
+    return search.search(d.countries, d.airports, d.runways, criteria, search_by)
+
+
+def airport_runway_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per airport element of a known country, its typed runways nested in it."""
+    d = _dir(spark, folder)
+    elements = hierarchy.airport_elements(d.countries, d.airports, d.runways)
+    return elements.select("airport.*")
+
+
+def decode_country_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the country trees as JSON lines, then decode the documents back into tree rows."""
+    trees = country_trees(spark, folder)
+    target = new_folder(spark, "country_trees_json")
+    export.export_trees(trees, target)
+    return export.decode_documents(export.read_documents(spark, target), trees.schema)
+
+
 def batch_search_counts(spark: SparkSession, folder: str) -> DataFrame:
     d = _dir(spark, folder)
     requests = read_table(spark, folder, "search_requests")

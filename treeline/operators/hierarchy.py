@@ -118,7 +118,6 @@ def country_trees(
     countries: DataFrame,
     airports: DataFrame,
     runways: DataFrame,
-    strict: bool = False,
     as_json: bool = False,
     selective: bool = False,
 ) -> DataFrame:
@@ -127,19 +126,13 @@ def country_trees(
     ``airports`` is array<struct<18 renamed airport fields, runways array<typed runway>>>,
     sorted by airport id, runways sorted by runway id.  With ``as_json`` the
     airports are JSON strings holding their runways as JSON strings with the
-    fields as scanned, and an airport without runways holds ``["{}"]``.
-
-    With ``strict`` a missing required field or a runway integer that does not
-    convert, anywhere in the result, fails the job instead of giving NULL.
+    fields as scanned, and an airport without runways holds ``["{}"]``.  Values
+    that do not convert are NULL; a strict search checks them beforehand.
     """
     elements = airport_elements(countries, airports, runways, as_json, selective)
-    per_country = elements.groupBy("iso_country").agg(
-        F.sort_array(F.collect_list("airport")).alias("airports"), F.max("bad").alias("bad")
-    )
+    per_country = elements.groupBy("iso_country").agg(F.sort_array(F.collect_list("airport")).alias("airports"))
     cb = broadcast_if_small(countries)
     trees = cb.join(per_country, cb["code"] == per_country["iso_country"], "inner")
-    if strict:
-        trees = trees.where(strict_check(F.col("bad"), F.col("code")))
     return trees.select(*[cb[x] for x in COUNTRY_COLUMNS], "airports")
 
 
@@ -152,16 +145,6 @@ def airport_fails_renamed() -> Column:
     return out
 
 
-def strict_check(bad: Column, code: Column) -> Column:
-    """A filter condition that is true, or fails the job where ``bad`` holds."""
-    message = F.concat(
-        F.lit("strict search failed: country "),
-        code,
-        F.lit(" has an airport or runway lacking a required field or holding a bad integer"),
-    )
-    return F.when(F.coalesce(bad, F.lit(False)), F.raise_error(message).cast("boolean")).otherwise(F.lit(True))
-
-
 def tree_counts(countries: DataFrame, airports: DataFrame, runways: DataFrame, selective: bool = False) -> DataFrame:
     """(id, code, name, airport_count, runway_count, failures) per country with airports.
 

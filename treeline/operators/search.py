@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from treeline.functions.like import check_criteria, lower_like, pattern_column, pattern_is_valid
 from treeline.operators import hierarchy
-from treeline.plans.sizing import broadcast_if_small
+from treeline.plans.sizing import broadcast_if_small, materialize
 
 SEARCH_COLUMNS = {"byName": "name", "byCode": "code"}
 
@@ -55,6 +55,35 @@ def _matched(countries: DataFrame, criteria: str, search_by: str) -> DataFrame:
     return match_countries(countries, criteria, search_by)
 
 
+class StrictSearchError(RuntimeError):
+    """A matched country holds an airport or runway a strict search cannot return."""
+
+
+def failing_country(counts: DataFrame) -> str | None:
+    """Code of one country whose tree has failures, from :func:`hierarchy.tree_counts` rows."""
+    rows = counts.where(F.col("failures") > 0).select("code").limit(1).collect()
+    return rows[0].code if rows else None
+
+
+def _raise_for(code: str) -> None:
+    raise StrictSearchError(
+        f"strict search failed: country {code} has an airport or runway lacking a required field "
+        "or holding a runway integer that does not convert"
+    )
+
+
+def ensure_clean(matched: DataFrame, airports: DataFrame, runways: DataFrame) -> None:
+    """Raise :class:`StrictSearchError` when a matched country's tree has failures.
+
+    The check is its own small job (one row per matched country is computed, at
+    most one is fetched).  Failures are data, not errors raised inside a query
+    plan, so the optimizer cannot move the check onto rows outside the result.
+    """
+    code = failing_country(hierarchy.tree_counts(matched, airports, runways, selective=True))
+    if code is not None:
+        _raise_for(code)
+
+
 def search(
     countries: DataFrame,
     airports: DataFrame,
@@ -65,7 +94,9 @@ def search(
 ) -> DataFrame:
     """Nested, typed country trees of the countries the request matches."""
     matched = _matched(countries, criteria, search_by)
-    return hierarchy.country_trees(matched, airports, runways, strict=strict, selective=True)
+    if strict:
+        ensure_clean(matched, airports, runways)
+    return hierarchy.country_trees(matched, airports, runways, selective=True)
 
 
 def search_json(
@@ -89,9 +120,12 @@ def search_counts(
 ) -> DataFrame:
     """(id, code, name, airport_count, runway_count) per country in the search result."""
     matched = _matched(countries, criteria, search_by)
-    counts = hierarchy.tree_counts(matched, airports, runways, selective=True)
+    # One row per matched country: computed once, checked, then returned.
+    counts = materialize(hierarchy.tree_counts(matched, airports, runways, selective=True))
     if strict:
-        counts = counts.where(hierarchy.strict_check(F.col("failures") > 0, F.col("code")))
+        code = failing_country(counts)
+        if code is not None:
+            _raise_for(code)
     return counts.select("id", "code", "name", "airport_count", "runway_count")
 
 
@@ -105,10 +139,9 @@ def search_listing(
 ) -> DataFrame:
     """One row per runway element of the search result, or per airport without runways."""
     matched = _matched(countries, criteria, search_by)
-    rows = hierarchy.tree_listing(matched, airports, runways, selective=True)
     if strict:
-        rows = rows.where(hierarchy.strict_check(F.col("bad"), F.col("country_code")))
-    return rows.select(*hierarchy.LISTING_COLUMNS)
+        ensure_clean(matched, airports, runways)
+    return hierarchy.tree_listing(matched, airports, runways, selective=True).select(*hierarchy.LISTING_COLUMNS)
 
 
 def answer_requests(requests: DataFrame, tree_stats: DataFrame) -> DataFrame:
