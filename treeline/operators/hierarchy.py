@@ -23,7 +23,7 @@ from treeline.functions.interchange import encode_row
 from treeline.operators.audits import distinct_rows
 from treeline.operators.conform import airport_fails, runway_fails, typed_runway_columns
 from treeline.operators.joins import keep_unmatched_join, rename_airports
-from treeline.plans.sizing import broadcast_if_small, materialize, row_count_at_most
+from treeline.plans.sizing import broadcast_if_small, materialize
 from treeline.schemas import AIRPORT_COLUMNS, AIRPORT_RENAMES, AIRPORT_REQUIRED, COUNTRY_COLUMNS, RUNWAYS
 
 # Rows of matched airport ids broadcast to restrict runways when at most this many.
@@ -64,7 +64,7 @@ def tree_members(
     r = runways
     if selective:
         ids = materialize(a.select(F.col("id").alias("_aid")).distinct())
-        if row_count_at_most(ids, AIRPORT_KEYS_BROADCAST_ROWS):
+        if ids.count() <= AIRPORT_KEYS_BROADCAST_ROWS:
             ids = F.broadcast(ids)
             r = r.join(ids, r["airport_ref"] == ids["_aid"], "left_semi")
     r = distinct_rows(r, "id")
@@ -100,7 +100,12 @@ def airport_elements(
     string whose ``runways`` are JSON strings of the fields as scanned, ``["{}"]``
     when there are none.  ``bad`` marks elements a strict search rejects.
     """
-    _, a, r = tree_members(countries, airports, runways, selective)
+    return elements_of(tree_members(countries, airports, runways, selective), as_json)
+
+
+def elements_of(members: tuple[DataFrame, DataFrame, DataFrame], as_json: bool = False) -> DataFrame:
+    """:func:`airport_elements` from members already built by :func:`tree_members`."""
+    _, a, r = members
     lists = _runway_lists(r, as_json)
     a = rename_airports(a).withColumn("airport_bad", airport_fails_renamed())
     joined = a.join(lists, a["airport_id"] == lists["airport_ref"], "left")
@@ -129,7 +134,13 @@ def country_trees(
     fields as scanned, and an airport without runways holds ``["{}"]``.  Values
     that do not convert are NULL; a strict search checks them beforehand.
     """
-    elements = airport_elements(countries, airports, runways, as_json, selective)
+    return trees_of(tree_members(countries, airports, runways, selective), as_json)
+
+
+def trees_of(members: tuple[DataFrame, DataFrame, DataFrame], as_json: bool = False) -> DataFrame:
+    """:func:`country_trees` from members already built by :func:`tree_members`."""
+    countries = members[0]
+    elements = elements_of(members, as_json)
     per_country = elements.groupBy("iso_country").agg(F.sort_array(F.collect_list("airport")).alias("airports"))
     cb = broadcast_if_small(countries)
     trees = cb.join(per_country, cb["code"] == per_country["iso_country"], "inner")
@@ -152,7 +163,12 @@ def tree_counts(countries: DataFrame, airports: DataFrame, runways: DataFrame, s
     elements per (id, code), runway elements per airport id, multiplied out.
     ``failures`` counts elements a strict search rejects.
     """
-    c, a, r = tree_members(countries, airports, runways, selective)
+    return counts_of(tree_members(countries, airports, runways, selective))
+
+
+def counts_of(members: tuple[DataFrame, DataFrame, DataFrame]) -> DataFrame:
+    """:func:`tree_counts` from members already built by :func:`tree_members`."""
+    c, a, r = members
     a_stats = a.groupBy("id", "iso_country").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum(F.when(airport_fails(), 1).otherwise(0)).alias("a_bad"),
@@ -179,7 +195,12 @@ def tree_listing(countries: DataFrame, airports: DataFrame, runways: DataFrame,
     Runway columns come from the typed runway and are NULL on an airport's own row.
     Also returns a ``bad`` column marking elements a strict search rejects.
     """
-    c, a, r = tree_members(countries, airports, runways, selective)
+    return listing_of(tree_members(countries, airports, runways, selective))
+
+
+def listing_of(members: tuple[DataFrame, DataFrame, DataFrame]) -> DataFrame:
+    """:func:`tree_listing` from members already built by :func:`tree_members`."""
+    c, a, r = members
     cb = broadcast_if_small(c.select(F.col("code").alias("country_code"), F.col("name").alias("country_name")))
     a = a.select(
         F.col("id").alias("airport_id"),

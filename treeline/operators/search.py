@@ -72,14 +72,16 @@ def _raise_for(code: str) -> None:
     )
 
 
-def ensure_clean(matched: DataFrame, airports: DataFrame, runways: DataFrame) -> None:
+def ensure_clean(members: tuple[DataFrame, DataFrame, DataFrame]) -> None:
     """Raise :class:`StrictSearchError` when a matched country's tree has failures.
 
-    The check is its own small job (one row per matched country is computed, at
-    most one is fetched).  Failures are data, not errors raised inside a query
-    plan, so the optimizer cannot move the check onto rows outside the result.
+    ``members`` come from :func:`hierarchy.tree_members` and are shared with the
+    result.  The check is its own small job (one row per matched country is
+    computed, at most one is fetched).  Failures are data, not errors raised inside
+    a query plan, so the optimizer cannot move the check onto rows outside the
+    result.
     """
-    code = failing_country(hierarchy.tree_counts(matched, airports, runways, selective=True))
+    code = failing_country(hierarchy.counts_of(members))
     if code is not None:
         _raise_for(code)
 
@@ -93,10 +95,10 @@ def search(
     strict: bool = True,
 ) -> DataFrame:
     """Nested, typed country trees of the countries the request matches."""
-    matched = _matched(countries, criteria, search_by)
+    members = hierarchy.tree_members(_matched(countries, criteria, search_by), airports, runways, selective=True)
     if strict:
-        ensure_clean(matched, airports, runways)
-    return hierarchy.country_trees(matched, airports, runways, selective=True)
+        ensure_clean(members)
+    return hierarchy.trees_of(members)
 
 
 def search_json(
@@ -138,10 +140,10 @@ def search_listing(
     strict: bool = True,
 ) -> DataFrame:
     """One row per runway element of the search result, or per airport without runways."""
-    matched = _matched(countries, criteria, search_by)
+    members = hierarchy.tree_members(_matched(countries, criteria, search_by), airports, runways, selective=True)
     if strict:
-        ensure_clean(matched, airports, runways)
-    return hierarchy.tree_listing(matched, airports, runways, selective=True).select(*hierarchy.LISTING_COLUMNS)
+        ensure_clean(members)
+    return hierarchy.listing_of(members).select(*hierarchy.LISTING_COLUMNS)
 
 
 def answer_requests(requests: DataFrame, tree_stats: DataFrame) -> DataFrame:

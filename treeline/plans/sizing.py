@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treeline.plans.workspace import checkpoint_root
+from treeline.plans.workspace import new_folder
 
 # Rows a dimension side may hold to be broadcast by hint.
 DEFAULT_BROADCAST_ROWS = 100_000
@@ -24,24 +24,30 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
 
-    Used for small derived tables (key sets, per-country counts) that are both
+    Used for derived tables (key sets, per-country counts) that are both
     size-checked and joined: the check and the join then read the same written
-    copy instead of computing it twice, and the plan's lineage is cut.
+    copy instead of computing it twice, the plan's lineage is cut, and a lost
+    executor never forces the inputs to be recomputed.  Each call writes a new
+    folder.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_folder(spark, "materialized")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, derived: bool = False) -> DataFrame:
     """``broadcast(df)`` when its row count is within ``max_rows``, else ``df`` unchanged.
 
     With ``derived`` the rows are first materialized (see :func:`materialize`), for
-    inputs that are the result of a join or an aggregation rather than a scan.
+    inputs that are the result of a join or an aggregation rather than a scan; the
+    row count of the written table is then read from its file footers.
     """
     if derived:
         df = materialize(df)
-    if row_count_at_most(df, max_rows):
-        return F.broadcast(df)
-    return df
+        small = df.count() <= max_rows
+    else:
+        small = row_count_at_most(df, max_rows)
+    return F.broadcast(df) if small else df
