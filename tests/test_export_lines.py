@@ -173,3 +173,24 @@ def test_load_or_empty_existing_path(spark, scratch):
         f.write("\n".join(lines) + "\n")
     rows = load_or_empty(spark, folder, AIRPORTS).collect()
     assert len(rows) == 1 and rows[0].id == 1 and rows[0].iso_country == "GR"
+
+
+def test_random_lines_agree_with_scanner(spark):
+    import random
+
+    rng = random.Random(20260101)
+    alphabet = ['"', '"', ",", ",", ",", "1", "2", "0", "-", ".", "a", " ", "é", "x"]
+    pieces = ["12", "-3", "4.5", "0.0000005", '""', '"a,b"', '"q""q"', "", "999999999999.9999999", "1e5"]
+    lines = []
+    for _ in range(3000):
+        if rng.random() < 0.5:
+            lines.append("".join(rng.choice(alphabet) for _ in range(rng.randint(0, 14))))
+        else:
+            lines.append(",".join(rng.choice(pieces) for _ in range(rng.randint(1, 6))))
+    df = _lines_df(spark, lines)
+    kept, dropped = _expected(lines, SMALL)
+    got_kept = [tuple(r) for r in parse_lines(df, SMALL).collect()]
+    assert collections.Counter(got_kept) == collections.Counter(kept)
+    got_dropped = [(r.line_no, r.line, r.reason) for r in malformed_lines(df, SMALL).collect()]
+    assert sorted(got_dropped) == sorted(dropped)
+    assert len(kept) > 50 and {d[2] for d in dropped} == {"blank", "quoting", "field_count", "type"}
