@@ -240,6 +240,11 @@ def airport_runway_lists(spark: SparkSession, folder: str) -> DataFrame:
     return elements.select("airport.*")
 
 
+def decode_json_tree(spark: SparkSession, folder: str, criteria: str = DEFAULT_CRITERIA) -> DataFrame:
+    """The name search's JSON interchange form decoded back into typed nested trees."""
+    return search.decode_search_json(search_by_name_json(spark, folder, criteria))
+
+
 def decode_country_trees(spark: SparkSession, folder: str) -> DataFrame:
     """Export the country trees as JSON lines, then decode the documents back into tree rows."""
     trees = country_trees(spark, folder)

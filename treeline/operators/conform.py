@@ -28,11 +28,18 @@ from treeline.schemas import (
 )
 
 
-def typed_runway_columns(prefix: str = "") -> list[Column]:
-    """The 20 runway columns typed, ``id`` renamed ``runway_id``, in declared order."""
+def typed_runway_columns(source: Column | None = None) -> list[Column]:
+    """The 20 runway columns typed, ``id`` renamed ``runway_id``, in declared order.
+
+    Fields are read as columns, or from the struct column ``source`` when given
+    (its id field may already be called ``runway_id``).
+    """
     out = []
     for name in RUNWAYS.names:
-        src = F.col(prefix + name)
+        if source is None:
+            src = F.col(name)
+        else:
+            src = source["runway_id" if name == "id" else name]
         if name in RUNWAY_INTEGER_FIELDS:
             out.append(integer_from_text(src).alias(name))
         elif name in RUNWAY_DECIMAL_FIELDS:

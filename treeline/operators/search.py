@@ -16,10 +16,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from treeline.functions import interchange
 from treeline.functions.like import check_criteria, lower_like, pattern_column, pattern_is_valid
-from treeline.operators import hierarchy
+from treeline.operators import conform, hierarchy
 from treeline.plans.sizing import broadcast_if_small, materialize
+from treeline.schemas import AIRPORT_COLUMNS, AIRPORT_RENAMES, AIRPORTS, COUNTRY_COLUMNS, RUNWAYS
+
+# Declared airport column behind each renamed airport field.
+AIRPORT_COLUMNS_SOURCE = {AIRPORT_RENAMES.get(c, c): c for c in AIRPORTS.names}
 
 SEARCH_COLUMNS = {"byName": "name", "byCode": "code"}
 
@@ -238,3 +244,23 @@ def batch_search_counts(
     """Replay logged search requests: outcome and result sizes of every request id."""
     stats = hierarchy.tree_counts(countries, airports, runways)
     return answer_requests(requests, stats)
+
+
+def decode_search_json(trees_json: DataFrame) -> DataFrame:
+    """Typed nested trees from the interchange form of :func:`search_json`.
+
+    The airport JSON strings and the runway JSON strings inside them are decoded
+    with their schemas, the ``{}`` placeholders dropped, and the runway text
+    converted as :func:`conform.typed_runways` does.
+    """
+    airport_fields = [T.StructField(n, AIRPORTS.schema[AIRPORT_COLUMNS_SOURCE[n]].dataType) for n in AIRPORT_COLUMNS]
+    airport_schema = T.StructType(airport_fields + [T.StructField("runways", T.ArrayType(T.StringType()))])
+    runway_schema = T.StructType(
+        [T.StructField("runway_id", T.LongType())]
+        + [T.StructField(n, RUNWAYS.schema[n].dataType) for n in RUNWAYS.names[1:]]
+    )
+    def typed(parsed):
+        return F.struct(*conform.typed_runway_columns(source=parsed))
+
+    airports = interchange.decode_airport_json(F.col("airports"), airport_schema, runway_schema, typed)
+    return trees_json.select(*COUNTRY_COLUMNS, airports.alias("airports"))
