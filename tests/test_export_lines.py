@@ -138,7 +138,13 @@ def test_load_directory_summary(spark, data_root, scratch):
     for table in ("countries", "airports", "runways"):
         n_lines = load.export_lines_of(lines, table).count()
         assert sum(summary[table]) == n_lines
-        assert summary[table][0] == spark.read.parquet(os.path.join(out, table)).count()
+        written = spark.read.parquet(os.path.join(out, table))
+        assert summary[table][0] == written.count()
+        direct = load.load_table(lines, table)
+        assert collections.Counter(map(tuple, written.collect())) == collections.Counter(map(tuple, direct.collect()))
+    quarantine = spark.read.parquet(os.path.join(out, "quarantine")).select("path", "line_no", "line", "reason")
+    expected = load.malformed_records(lines).select("path", "line_no", "line", "reason")
+    assert collections.Counter(map(tuple, quarantine.collect())) == collections.Counter(map(tuple, expected.collect()))
 
 
 def test_load_directory_rejects_unknown_type(spark, data_root, scratch):
