@@ -174,6 +174,7 @@ def test_load_or_empty_missing_path(spark, scratch):
 def test_load_or_empty_existing_path(spark, scratch):
     folder = os.path.join(scratch, "airports")
     os.makedirs(folder)
+    # A made-up export file: a header, one airport record and a broken line.
     lines = ['"id","ident"', "1,A,small_airport,Name,1.5,2.5,,EU,GR,GR-1,,no,,,,,,", "broken"]
     with open(os.path.join(folder, "batch-00001.csv"), "w", encoding="utf-8") as f:
         f.write("\n".join(lines) + "\n")
@@ -184,6 +185,7 @@ def test_load_or_empty_existing_path(spark, scratch):
 def test_random_lines_agree_with_scanner(spark):
     import random
 
+    # Random made-up lines over an alphabet heavy in quotes, commas and digits.
     rng = random.Random(20260101)
     alphabet = ['"', '"', ",", ",", ",", "1", "2", "0", "-", ".", "a", " ", "é", "x"]
     pieces = ["12", "-3", "4.5", "0.0000005", '""', '"a,b"', '"q""q"', "", "999999999999.9999999", "1e5"]
