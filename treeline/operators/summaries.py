@@ -36,16 +36,24 @@ def airport_count_per_country(countries: DataFrame, airports: DataFrame) -> Data
     return joined.groupBy("name").agg(F.sum("n").cast("bigint").alias("airport_count"))
 
 
+def top_counts(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The k rows of (name, airport_count) with the largest counts; ties by name ascending."""
+    return counts.orderBy(F.desc("airport_count"), F.asc("name")).limit(k)
+
+
+def bottom_counts(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The k rows of (name, airport_count) with the smallest counts; ties by name ascending."""
+    return counts.orderBy(F.asc("airport_count"), F.asc("name")).limit(k)
+
+
 def most_airports(countries: DataFrame, airports: DataFrame, k: int = 10) -> DataFrame:
     """The k names with the most airports; ties by name ascending."""
-    counts = airport_count_per_country(countries, airports)
-    return counts.orderBy(F.desc("airport_count"), F.asc("name")).limit(k)
+    return top_counts(airport_count_per_country(countries, airports), k)
 
 
 def fewest_airports(countries: DataFrame, airports: DataFrame, k: int = 10) -> DataFrame:
     """The k names with the fewest airports, among names with at least one; ties by name."""
-    counts = airport_count_per_country(countries, airports)
-    return counts.orderBy(F.asc("airport_count"), F.asc("name")).limit(k)
+    return bottom_counts(airport_count_per_country(countries, airports), k)
 
 
 def surface_counts(countries: DataFrame, airports: DataFrame, runways: DataFrame) -> DataFrame:

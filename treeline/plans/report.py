@@ -31,8 +31,9 @@ def _ranked(top: DataFrame, section: str, label: str, count: str, descending: bo
 
 def report(countries: DataFrame, airports: DataFrame, runways: DataFrame, k: int = 10) -> DataFrame:
     """(section, pos, label, surface, n) for the four report sections."""
-    most = summaries.most_airports(countries, airports, k)
-    fewest = summaries.fewest_airports(countries, airports, k)
+    counts = summaries.airport_count_per_country(countries, airports)
+    most = summaries.top_counts(counts, k)
+    fewest = summaries.bottom_counts(counts, k)
     idents = summaries.common_idents(runways, k)
     surfaces = summaries.surface_counts(countries, airports, runways).select(
         F.lit("surfaces").alias("section"),
