@@ -24,7 +24,7 @@ from treeline.operators.audits import distinct_rows
 from treeline.operators.conform import airport_fails, runway_fails, typed_runway_columns
 from treeline.operators.joins import keep_unmatched_join, rename_airports
 from treeline.plans.sizing import broadcast_if_small, materialize
-from treeline.schemas import AIRPORT_COLUMNS, AIRPORT_RENAMES, AIRPORT_REQUIRED, COUNTRY_COLUMNS, RUNWAYS
+from treeline.schemas import AIRPORT_COLUMNS, COUNTRY_COLUMNS, RUNWAYS
 
 # Rows of matched airport ids broadcast to restrict runways when at most this many.
 AIRPORT_KEYS_BROADCAST_ROWS = 2_000_000
@@ -76,10 +76,9 @@ def _runway_lists(r: DataFrame, as_json: bool) -> DataFrame:
     if as_json:
         element = encode_row(F.col("id").alias("runway_id"), *[F.col(x) for x in RUNWAYS.names[1:]])
         cols = [element.alias("runway"), "airport_ref", runway_fails().alias("bad")]
-        lists = r.select(*cols).groupBy("airport_ref").agg(
+        return r.select(*cols).groupBy("airport_ref").agg(
             F.collect_list("runway").alias("runways"), F.max("bad").alias("runway_bad")
         )
-        return lists
     typed = r.select(F.struct(*typed_runway_columns()).alias("runway"), "airport_ref", runway_fails().alias("bad"))
     return typed.groupBy("airport_ref").agg(
         F.sort_array(F.collect_list("runway")).alias("runways"), F.max("bad").alias("runway_bad")
@@ -107,7 +106,7 @@ def elements_of(members: tuple[DataFrame, DataFrame, DataFrame], as_json: bool =
     """:func:`airport_elements` from members already built by :func:`tree_members`."""
     _, a, r = members
     lists = _runway_lists(r, as_json)
-    a = rename_airports(a).withColumn("airport_bad", airport_fails_renamed())
+    a = rename_airports(a.withColumn("airport_bad", airport_fails()))
     joined = a.join(lists, a["airport_id"] == lists["airport_ref"], "left")
     if as_json:
         runway_list = F.coalesce(F.col("runways"), F.array(F.lit("{}")))
@@ -147,15 +146,6 @@ def trees_of(members: tuple[DataFrame, DataFrame, DataFrame], as_json: bool = Fa
     return trees.select(*[cb[x] for x in COUNTRY_COLUMNS], "airports")
 
 
-def airport_fails_renamed() -> Column:
-    """:func:`airport_fails` on airport columns after renaming."""
-    names = [AIRPORT_RENAMES.get(f, f) for f in AIRPORT_REQUIRED]
-    out = F.col(names[0]).isNull()
-    for n in names[1:]:
-        out = out | F.col(n).isNull()
-    return out
-
-
 def tree_counts(countries: DataFrame, airports: DataFrame, runways: DataFrame, selective: bool = False) -> DataFrame:
     """(id, code, name, airport_count, runway_count, failures) per country with airports.
 
