@@ -35,7 +35,8 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = new_folder(spark, "materialized")
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    # Read with the known schema: an empty result needs no file to infer it from.
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, derived: bool = False) -> DataFrame:
