@@ -202,3 +202,14 @@ def test_random_lines_agree_with_scanner(spark):
     got_dropped = [(r.line_no, r.line, r.reason) for r in malformed_lines(df, SMALL).collect()]
     assert sorted(got_dropped) == sorted(dropped)
     assert len(kept) > 50 and {d[2] for d in dropped} == {"blank", "quoting", "field_count", "type"}
+
+
+def test_load_directory_without_runway_lines(spark, scratch):
+    # A made-up export holding only a countries file: the other tables count zero.
+    lines = spark.createDataFrame(
+        [("countries.csv", 1, '"id","code"'), ("countries.csv", 2, '1,"GR","Greece","EU",,')],
+        "path string, line_no bigint, line string",
+    )
+    out = os.path.join(scratch, "directory")
+    summary = {r.table_name: (r.kept_rows, r.dropped_lines) for r in load.load_directory(spark, lines, out).collect()}
+    assert summary == {"countries": (1, 1), "airports": (0, 0), "runways": (0, 0)}

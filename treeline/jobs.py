@@ -263,8 +263,9 @@ def batch_search_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _load_and_write(spark: SparkSession, folder: str, table: str) -> DataFrame:
     target = new_folder(spark, f"load_{table}")
-    load.load_table(read_table(spark, folder, "csv_lines"), table).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    typed = load.load_table(read_table(spark, folder, "csv_lines"), table)
+    typed.write.mode("errorifexists").parquet(target)
+    return spark.read.schema(typed.schema).parquet(target)
 
 
 def load_countries(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,8 +283,9 @@ def load_runways(spark: SparkSession, folder: str) -> DataFrame:
 def malformed_records(spark: SparkSession, folder: str) -> DataFrame:
     """Write every dropped export line with its reason to a new quarantine folder; read it back."""
     target = new_folder(spark, "quarantine")
-    load.malformed_records(read_table(spark, folder, "csv_lines")).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target).select("path", "line_no", "line", "reason")
+    records = load.malformed_records(read_table(spark, folder, "csv_lines"))
+    records.write.mode("errorifexists").parquet(target)
+    return spark.read.schema(records.schema).parquet(target).select("path", "line_no", "line", "reason")
 
 
 def load_directory(spark: SparkSession, folder: str) -> DataFrame:

@@ -126,18 +126,29 @@ def load_directory(
         typed_from_classified(classified, t, ds[t]).write.mode("errorifexists").parquet(os.path.join(folder, t))
     quarantine = classified.where(F.col("reason").isNotNull()).select(*LINE_COLUMNS, "reason")
     quarantine.write.mode("errorifexists").parquet(os.path.join(folder, QUARANTINE))
-    return load_summary(spark, folder)
+    return load_summary(spark, folder, ds)
 
 
-def load_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """(table_name, kept_rows, dropped_lines) from the tables written by :func:`load_directory`."""
+QUARANTINE_SCHEMA = "table_name string, path string, line_no bigint, line string, reason string"
+
+
+def load_summary(
+    spark: SparkSession, folder: str, descriptors: Mapping[str, Descriptor] | None = None
+) -> DataFrame:
+    """(table_name, kept_rows, dropped_lines) from the tables written by :func:`load_directory`.
+
+    Tables are read with their declared schemas, so an empty one counts 0.
+    """
+    descriptors = descriptors or DESCRIPTORS
     kept = None
     for t in TABLE_ORDER:
-        part = spark.read.parquet(os.path.join(folder, t)).select(F.lit(t).alias("table_name"))
+        table = spark.read.schema(descriptors[t].schema).parquet(os.path.join(folder, t))
+        part = table.select(F.lit(t).alias("table_name"))
         kept = part if kept is None else kept.unionByName(part)
     kept_counts = kept.groupBy("table_name").agg(F.count(F.lit(1)).alias("kept_rows"))
     dropped = (
-        spark.read.parquet(os.path.join(folder, QUARANTINE))
+        spark.read.schema(QUARANTINE_SCHEMA)
+        .parquet(os.path.join(folder, QUARANTINE))
         .groupBy("table_name")
         .agg(F.count(F.lit(1)).alias("dropped_lines"))
     )
