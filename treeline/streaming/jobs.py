@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,10 +140,11 @@ def run_search_requests(
 ) -> None:
     """Answer streamed search requests; repeated request rows are dropped across batches."""
     stats_path = folders.output("tree_counts")
-    if not _exists(spark, stats_path):
+    stats = hierarchy.tree_counts(countries, airports, runways)
+    if not _exists(spark, stats_path, stats.schema):
         # Written once, so every batch reads a small table instead of re-deriving it.
-        hierarchy.tree_counts(countries, airports, runways).write.mode("errorifexists").parquet(stats_path)
-    stats = spark.read.parquet(stats_path)
+        stats.write.mode("errorifexists").parquet(stats_path)
+    stats = spark.read.schema(stats.schema).parquet(stats_path)
     deduped = (
         requests.select("request_id", "received_at", "criteria", "search_by")
         .withWatermark("received_at", duplicate_horizon)
@@ -168,11 +170,11 @@ def _schema(spark: SparkSession, ddl: str):
     return spark.createDataFrame([], ddl).schema
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _exists(spark: SparkSession, path: str, schema) -> bool:
     try:
-        spark.read.parquet(path)
+        spark.read.schema(schema).parquet(path)
         return True
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
             return False
         raise
