@@ -84,17 +84,19 @@ def runway_conversion_audit(runways: DataFrame) -> DataFrame:
         F.struct(F.lit(f).alias("field"), F.col(f).alias("raw_value"), decimal_fails(f).alias("failed"))
         for f in RUNWAY_DECIMAL_FIELDS
     ]
-    failures = F.filter(F.array(*checks), lambda s: s["failed"])
-    return runways.select(
-        F.col("id").alias("runway_id"), "airport_ref", F.inline(failures)
-    ).select("runway_id", "airport_ref", "field", "raw_value")
+    # explode + where stays inside whole-stage codegen (a lambda filter would not).
+    checked = runways.select(F.col("id").alias("runway_id"), "airport_ref", F.explode(F.array(*checks)).alias("c"))
+    return checked.where(F.col("c.failed")).select(
+        "runway_id", "airport_ref", F.col("c.field").alias("field"), F.col("c.raw_value").alias("raw_value")
+    )
 
 
 def _missing_fields(df: DataFrame, table: str, required: list[str]) -> DataFrame:
-    missing = F.array_compact(F.array(*[F.when(F.col(f).isNull(), F.lit(f)) for f in required]))
-    return df.select(
+    missing = F.array(*[F.when(F.col(f).isNull(), F.lit(f)) for f in required])
+    checked = df.select(
         F.lit(table).alias("table_name"), F.col("id").cast("bigint").alias("id"), F.explode(missing).alias("field")
     )
+    return checked.where(F.col("field").isNotNull())
 
 
 def required_field_audit(airports: DataFrame, runways: DataFrame) -> DataFrame:
