@@ -79,7 +79,7 @@ def test_hot_airport_partition_is_split(spark, hot, capsys):
         df.explain()
         plan = capsys.readouterr().out
         assert "isFinalPlan=true" in plan
-        assert "isSkew=true" in plan or "skew=true" in plan.lower()
+        assert "SortMergeJoin(skew=true)" in plan and "AQEShuffleRead skewed" in plan
     finally:
         for k, v in before.items():
             if v is None:
