@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from treeline.operators import search, summaries
 from treeline.plans import load
 from treeline.streaming import jobs as streams
-from treeline.streaming.sinks import attempt_path, stream_parquet
+from treeline.streaming.sinks import attempt_path, latest_by_key, read_committed, stream_parquet
 
 CHUNKS = 4
 
@@ -75,8 +75,16 @@ def test_repeated_batch_attempt_counts_once(spark, folder, scratch):
     batch0 = [p for p in glob.glob(os.path.join(out, "batch=0", "attempt=*"))][0]
     again = spark.read.parquet(batch0)
     again.write.parquet(attempt_path(out, 0, "f" * 32))
-    got = streams.read_ident_frequency(spark, folders)
-    assert _counter(got) == _counter(summaries.ident_frequency(runways))
+    expected = _counter(summaries.ident_frequency(runways))
+    assert _counter(streams.read_ident_frequency(spark, folders)) == expected
+    # The changelog itself, read without snapshots, also counts batch 0 once.
+    schema = spark.createDataFrame([], streams.IDENT_FREQUENCY_SCHEMA).schema
+    assert _counter(latest_by_key(read_committed(spark, out, schema), ["le_ident"])) == expected
+    # Each run left a snapshot covering the batches so far; the newest is the table.
+    snapshots = sorted(os.listdir(os.path.join(out, "_snapshots")))
+    assert snapshots == ["upto=1", "upto=3"]
+    newest = spark.read.parquet(os.path.join(out, "_snapshots", "upto=3"))
+    assert _counter(newest.select("le_ident", "ident_count")) == expected
 
 
 def test_load_airports_stream(spark, folder, scratch):

@@ -8,7 +8,9 @@ later with the same folders to pick up new input.
 
 * airport counts per country name and runway identifier frequencies are
   streaming aggregations in update mode: each batch writes the groups it changed,
-  and the current table is the last value of each group;
+  and the current table is the last value of each group; after each run the
+  current table is written as a snapshot, so readers only combine the newest
+  snapshot with the batches after it;
 * airport export lines are parsed line by line, kept rows and quarantined lines
   written by the same batch;
 * search requests are deduplicated by id with a bounded-state watermark on
@@ -30,7 +32,7 @@ from treeline.plans.load import export_lines_of
 from treeline.plans.sizing import broadcast_if_small
 from treeline.schemas import AIRPORTS, Descriptor
 from treeline.sources.export_lines import classify_lines
-from treeline.streaming.sinks import batch_writer, latest_by_key, read_committed
+from treeline.streaming.sinks import batch_writer, read_committed, read_current, write_snapshot
 
 # How long a request id is remembered to drop repeated deliveries of it.
 DUPLICATE_HORIZON = "3 days"
@@ -72,28 +74,35 @@ def airport_counts_stream(airport_rows: DataFrame, countries: DataFrame) -> Data
     )
 
 
+AIRPORT_COUNTS_SCHEMA = "name string, airport_count bigint"
+IDENT_FREQUENCY_SCHEMA = "le_ident string, ident_count bigint"
+
+
 def run_airport_counts(airport_rows: DataFrame, countries: DataFrame, folders: StreamFolders) -> None:
+    """Run the stream over what has arrived, then snapshot the counts table."""
     out = folders.output("airport_counts")
     _run(airport_counts_stream(airport_rows, countries), folders, "update", batch_writer(out))
+    spark = airport_rows.sparkSession
+    write_snapshot(spark, out, _schema(spark, AIRPORT_COUNTS_SCHEMA), ["name"])
 
 
 def read_airport_counts(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    schema = "name string, airport_count bigint"
-    changes = read_committed(spark, folders.output("airport_counts"), _schema(spark, schema))
-    return latest_by_key(changes, ["name"])
+    return read_current(spark, folders.output("airport_counts"), _schema(spark, AIRPORT_COUNTS_SCHEMA), ["name"])
 
 
 # --- runway identifier frequencies ---------------------------------------------
 
 def run_ident_frequency(runway_rows: DataFrame, folders: StreamFolders) -> None:
+    """Run the stream over what has arrived, then snapshot the frequency table."""
+    out = folders.output("ident_frequency")
     stream = summaries.ident_frequency(runway_rows.select("le_ident"))
-    _run(stream, folders, "update", batch_writer(folders.output("ident_frequency")))
+    _run(stream, folders, "update", batch_writer(out))
+    spark = runway_rows.sparkSession
+    write_snapshot(spark, out, _schema(spark, IDENT_FREQUENCY_SCHEMA), ["le_ident"])
 
 
 def read_ident_frequency(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    schema = "le_ident string, ident_count bigint"
-    changes = read_committed(spark, folders.output("ident_frequency"), _schema(spark, schema))
-    return latest_by_key(changes, ["le_ident"])
+    return read_current(spark, folders.output("ident_frequency"), _schema(spark, IDENT_FREQUENCY_SCHEMA), ["le_ident"])
 
 
 # --- airport export lines -------------------------------------------------------

@@ -61,6 +61,53 @@ def latest_by_key(changes: DataFrame, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+SNAPSHOTS = "_snapshots"
+UPTO = "upto"
+
+
+def _snapshot_rows(spark: SparkSession, folder: str, schema: T.StructType) -> tuple[DataFrame | None, int | None]:
+    """Rows of the newest snapshot of a changelog folder and the last batch it covers."""
+    full = T.StructType(list(schema.fields) + [T.StructField(UPTO, T.LongType())])
+    try:
+        snaps = spark.read.schema(full).parquet(f"{folder}/{SNAPSHOTS}")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None, None
+    newest = snaps.agg(F.max(UPTO)).first()[0]
+    if newest is None:
+        return None, None
+    rows = snaps.where(F.col(UPTO) == F.lit(newest)).drop(UPTO).withColumn(BATCH, F.lit(newest).cast("bigint"))
+    return rows, newest
+
+
+def read_current(spark: SparkSession, folder: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """Current table of a changelog folder: the newest snapshot plus the batches after it.
+
+    Batch folders are partitions, so only batches newer than the snapshot are read.
+    """
+    changes = read_committed(spark, folder, schema)
+    base, upto = _snapshot_rows(spark, folder, schema)
+    if base is not None:
+        changes = changes.where(F.col(BATCH) > F.lit(upto)).unionByName(base)
+    return latest_by_key(changes, keys)
+
+
+def write_snapshot(spark: SparkSession, folder: str, schema: T.StructType, keys: list[str]) -> None:
+    """Write the current table of a changelog folder as a new snapshot, if batches were added.
+
+    The snapshot goes into a new ``_snapshots/upto=<last batch>`` folder; older
+    snapshots and batch folders are left as they are.
+    """
+    changes = read_committed(spark, folder, schema)
+    last = changes.agg(F.max(BATCH)).first()[0]
+    _, upto = _snapshot_rows(spark, folder, schema)
+    if last is None or (upto is not None and last <= upto):
+        return
+    current = read_current(spark, folder, schema, keys)
+    current.write.mode("errorifexists").parquet(f"{folder}/{SNAPSHOTS}/{UPTO}={last}")
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
