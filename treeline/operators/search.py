@@ -161,12 +161,15 @@ def answer_requests(requests: DataFrame, tree_stats: DataFrame) -> DataFrame:
     search fails (a backslash that escapes nothing, or a strict failure among the
     matched countries), else 'ok'; counts are 0 unless 'ok'.
     """
-    reqs = requests.select(
+    normalized = requests.select(
         "request_id",
         F.coalesce(F.col("criteria"), F.lit("")).alias("criteria"),
         F.coalesce(F.col("search_by"), F.lit("byName")).alias("search_by"),
-    ).dropDuplicates(["request_id"])
-    answers = answer_probes(reqs.select("criteria", "search_by").distinct(), tree_stats)
+    )
+    reqs = normalized.dropDuplicates(["request_id"])
+    # Repeated request rows are copies, so the distinct (text, mode) pairs can be
+    # taken from the log as it is, without waiting for the de-duplication shuffle.
+    answers = answer_probes(normalized.select("criteria", "search_by").distinct(), tree_stats)
     answers = broadcast_if_small(answers, ANSWERS_BROADCAST_ROWS, derived=True)
     # Fresh names: the answers derive from the requests, so their columns would clash.
     answers = answers.select(
