@@ -18,9 +18,20 @@ from treeline.plans.workspace import new_folder
 DEFAULT_BROADCAST_ROWS = 100_000
 
 
+# Size decisions already taken, by (plan, input files, bound): a dimension table is
+# checked once per session however many joins use it.  A changed file set is a new key.
+_CHECKED: dict[tuple[int, tuple[str, ...], int], bool] = {}
+_CHECKED_LIMIT = 1024
+
+
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    if key not in _CHECKED:
+        if len(_CHECKED) >= _CHECKED_LIMIT:
+            _CHECKED.clear()
+        _CHECKED[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _CHECKED[key]
 
 
 def materialize(df: DataFrame) -> DataFrame:
