@@ -78,7 +78,7 @@ def split_lines(lines: DataFrame, line_col: str, keep: list[str]) -> DataFrame:
 def typed_and_reason(descriptor: Descriptor) -> tuple[dict[str, Column], Column]:
     """Typed value of each declared column, and the reason a line is dropped (NULL if kept)."""
     values = F.col("_values")
-    value = {name: F.element_at(values, i + 1) for i, name in enumerate(descriptor.names)}
+    value = {name: F.try_element_at(values, F.lit(i + 1)) for i, name in enumerate(descriptor.names)}
     typed = {
         name: _typed(value[name], t).cast(descriptor.schema[name].dataType) for name, t in descriptor.columns
     }
