@@ -49,3 +49,26 @@ def test_repartitioning_changes_no_result(spark, d, parts):
         lambda x: search.search_counts(x.countries, x.airports, x.runways, "a", "byName", strict=False),
     ):
         assert _bag(build(shuffled)) == _bag(build(d))
+
+
+def test_results_do_not_depend_on_ansi_mode(spark, data_root, d):
+    from treeline.plans import load
+    from treeline.operators import conform
+
+    lines = spark.read.parquet(os.path.join(data_root, "odd", "csv_lines.parquet"))
+    builds = (
+        lambda: conform.typed_runways(d.runways),
+        lambda: conform.runway_conversion_audit(d.runways),
+        lambda: load.load_table(lines, "airports"),
+        lambda: load.malformed_records(lines),
+        lambda: search.search_counts(d.countries, d.airports, d.runways, "a", "byName", strict=False),
+    )
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        with_ansi = [_bag(b()) for b in builds]
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        without_ansi = [_bag(b()) for b in builds]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert with_ansi == without_ansi
