@@ -72,3 +72,17 @@ def test_results_do_not_depend_on_ansi_mode(spark, data_root, d):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
     assert with_ansi == without_ansi
+
+
+def test_persisted_releases_the_cache(d):
+    from treeline.plans.sizing import persisted
+
+    counts = summaries.airport_count_per_country(d.countries, d.airports)
+    with pytest.raises(RuntimeError):
+        with persisted(counts) as shared:
+            assert shared.is_cached
+            top = summaries.top_counts(shared, 3).collect()
+            bottom = summaries.bottom_counts(shared, 3).collect()
+            assert top[0].airport_count >= bottom[0].airport_count
+            raise RuntimeError("released even when an action fails")
+    assert not counts.is_cached

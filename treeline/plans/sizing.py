@@ -9,6 +9,10 @@ adaptive execution may still broadcast from runtime statistics).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,3 +67,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, de
     else:
         small = row_count_at_most(df, max_rows)
     return F.broadcast(df) if small else df
+
+
+@contextmanager
+def persisted(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
+    """Keep ``df`` cached while several actions reuse it, and always release it.
+
+    For interactive use, e.g. running the report's sections one by one over a
+    shared join.  A lost executor only costs recomputing its cached blocks.
+    """
+    cached = df.persist(level)
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
