@@ -5,6 +5,12 @@ the airport facts by broadcast avoids shuffling the facts at all.  The bound is
 still checked, on the rows themselves, before a broadcast hint is given; beyond
 the bound the plan is left to Spark, which then chooses a shuffle join (and with
 adaptive execution may still broadcast from runtime statistics).
+
+Derived sides (repeated-key sets, matched airport ids, per-country counts) are
+first written once to the shared checkpoint folder (:func:`materialize`), so the
+size check and the join read the same rows, and a lost executor never forces
+their inputs to be recomputed.  :func:`persisted` keeps a shared intermediate
+cached for interactive reuse and always releases it.
 """
 
 from __future__ import annotations
