@@ -86,3 +86,14 @@ def test_persisted_releases_the_cache(d):
             assert top[0].airport_count >= bottom[0].airport_count
             raise RuntimeError("released even when an action fails")
     assert not counts.is_cached
+
+
+def test_scale_settings():
+    from treeline.session import scale_settings
+
+    big = scale_settings(100 * 1024**4, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert int(scale_settings(10**6, 8)["spark.sql.shuffle.partitions"]) == 16
+    with pytest.raises(ValueError):
+        scale_settings(1, 0)
