@@ -23,7 +23,7 @@ from treeline.functions.interchange import encode_row
 from treeline.operators.audits import distinct_rows
 from treeline.operators.conform import airport_fails, runway_fails, typed_runway_columns
 from treeline.operators.joins import keep_unmatched_join, rename_airports
-from treeline.plans.sizing import broadcast_if_small, materialize
+from treeline.plans.sizing import broadcast_if_small, materialize, row_count_at_most
 from treeline.schemas import AIRPORT_COLUMNS, COUNTRY_COLUMNS, RUNWAYS
 
 # Rows of matched airport ids broadcast to restrict runways when at most this many.
@@ -63,9 +63,11 @@ def tree_members(
     a = distinct_rows(a, "id")
     r = runways
     if selective:
-        ids = materialize(a.select(F.col("id").alias("_aid")).distinct())
-        if ids.count() <= AIRPORT_KEYS_BROADCAST_ROWS:
-            ids = F.broadcast(ids)
+        ids = a.select(F.col("id").alias("_aid")).distinct()
+        # Check the bound first (reading at most bound + 1 ids), and write the set
+        # only when it will be broadcast: a broad search never writes a huge one.
+        if row_count_at_most(ids, AIRPORT_KEYS_BROADCAST_ROWS):
+            ids = F.broadcast(materialize(ids))
             r = r.join(ids, r["airport_ref"] == ids["_aid"], "left_semi")
     r = distinct_rows(r, "id")
     return countries, a, r
