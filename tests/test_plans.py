@@ -66,3 +66,11 @@ def test_export_path_filter_reaches_scan(spark, folder, capsys):
 def test_counts_aggregate_before_the_shuffle(spark, folder, capsys):
     text = plan_text(jobs.airport_count_per_country(spark, folder), capsys)
     assert "partial_count" in text and "partial_sum" in text
+
+
+def test_report_ranks_from_one_counts_exchange(spark, folder, capsys):
+    df = jobs.report(spark, folder)
+    df.collect()
+    final = plan_text(df, capsys).split("== Initial Plan ==")[0]
+    assert "isFinalPlan=true" in final
+    assert "ReusedExchange" in final
