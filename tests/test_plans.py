@@ -72,5 +72,5 @@ def test_report_ranks_from_one_counts_exchange(spark, folder, capsys):
     df = jobs.report(spark, folder)
     df.collect()
     final = plan_text(df, capsys).split("== Initial Plan ==")[0]
-    assert "isFinalPlan=true" in final
+    assert "== Final Plan ==" in final
     assert "ReusedExchange" in final
