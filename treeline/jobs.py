@@ -33,16 +33,19 @@ def _dir(spark: SparkSession, folder: str) -> Directory:
 # --- joins -----------------------------------------------------------------
 
 def countries_with_airports(spark: SparkSession, folder: str) -> DataFrame:
+    """Every (country, airport) pair with code = iso_country; clashing airport columns renamed."""
     d = _dir(spark, folder)
     return joins.countries_with_airports(d.countries, d.airports)
 
 
 def airports_with_runways(spark: SparkSession, folder: str) -> DataFrame:
+    """Country-airport pairs with their runways as text; pairs without runways keep one NULL row."""
     d = _dir(spark, folder)
     return joins.airports_with_runways(d.countries, d.airports, d.runways)
 
 
 def runways_with_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Every runway with its airport and country; orphans and runway-less airports drop out."""
     d = _dir(spark, folder)
     return joins.runways_with_country(d.countries, d.airports, d.runways)
 
@@ -50,57 +53,69 @@ def runways_with_country(spark: SparkSession, folder: str) -> DataFrame:
 # --- counts and rankings ---------------------------------------------------
 
 def airport_count_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Airport count per country name (names sharing a country merge; repeats count)."""
     d = _dir(spark, folder)
     return summaries.airport_count_per_country(d.countries, d.airports)
 
 
 def most_airports(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k country names with the most airports, ties by name."""
     d = _dir(spark, folder)
     return summaries.most_airports(d.countries, d.airports, k)
 
 
 def fewest_airports(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k country names with the fewest airports among those with any, ties by name."""
     d = _dir(spark, folder)
     return summaries.fewest_airports(d.countries, d.airports, k)
 
 
 def surface_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Runways with a known surface per country name and exact surface."""
     d = _dir(spark, folder)
     return summaries.surface_counts(d.countries, d.airports, d.runways)
 
 
 def surface_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per country name: its (surface, count) pairs sorted by surface."""
     d = _dir(spark, folder)
     return summaries.surface_histogram(d.countries, d.airports, d.runways)
 
 
 def surface_histogram_maps(spark: SparkSession, folder: str) -> DataFrame:
+    """The surface histogram as a list of one-entry maps {surface: count} per country name."""
     d = _dir(spark, folder)
     return summaries.surface_histogram_maps(d.countries, d.airports, d.runways)
 
 
 def flatten_surface_maps(spark: SparkSession, folder: str) -> DataFrame:
+    """Surface maps turned back into sorted (surface, count) pairs."""
     return summaries.flatten_surface_maps(surface_histogram_maps(spark, folder))
 
 
 def ident_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per runway low-end identifier over all runways; the NULL group counts 0."""
     return summaries.ident_frequency(read_table(spark, folder, "runways"))
 
 
 def common_idents(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k commonest runway low-end identifiers, ties by identifier with NULL last."""
     return summaries.common_idents(read_table(spark, folder, "runways"), k)
 
 
 def approx_common_idents(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Estimated k commonest runway identifiers from a bounded-memory sketch."""
     return summaries.approx_common_idents(read_table(spark, folder, "runways"), k)
 
 
 def approx_most_airports(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Estimated k country names with the most airports from a bounded-memory sketch."""
     d = _dir(spark, folder)
     return summaries.approx_most_airports(d.countries, d.airports, k)
 
 
 def report(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The directory report: most and fewest airports, surfaces per country, commonest identifiers."""
     d = _dir(spark, folder)
     return report_plan.report(d.countries, d.airports, d.runways, k)
 
@@ -108,39 +123,47 @@ def report(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 # --- typing and audits -------------------------------------------------------
 
 def typed_runways(spark: SparkSession, folder: str) -> DataFrame:
+    """Runway text fields as integers, decimals and flags; bad values become NULL."""
     return conform.typed_runways(read_table(spark, folder, "runways"))
 
 
 def runway_conversion_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every runway field value whose text does not convert to its type."""
     return conform.runway_conversion_audit(read_table(spark, folder, "runways"))
 
 
 def required_field_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Airports and runways lacking a field the directory requires, one row per field."""
     d = _dir(spark, folder)
     return conform.required_field_audit(d.airports, d.runways)
 
 
 def duplicate_id_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Airport and runway ids held by more than one row, with how many differ."""
     d = _dir(spark, folder)
     return audits.duplicate_id_audit(d.airports, d.runways)
 
 
 def orphan_airports(spark: SparkSession, folder: str) -> DataFrame:
+    """Airports whose country code is NULL or matches no country."""
     d = _dir(spark, folder)
     return audits.orphan_airports(d.airports, d.countries)
 
 
 def orphan_runways(spark: SparkSession, folder: str) -> DataFrame:
+    """Runways whose airport reference matches no airport."""
     d = _dir(spark, folder)
     return audits.orphan_runways(d.runways, d.airports)
 
 
 def countries_without_airports(spark: SparkSession, folder: str) -> DataFrame:
+    """Countries no airport refers to."""
     d = _dir(spark, folder)
     return audits.countries_without_airports(d.countries, d.airports)
 
 
 def airports_without_runways(spark: SparkSession, folder: str) -> DataFrame:
+    """Airport ids no runway refers to."""
     d = _dir(spark, folder)
     return audits.airports_without_runways(d.airports, d.runways)
 
@@ -148,16 +171,19 @@ def airports_without_runways(spark: SparkSession, folder: str) -> DataFrame:
 # --- trees ---------------------------------------------------------------------
 
 def country_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """Every country with airports as one nested row of airports and their typed runways."""
     d = _dir(spark, folder)
     return hierarchy.country_trees(d.countries, d.airports, d.runways)
 
 
 def nested_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Airport and runway elements per country tree, counted without nesting."""
     d = _dir(spark, folder)
     return hierarchy.tree_counts(d.countries, d.airports, d.runways).drop("failures")
 
 
 def flatten_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing rows of all trees: one per runway, one per airport without runways."""
     d = _dir(spark, folder)
     return hierarchy.tree_listing(d.countries, d.airports, d.runways).drop("bad")
 
@@ -185,11 +211,13 @@ def drop_empty_children(spark: SparkSession, folder: str) -> DataFrame:
 def match_countries(
     spark: SparkSession, folder: str, criteria: str = DEFAULT_CRITERIA, search_by: str = DEFAULT_SEARCH_BY
 ) -> DataFrame:
+    """Countries whose name (or code) contains the search text, with or without airports."""
     countries = read_table(spark, folder, "countries")
     return search.match_countries(countries, criteria, search_by).select("id", "code", "name")
 
 
 def match_country_codes(spark: SparkSession, folder: str, criteria: str = DEFAULT_CODE_CRITERIA) -> DataFrame:
+    """Countries whose code contains the search text, with or without airports."""
     countries = read_table(spark, folder, "countries")
     return search.match_countries(countries, criteria, "byCode").select("id", "code", "name")
 
@@ -197,6 +225,7 @@ def match_country_codes(spark: SparkSession, folder: str, criteria: str = DEFAUL
 def search_counts(
     spark: SparkSession, folder: str, criteria: str = DEFAULT_CRITERIA, search_by: str = DEFAULT_SEARCH_BY
 ) -> DataFrame:
+    """Airports and runways per country of a strict search result."""
     d = _dir(spark, folder)
     return search.search_counts(d.countries, d.airports, d.runways, criteria, search_by)
 
@@ -204,11 +233,13 @@ def search_counts(
 def search_listing(
     spark: SparkSession, folder: str, criteria: str = DEFAULT_CRITERIA, search_by: str = DEFAULT_SEARCH_BY
 ) -> DataFrame:
+    """Listing rows of a strict search result."""
     d = _dir(spark, folder)
     return search.search_listing(d.countries, d.airports, d.runways, criteria, search_by)
 
 
 def search_by_name_json(spark: SparkSession, folder: str, criteria: str = DEFAULT_CRITERIA) -> DataFrame:
+    """The lenient name search with airports and runways as JSON text."""
     d = _dir(spark, folder)
     return search.search_json(d.countries, d.airports, d.runways, criteria, "byName")
 
@@ -254,6 +285,7 @@ def decode_country_trees(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_search_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome and result sizes of every logged search request."""
     d = _dir(spark, folder)
     requests = read_table(spark, folder, "search_requests")
     return search.batch_search_counts(requests, d.countries, d.airports, d.runways)
@@ -269,14 +301,17 @@ def _load_and_write(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def load_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """The countries export lines typed, malformed lines dropped; written, then read back."""
     return _load_and_write(spark, folder, "countries")
 
 
 def load_airports(spark: SparkSession, folder: str) -> DataFrame:
+    """The airport export lines typed, malformed lines dropped; written, then read back."""
     return _load_and_write(spark, folder, "airports")
 
 
 def load_runways(spark: SparkSession, folder: str) -> DataFrame:
+    """The runway export lines with the two ids typed; written, then read back."""
     return _load_and_write(spark, folder, "runways")
 
 
@@ -289,6 +324,7 @@ def malformed_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all three exports and quarantine bad lines; one summary row per table."""
     target = new_folder(spark, "directory")
     return load.load_directory(spark, read_table(spark, folder, "csv_lines"), target)
 
@@ -301,24 +337,28 @@ def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_airport_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Airport counts per country name kept current by a restartable stream."""
     folders = streams.StreamFolders(new_folder(spark, "stream_airport_counts"))
     streams.run_airport_counts(_stream(spark, folder, "airports"), read_table(spark, folder, "countries"), folders)
     return streams.read_airport_counts(spark, folders)
 
 
 def stream_ident_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Runway identifier frequencies kept current by a restartable stream."""
     folders = streams.StreamFolders(new_folder(spark, "stream_ident_frequency"))
     streams.run_ident_frequency(_stream(spark, folder, "runways"), folders)
     return streams.read_ident_frequency(spark, folders)
 
 
 def stream_load_airports(spark: SparkSession, folder: str) -> DataFrame:
+    """Airport export lines loaded by a restartable stream with a quarantine."""
     folders = streams.StreamFolders(new_folder(spark, "stream_load_airports"))
     streams.run_load_airports(_stream(spark, folder, "csv_lines"), folders)
     return streams.read_loaded_airports(spark, folders)
 
 
 def stream_search_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Search requests answered by a restartable stream, repeats dropped."""
     d = _dir(spark, folder)
     folders = streams.StreamFolders(new_folder(spark, "stream_search_requests"))
     streams.run_search_requests(
