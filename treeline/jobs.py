@@ -53,7 +53,7 @@ def runways_with_country(spark: SparkSession, folder: str) -> DataFrame:
 # --- counts and rankings ---------------------------------------------------
 
 def airport_count_per_country(spark: SparkSession, folder: str) -> DataFrame:
-    """Airport count per country name (names sharing a country merge; repeats count)."""
+    """Airport count per country name (countries sharing a name merge; repeated rows count)."""
     d = _dir(spark, folder)
     return summaries.airport_count_per_country(d.countries, d.airports)
 
