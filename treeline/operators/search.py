@@ -8,8 +8,9 @@ convert, fails the search.  ``strict=False`` gives NULLs instead.
 
 ``batch_search_counts`` replays a log of requests.  Requests are deduplicated by
 id; each distinct (text, mode) pair is answered once against per-country tree
-counts (a small fixed dimension, broadcast behind a row check); the answers are
-joined back to the requests.
+counts (a small fixed dimension): plain text by an equi-join on a substring
+index of the names and codes, wildcard patterns by LIKE against the broadcast
+dimension; the answers are joined back to the requests.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ SEARCH_COLUMNS = {"byName": "name", "byCode": "code"}
 
 # Distinct (text, mode) answers broadcast to the request log when at most this many.
 ANSWERS_BROADCAST_ROWS = 2_000_000
+# Substring index rows (country names and codes) broadcast when at most this many.
+SUBSTRING_INDEX_ROWS = 2_000_000
 
 
 def search_column(search_by: str) -> str:
@@ -185,8 +188,30 @@ def answer_requests(requests: DataFrame, tree_stats: DataFrame) -> DataFrame:
     return joined.select("request_id", "status", "country_count", "airport_count", "runway_count")
 
 
+def substring_index(targets: DataFrame, key: str, text: str) -> DataFrame:
+    """(key, _sub): every distinct substring of each row's ``text``.
+
+    A string of n characters has n(n+1)/2 substrings, so the index of a short,
+    fixed-size dimension (country names and codes) stays small; its size is still
+    checked before it is broadcast.
+    """
+    n = F.length(text)
+    starts = targets.select(key, text, F.explode(F.when(n > 0, F.sequence(F.lit(1), n))).alias("_i"))
+    spans = starts.select(
+        key, text, "_i", F.explode(F.sequence(F.lit(1), F.length(text) - F.col("_i") + 1)).alias("_l")
+    )
+    return spans.select(key, F.expr(f"substring({text}, _i, _l)").alias("_sub")).distinct()
+
+
 def answer_probes(probes: DataFrame, tree_stats: DataFrame) -> DataFrame:
-    """Outcome and result sizes of each distinct (criteria, search_by) pair."""
+    """Outcome and result sizes of each distinct (criteria, search_by) pair.
+
+    Plain text (no %, _ or backslash) matches a country exactly when it equals a
+    substring of the lower-cased name or code, so those probes are answered by an
+    equi-join against a substring index of the country dimension.  Only patterns
+    with wildcards are matched with LIKE, against the broadcast dimension; a
+    pattern with a backslash that escapes nothing is an error and matches nothing.
+    """
     pattern = pattern_column(F.col("criteria"))
     p = probes.select(
         "criteria",
@@ -194,50 +219,63 @@ def answer_probes(probes: DataFrame, tree_stats: DataFrame) -> DataFrame:
         (F.col("search_by").isin(*SEARCH_COLUMNS) & (F.col("criteria") != F.lit(""))).alias("guard_ok"),
         pattern_is_valid(pattern).alias("pattern_ok"),
         F.lower(pattern).alias("_pattern"),
-        # Text without %, _ or a backslash matches exactly when it is contained.
         (~F.col("criteria").rlike(r"[%_\\]")).alias("_plain"),
         F.lower(F.col("criteria")).alias("_text"),
     )
-    stats = broadcast_if_small(
+    stats = materialize(
         tree_stats.select(
+            F.col("code").alias("_key"),
             F.lower(F.col("name")).alias("_name"),
             F.lower(F.col("code")).alias("_code"),
-            F.col("code").alias("_key"),
             F.col("airport_count").alias("_airports"),
             F.col("runway_count").alias("_runways"),
             F.col("failures").alias("_failures"),
-        ),
-        derived=True,
+        )
+    )
+    searchable = F.col("guard_ok") & F.col("pattern_ok")
+    facts = stats.select("_key", "_airports", "_runways", "_failures")
+
+    # Plain text: equi-join on the substring index, per search mode.
+    index = substring_index(stats.select("_key", "_name"), "_key", "_name").withColumn("_by", F.lit("byName")).unionByName(
+        substring_index(stats.select("_key", "_code"), "_key", "_code").withColumn("_by", F.lit("byCode"))
+    )
+    # Derived from the written country counts, so checking it re-reads only those.
+    index = broadcast_if_small(index, SUBSTRING_INDEX_ROWS)
+    plain = p.where(searchable & F.col("_plain"))
+    plain_hits = plain.join(index, (plain["_text"] == index["_sub"]) & (plain["search_by"] == index["_by"]), "inner")
+    plain_hits = plain_hits.select("criteria", "search_by", "_key").join(F.broadcast(facts), "_key")
+
+    # Wildcard patterns: LIKE against the broadcast dimension.
+    wild = p.where(searchable & ~F.col("_plain"))
+    stats_b = broadcast_if_small(stats)
+    target = F.when(wild["search_by"] == F.lit("byName"), stats_b["_name"]).otherwise(stats_b["_code"])
+    wild_hits = wild.join(stats_b, F.like(target, wild["_pattern"]), "inner").select(
+        "criteria", "search_by", "_key", "_airports", "_runways", "_failures"
     )
-    target = F.when(F.col("search_by") == F.lit("byName"), F.col("_name")).otherwise(F.col("_code"))
-    # LIKE is evaluated only for patterns that are valid, so a bad one never raises;
-    # plain text uses a substring test and needs no pattern compiled per pair.
-    matches = F.when(
-        F.col("guard_ok") & F.col("pattern_ok"),
-        F.when(F.col("_plain"), F.contains(target, F.col("_text"))).otherwise(F.like(target, F.col("_pattern"))),
-    ).otherwise(F.lit(False))
-    joined = p.join(stats, matches, "left")
-    per_probe = joined.groupBy("criteria", "search_by", "guard_ok", "pattern_ok").agg(
+
+    hits = plain_hits.unionByName(wild_hits)
+    per_probe = hits.groupBy("criteria", "search_by").agg(
         F.count("_key").alias("countries"),
-        F.coalesce(F.sum("_airports"), F.lit(0)).cast("bigint").alias("airports"),
-        F.coalesce(F.sum("_runways"), F.lit(0)).cast("bigint").alias("runways"),
-        F.coalesce(F.sum("_failures"), F.lit(0)).alias("failures"),
+        F.sum("_airports").cast("bigint").alias("airports"),
+        F.sum("_runways").cast("bigint").alias("runways"),
+        F.sum("_failures").alias("failures"),
     )
+    answered = p.join(per_probe, ["criteria", "search_by"], "left")
     status = (
         F.when(~F.col("guard_ok"), F.lit("skipped"))
         .when(~F.col("pattern_ok"), F.lit("error"))
-        .when(F.col("failures") > 0, F.lit("error"))
+        .when(F.coalesce(F.col("failures"), F.lit(0)) > 0, F.lit("error"))
         .otherwise(F.lit("ok"))
     )
     ok = status == F.lit("ok")
     zero = F.lit(0).cast("bigint")
-    return per_probe.select(
+    return answered.select(
         "criteria",
         "search_by",
         status.alias("status"),
-        F.when(ok, F.col("countries")).otherwise(zero).cast("bigint").alias("country_count"),
-        F.when(ok, F.col("airports")).otherwise(zero).alias("airport_count"),
-        F.when(ok, F.col("runways")).otherwise(zero).alias("runway_count"),
+        F.when(ok, F.coalesce(F.col("countries"), zero)).otherwise(zero).cast("bigint").alias("country_count"),
+        F.when(ok, F.coalesce(F.col("airports"), zero)).otherwise(zero).alias("airport_count"),
+        F.when(ok, F.coalesce(F.col("runways"), zero)).otherwise(zero).alias("runway_count"),
     )
 
 
