@@ -123,3 +123,30 @@ def test_nesting_then_flattening_equals_listing(d):
     counted = {r.code: (r.airport_count, r.runway_count)
                for r in hierarchy.tree_counts(d.countries, d.airports, d.runways).collect()}
     assert nested == counted
+
+
+def test_substring_index_lists_every_substring_once(spark):
+    df = spark.createDataFrame([("a", "abca"), ("b", "é"), ("c", "")], "k string, t string")
+    got = sorted(map(tuple, search.substring_index(df, "k", "t").collect()))
+    expected = sorted({("a", "abca"[i:j]) for i in range(4) for j in range(i + 1, 5)} | {("b", "é")})
+    assert got == expected
+
+
+def test_probe_answers(spark, d):
+    stats = hierarchy.tree_counts(d.countries, d.airports, d.runways)
+    probes = spark.createDataFrame(
+        [("bar", "byName"), ("gr_ece", "byName"), ("b", "byCode"), ("", "byName"), ("gr\\eece", "byName"),
+         ("twin", "byName"), ("barthelemy", "byName"), ("Greece", "byIata"), ("%", "byCode")],
+        "criteria string, search_by string",
+    )
+    got = {(r.criteria, r.search_by): (r.status, r.country_count, r.airport_count, r.runway_count)
+           for r in search.answer_probes(probes, stats).collect()}
+    assert got[("bar", "byName")] == ("ok", 2, 2, 2)
+    assert got[("gr_ece", "byName")] == ("ok", 1, 3, 3)
+    assert got[("b", "byCode")] == ("ok", 2, 2, 2)
+    assert got[("", "byName")] == ("skipped", 0, 0, 0)
+    assert got[("gr\\eece", "byName")] == ("error", 0, 0, 0)
+    assert got[("twin", "byName")] == ("error", 0, 0, 0)
+    assert got[("barthelemy", "byName")] == ("ok", 0, 0, 0)
+    assert got[("Greece", "byIata")] == ("skipped", 0, 0, 0)
+    assert got[("%", "byCode")] == ("error", 0, 0, 0)  # matches every country, Twin among them
