@@ -213,3 +213,36 @@ def test_load_directory_without_runway_lines(spark, scratch):
     out = os.path.join(scratch, "directory")
     summary = {r.table_name: (r.kept_rows, r.dropped_lines) for r in load.load_directory(spark, lines, out).collect()}
     assert summary == {"countries": (1, 1), "airports": (0, 0), "runways": (0, 0)}
+
+
+def test_all_seven_descriptor_types(spark):
+    import datetime
+    from decimal import Decimal
+
+    every = Descriptor(
+        "every",
+        "every.csv",
+        (("s", "String"), ("i", "Integer"), ("l", "Long"), ("d", "Double"), ("b", "Boolean"), ("t", "Date"),
+         ("m", "BigDecimal")),
+    )
+    # Made-up lines: one valid record, then one bad value per typed column.
+    lines = [
+        '"x",7,9000000000,2.5e3,true,2026-10-01,-1.0000005',
+        ",,,,,,",
+        '"x",2147483648,1,1,true,2026-10-01,1',
+        '"x",1,1.5,1,true,2026-10-01,1',
+        '"x",1,1,abc,true,2026-10-01,1',
+        '"x",1,1,1,yes,2026-10-01,1',
+        '"x",1,1,1,true,01/10/2026,1',
+        '"x",1,1,1,true,2026-10-01,1e3',
+    ]
+    df = _lines_df(spark, lines)
+    rows = parse_lines(df, every).collect()
+    assert len(rows) == 2
+    full = [r for r in rows if r.s == "x"][0]
+    assert (full.i, full.l, full.d, full.b) == (7, 9000000000, 2500.0, True)
+    assert full.t == datetime.date(2026, 10, 1) and full.m == Decimal("-1.000001")
+    assert all(v is None for v in [r for r in rows if r.s is None][0])
+    reasons = [r.reason for r in malformed_lines(df, every).orderBy("line_no").collect()]
+    assert reasons == ["type"] * 6
+    assert parse_lines(df, every).schema == every.schema
