@@ -56,7 +56,9 @@ def _two_runs(spark, scratch, df, key, name, run):
     return folders
 
 
-def test_airport_counts_resume(spark, folder, scratch):
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_airport_counts_resume(spark, data_root, scratch, folder_name):
+    folder = os.path.join(data_root, folder_name)
     airports = spark.read.parquet(os.path.join(folder, "airports.parquet"))
     countries = spark.read.parquet(os.path.join(folder, "countries.parquet"))
     folders = _two_runs(
@@ -87,7 +89,9 @@ def test_repeated_batch_attempt_counts_once(spark, folder, scratch):
     assert _counter(newest.select("le_ident", "ident_count")) == expected
 
 
-def test_load_airports_stream(spark, folder, scratch):
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_load_airports_stream(spark, data_root, scratch, folder_name):
+    folder = os.path.join(data_root, folder_name)
     lines = spark.read.parquet(os.path.join(folder, "csv_lines.parquet"))
     folders = _two_runs(spark, scratch, lines, "line_no", "lines", streams.run_load_airports)
     got = streams.read_loaded_airports(spark, folders)
