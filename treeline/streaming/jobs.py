@@ -36,6 +36,9 @@ from treeline.streaming.sinks import batch_writer, read_committed, read_current,
 
 # How long a request id is remembered to drop repeated deliveries of it.
 DUPLICATE_HORIZON = "3 days"
+TREE_COUNTS_SCHEMA = (
+    "id bigint, code string, name string, airport_count bigint, runway_count bigint, failures bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -149,11 +152,12 @@ def run_search_requests(
 ) -> None:
     """Answer streamed search requests; repeated request rows are dropped across batches."""
     stats_path = folders.output("tree_counts")
-    stats = hierarchy.tree_counts(countries, airports, runways)
-    if not _exists(spark, stats_path, stats.schema):
-        # Written once, so every batch reads a small table instead of re-deriving it.
-        stats.write.mode("errorifexists").parquet(stats_path)
-    stats = spark.read.schema(stats.schema).parquet(stats_path)
+    schema = _schema(spark, TREE_COUNTS_SCHEMA)
+    if not _exists(spark, stats_path, schema):
+        # Written once, on the first run, so every batch (and every restart) reads a
+        # small table instead of re-deriving it.
+        hierarchy.tree_counts(countries, airports, runways).write.mode("errorifexists").parquet(stats_path)
+    stats = spark.read.schema(schema).parquet(stats_path)
     deduped = (
         requests.select("request_id", "received_at", "criteria", "search_by")
         .withWatermark("received_at", duplicate_horizon)
