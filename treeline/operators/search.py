@@ -160,7 +160,7 @@ def answer_requests(requests: DataFrame, tree_stats: DataFrame) -> DataFrame:
 
     ``requests`` has request_id, criteria and search_by; NULL text is '' and a
     NULL mode is 'byName'.  ``tree_stats`` is :func:`hierarchy.tree_counts` over all
-    countries.  status is 'skipped' when the page would not search, 'error' when the
+    countries, already written (it is read several times).  status is 'skipped' when the page would not search, 'error' when the
     search fails (a backslash that escapes nothing, or a strict failure among the
     matched countries), else 'ok'; counts are 0 unless 'ok'.
     """
@@ -222,7 +222,9 @@ def answer_probes(probes: DataFrame, tree_stats: DataFrame) -> DataFrame:
         (~F.col("criteria").rlike(r"[%_\\]")).alias("_plain"),
         F.lower(F.col("criteria")).alias("_text"),
     )
-    stats = materialize(
+    # ``tree_stats`` is a written table (see :func:`batch_search_counts`), so the
+    # several uses below re-read it rather than re-derive the trees.
+    stats = (
         tree_stats.select(
             F.col("code").alias("_key"),
             F.lower(F.col("name")).alias("_name"),
@@ -283,7 +285,7 @@ def batch_search_counts(
     requests: DataFrame, countries: DataFrame, airports: DataFrame, runways: DataFrame
 ) -> DataFrame:
     """Replay logged search requests: outcome and result sizes of every request id."""
-    stats = hierarchy.tree_counts(countries, airports, runways)
+    stats = materialize(hierarchy.tree_counts(countries, airports, runways))
     return answer_requests(requests, stats)
 
 
