@@ -24,6 +24,8 @@ from treeline.streaming.sinks import stream_parquet
 DEFAULT_CRITERIA = "ro"
 DEFAULT_SEARCH_BY = "byName"
 DEFAULT_CODE_CRITERIA = "b"
+# Files a stream job takes per micro-batch.
+STREAM_FILES_PER_TRIGGER = 1000
 
 
 def _dir(spark: SparkSession, folder: str) -> Directory:
@@ -332,8 +334,9 @@ def load_directory(spark: SparkSession, folder: str) -> DataFrame:
 # --- streams -------------------------------------------------------------------
 
 def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    # A backlog of many files is taken in bounded micro-batches, not all at once.
     schema = read_table(spark, folder, name).schema
-    return stream_parquet(spark, table_path(folder, name), schema)
+    return stream_parquet(spark, table_path(folder, name), schema, max_files_per_trigger=STREAM_FILES_PER_TRIGGER)
 
 
 def stream_airport_counts(spark: SparkSession, folder: str) -> DataFrame:
