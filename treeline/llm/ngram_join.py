@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from treeline.llm.components import connect
@@ -153,8 +153,6 @@ def _prefixes(documents: DataFrame, counts: np.ndarray) -> DataFrame:
 
 def _shared(prefixes: DataFrame) -> DataFrame:
     """The prefix rows whose shingle occurs in more than one set."""
-    from pyspark.sql import Window
-
     same = Window.partitionBy("shingle", "salt")
     several = (F.col("salt") > 0) | (F.min("node").over(same) != F.max("node").over(same))
     return prefixes.withColumn("several", several).filter("several").select("shingle", "node", "size", "place").distinct()
@@ -272,6 +270,16 @@ def link(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     return profile, links
 
 
+def keep_one_a_group(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The documents less those in a group with a smaller id, with all their columns.
+
+    Rows without an id cannot be told apart by it and all stay.
+    """
+    groups = materialize(group_documents(documents, id_column, text_column))
+    dropped = groups.filter("doc_id > component_id").select(F.col("doc_id").alias(id_column)).distinct()
+    return documents.join(materialize(dropped), id_column, "left_anti").select(*documents.columns)
+
+
 def group_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: the size of its shingle set and the smallest id of its group."""
     source = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))

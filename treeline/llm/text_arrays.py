@@ -49,7 +49,8 @@ class SequenceHasher:
     def __init__(self) -> None:
         self.powers = self.inverses = np.ones(1, np.uint64)
 
-    def __call__(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def sums(self, symbols: np.ndarray) -> np.ndarray:
+        """The running sums that :meth:`between` reads hashes off."""
         n = len(symbols)
         if n >= len(self.powers):
             size = max(2 * n, 1 << 16)
@@ -58,4 +59,11 @@ class SequenceHasher:
             self.powers, self.inverses = powers(self.BASE), powers(pow(self.BASE, -1, 1 << 64))
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum(symbols * self.powers[:n], out=sums[1:])
+        return sums
+
+    def between(self, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The hash of the symbols from each start up to its end."""
         return mix((sums[ends] - sums[starts]) * self.inverses[starts])
+
+    def __call__(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return self.between(self.sums(symbols), starts, ends)

@@ -200,3 +200,9 @@ def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
         score(model, F.col("text")).alias("score"),
     )
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that score below ``TOXIC_FROM``, with all their columns."""
+    model = fit(documents, labels)
+    return documents.filter(score(model, F.col("text")) < TOXIC_FROM)
