@@ -121,9 +121,8 @@ def with_next_document(documents: DataFrame) -> DataFrame:
     ``follows``; each partition holds whole blocks.
     """
     blocks = min(documents.count() // ROWS_PER_BLOCK + 1, MAX_BLOCKS)
-    cuts = documents.select(F.col("doc_id").cast("double").alias("at")).approxQuantile(
-        "at", [i / blocks for i in range(1, blocks)], 0.2 / blocks
-    )
+    shares = [i / blocks for i in range(1, blocks)] or [0.5]
+    cuts = documents.select(F.col("doc_id").cast("double").alias("at")).approxQuantile("at", shares, 0.2 / blocks)
     splits = [-float("inf"), *sorted(set(cuts)), float("inf")]
     placed = (
         Bucketizer(splits=splits, inputCol="at", outputCol="block", handleInvalid="keep")
