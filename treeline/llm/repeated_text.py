@@ -37,8 +37,8 @@ from treeline.plans.sizing import broadcast_if_small, materialize
 
 LENGTH = 400
 ANCHOR_BYTES = 64
-SLICE_BYTES = 1 << 20
-SHARD_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
+SHARD_BYTES = 1 << 20
 # An anchor with more different stretches than this is counted, not gathered.
 HOT_STRETCHES = 2_000
 MAX_BROADCAST_TEXTS = 500_000

@@ -53,7 +53,7 @@ class SequenceHasher:
         """The running sums that :meth:`between` reads hashes off."""
         n = len(symbols)
         if n >= len(self.powers):
-            size = max(2 * n, 1 << 16)
+            size = max(n + n // 4, 1 << 16)
             one = np.ones(1, np.uint64)
             powers = lambda base: np.concatenate([one, np.cumprod(np.full(size, base, np.uint64))])
             self.powers, self.inverses = powers(self.BASE), powers(pow(self.BASE, -1, 1 << 64))
