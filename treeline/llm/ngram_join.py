@@ -169,36 +169,13 @@ def _pairs(a: Column, b: Column) -> list[Column]:
     return [F.least(a["node"], b["node"]).alias("a"), F.greatest(a["node"], b["node"]).alias("b")]
 
 
-def _sets(documents: DataFrame, profile: DataFrame, shared: DataFrame) -> DataFrame:
-    """The whole shingle set of every node that shares a prefix shingle, with its parity signature."""
-    nodes = shared.select("node").distinct()
-    holders = profile.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    holders = broadcast_if_small(holders.select("doc_id").distinct(), MAX_BROADCAST_IDS, derived=True)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets = ShingleSets()
-        for batch in batches:
-            for part in text_slices(batch, 1, SLICE_BYTES):
-                found = [s for s in sets(_texts(part)) if len(s)]
-                yield pa.record_batch(
-                    {
-                        "node": pa.array(map(set_id, found), pa.int64()),
-                        "shingles": pa.array([s.tobytes() for s in found], pa.binary()),
-                    }
-                )
-
-    texts = documents.join(holders, "doc_id", "left_semi").select("doc_id", "text")
-    return materialize(texts.mapInArrow(run, "node long, shingles binary").dropDuplicates(["node"]))
-
-
 def _signature(shingles: np.ndarray) -> np.ndarray:
     """For 256 classes of shingles, whether the set holds an odd number of them."""
     return np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=256) & 1
 
 
-def similar(a: bytes, b: bytes) -> bool:
+def similar(x: np.ndarray, y: np.ndarray) -> bool:
     """Whether two sets are linked; the signatures rule most pairs out before the sets are compared."""
-    x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
     total = len(x) + len(y)
     # A class with different parity holds a shingle that is not shared.
     most = (total - int((_signature(x) ^ _signature(y)).sum())) // 2
@@ -208,17 +185,27 @@ def similar(a: bytes, b: bytes) -> bool:
     return OF * shared >= SHARED * (total - shared)
 
 
-def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) that are linked."""
+def _verify(pairs: DataFrame, documents: DataFrame, profile: DataFrame) -> DataFrame:
+    """The pairs (a, b) that are linked, compared by one text of each set."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    holders = profile.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    holders = broadcast_if_small(holders, MAX_BROADCAST_IDS, derived=True)
+    texts = documents.join(holders, "doc_id").select("node", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets = ShingleSets()
         for batch in batches:
-            x, y = batch.column("x").to_pylist(), batch.column("y").to_pylist()
-            yield batch.select(["a", "b"]).filter(pa.array(map(similar, x, y), pa.bool_()))
+            for part in text_slices(batch, 2, SLICE_BYTES // 2):
+                x, y = (sets(part.column(c).cast(pa.binary()).to_pylist()) for c in ("x", "y"))
+                # A repeated document id may have brought in another text.
+                linked = [
+                    set_id(p) == a and set_id(q) == b and similar(p, q)
+                    for a, b, p, q in zip(part.column("a").to_pylist(), part.column("b").to_pylist(), x, y, strict=True)
+                ]
+                yield part.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    return (
-        pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
-    ).mapInArrow(run, "a long, b long")
+    both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
+    return both.select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
 def _groups_of(shared: DataFrame, links: DataFrame | None) -> DataFrame:
@@ -242,7 +229,6 @@ def link(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     profile = profile.filter("cell is null").drop("cell")
 
     shared = materialize(_shared(_prefixes(documents, counts)))
-    sets = _sets(documents, profile, shared)
     row = F.struct("node", "size", "place", "group")
     links = tried = None
     for turn in range(STAR_ROUNDS + 1):
@@ -264,7 +250,7 @@ def link(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = materialize(pairs)
-        found = materialize(_verify(pairs, sets))
+        found = materialize(_verify(pairs, documents, profile))
         tried = pairs if tried is None else tried.union(pairs)
         links = found if links is None else links.union(found)
     return profile, links
