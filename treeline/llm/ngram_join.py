@@ -8,8 +8,9 @@ fit by length and by the place of the shared shingle; a parity signature of the
 sets bounds what their suffixes can still share; what remains is verified exactly, once
 a pair.
 
-Only groups matter, not all their pairs.  So a shared shingle first links each of its
-texts to one of them; texts that this has grouped need no comparison with each other.
+Only groups matter, not all their pairs.  So each shared shingle first names one of its
+texts, and each text is compared with the one named most often by its shingles; texts
+that this has grouped need no comparison with each other.
 Shingles whose texts are still in different groups are then joined in full, between
 groups, so no link between different texts is lost.
 
@@ -39,11 +40,13 @@ SHINGLE_WORDS = 5
 # Similar from 75 shared in 100.
 SHARED, OF = 75, 100
 SLICE_BYTES = 1 << 21
-CELLS = 1 << 17
+CELLS = 1 << 18
 # A shingle counted this much above the average cell is spread over SALTS tasks.
 HOT_ROWS = 20_000
 SALTS = 64
-STAR_ROUNDS = 2
+# How each round picks the pairs to compare, between groups only: each text with the one its
+# shingles name, then with the closest by common prefix shingles, then all that are left.
+ROUNDS = ("named", "named", "closest", "closest", "all")
 MAX_BROADCAST_IDS = 2_000_000
 
 
@@ -165,10 +168,6 @@ def _may_link(a: Column, b: Column) -> Column:
     return fits & ((SHARED + OF) * most >= SHARED * (a["size"] + b["size"]))
 
 
-def _pairs(a: Column, b: Column) -> list[Column]:
-    return [F.least(a["node"], b["node"]).alias("a"), F.greatest(a["node"], b["node"]).alias("b")]
-
-
 def _signature(shingles: np.ndarray) -> np.ndarray:
     """For 256 classes of shingles, whether the set holds an odd number of them."""
     return np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=256) & 1
@@ -231,22 +230,35 @@ def link(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     shared = materialize(_shared(_prefixes(documents, counts)))
     row = F.struct("node", "size", "place", "group")
     links = tried = None
-    for turn in range(STAR_ROUNDS + 1):
+    for turn, kind in enumerate(ROUNDS):
         still = _groups_of(shared, links)
-        if turn < STAR_ROUNDS:
+        if still.isEmpty():
+            break
+        x, y = F.col("x"), F.col("y")
+        if kind == "named":
             draw = F.struct(F.xxhash64(F.lit(turn), "node").alias("draw"), row.alias("row"))
             others = materialize(still.groupBy("shingle").agg(F.min(draw)["row"].alias("y")))
+            between = x["group"] != y["group"]
         else:
             others = still.select("shingle", row.alias("y"))
-        x, y = F.col("x"), F.col("y")
-        differ = (x["group"] != y["group"]) if turn < STAR_ROUNDS else (x["group"] < y["group"])
+            between = x["group"] < y["group"]
         pairs = (
             still.select("shingle", row.alias("x"))
             .join(others, "shingle")
-            .filter(differ & _may_link(x, y))
-            .select(*_pairs(x, y))
-            .distinct()
+            .filter(between & _may_link(x, y))
+            .groupBy(
+                F.least(x["node"], y["node"]).alias("a"),
+                F.greatest(x["node"], y["node"]).alias("b"),
+            )
+            .agg(F.count(F.lit(1)).alias("met"))
         )
+        if kind != "all":
+            pairs = materialize(pairs)
+            closest = lambda one, other, pairs=pairs: pairs.groupBy(one).agg(
+                F.max(F.struct("met", other))[other].alias(other)
+            )
+            pairs = closest("a", "b").union(closest("b", "a").select("a", "b")).distinct()
+        pairs = pairs.select("a", "b")
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = materialize(pairs)
