@@ -207,13 +207,10 @@ def _verify(pairs: DataFrame, documents: DataFrame, profile: DataFrame) -> DataF
     return both.select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
-def _groups_of(shared: DataFrame, links: DataFrame | None) -> DataFrame:
+def _groups_of(shared: DataFrame, links: DataFrame) -> DataFrame:
     """``shared`` with each node's group so far, less the shingles whose nodes are all in one."""
-    if links is None:
-        grouped = shared.withColumn("group", F.col("node"))
-    else:
-        grouped = shared.join(connect(links), "node", "left").withColumn("group", F.coalesce("component", "node"))
-        grouped = grouped.drop("component")
+    grouped = shared.join(connect(links), "node", "left").withColumn("group", F.coalesce("component", "node"))
+    grouped = grouped.drop("component")
     spread = grouped.groupBy("shingle").agg(F.min("group").alias("least"), F.max("group").alias("most"))
     open_shingles = materialize(spread.filter("least <> most").select("shingle"))
     return materialize(grouped.join(open_shingles, "shingle", "left_semi"))
@@ -229,7 +226,8 @@ def link(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     shared = materialize(_shared(_prefixes(documents, counts)))
     row = F.struct("node", "size", "place", "group")
-    links = tried = None
+    links = documents.sparkSession.createDataFrame([], "a long, b long")
+    tried = links
     for turn, kind in enumerate(ROUNDS):
         still = _groups_of(shared, links)
         if still.isEmpty():
@@ -259,12 +257,9 @@ def link(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
             )
             pairs = closest("a", "b").union(closest("b", "a").select("a", "b")).distinct()
         pairs = pairs.select("a", "b")
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = materialize(pairs)
+        pairs = materialize(pairs.join(tried, ["a", "b"], "left_anti"))
         found = materialize(_verify(pairs, documents, profile))
-        tried = pairs if tried is None else tried.union(pairs)
-        links = found if links is None else links.union(found)
+        tried, links = tried.union(pairs), links.union(found)
     return profile, links
 
 

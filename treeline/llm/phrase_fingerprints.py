@@ -127,6 +127,7 @@ def with_next_document(documents: DataFrame) -> DataFrame:
     placed = (
         Bucketizer(splits=splits, inputCol="at", outputCol="block", handleInvalid="keep")
         .transform(documents.withColumn("at", F.col("doc_id").cast("double")))
+        .withColumn("block", F.coalesce("block", F.lit(float(len(splits)))))
         .drop("at")
     )
     least = placed.groupBy("block").agg(F.min("doc_id").alias("least"))
