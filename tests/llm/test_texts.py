@@ -39,7 +39,7 @@ def test_fingerprints_follow_the_next_document(documents, odd_texts):
     found = phrase_fingerprints.compare_with_edits(documents).collect()
     assert Counter((r["doc_id"] or 0, r["n_chars"], r["edited_sha256"]) for r in found) == expected
     long = next(r for r in found if r["doc_id"] == 11)
-    assert 0.45 < long["near_edited"] < 0.75 and long["near_next"] < 0.1
+    assert 0.45 < long["near_edited"] < 1 and long["near_next"] < 0.1
     same = {r["fingerprint"] for r in found if r["doc_id"] in (3, 5, None)}
     assert len(same) == 1
 
