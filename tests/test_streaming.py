@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from treeline.operators import search, summaries
 from treeline.plans import load
 from treeline.streaming import jobs as streams
-from treeline.streaming.sinks import attempt_path, latest_by_key, read_committed, stream_parquet
+from treeline.streaming.sinks import attempt_path, latest_by_key, read_committed, stream_parquet, write_attempt
 
 CHUNKS = 4
 
@@ -69,24 +69,30 @@ def test_airport_counts_resume(spark, data_root, scratch, folder_name):
     assert len(glob.glob(os.path.join(folders.output("airport_counts"), "batch=*"))) == CHUNKS
 
 
-def test_repeated_batch_attempt_counts_once(spark, folder, scratch):
+def test_interrupted_and_repeated_writes(spark, folder, scratch):
     runways = spark.read.parquet(os.path.join(folder, "runways.parquet"))
     folders = _two_runs(spark, scratch, runways, "id", "runways", streams.run_ident_frequency)
     out = folders.output("ident_frequency")
+    batch0 = spark.read.parquet(glob.glob(os.path.join(out, "batch=0", "attempt=*"))[0])
     # A batch whose output was written but whose commit was lost runs again.
-    batch0 = [p for p in glob.glob(os.path.join(out, "batch=0", "attempt=*"))][0]
-    again = spark.read.parquet(batch0)
-    again.write.parquet(attempt_path(out, 0, "f" * 32))
+    write_attempt(batch0, out, 0)
+    # A write stopped half-way leaves some files, here under a name that sorts first.
+    batch0.limit(3).write.parquet(attempt_path(out, 0, "0" * 32))
+    batch0.limit(3).write.parquet(attempt_path(os.path.join(out, "_snapshots"), 3, "0" * 32))
+    os.makedirs(attempt_path(os.path.join(out, "_snapshots"), 9, "0" * 32))
     expected = _counter(summaries.ident_frequency(runways))
     assert _counter(streams.read_ident_frequency(spark, folders)) == expected
     # The changelog itself, read without snapshots, also counts batch 0 once.
     schema = spark.createDataFrame([], streams.IDENT_FREQUENCY_SCHEMA).schema
     assert _counter(latest_by_key(read_committed(spark, out, schema), ["le_ident"])) == expected
-    # Each run left a snapshot covering the batches so far; the newest is the table.
-    snapshots = sorted(os.listdir(os.path.join(out, "_snapshots")))
-    assert snapshots == ["upto=1", "upto=3"]
-    newest = spark.read.parquet(os.path.join(out, "_snapshots", "upto=3"))
-    assert _counter(newest.select("le_ident", "ident_count")) == expected
+    # A restart without new input finds nothing to do and changes nothing.
+    source = os.path.join(scratch, "runways-source")
+    streams.run_ident_frequency(stream_parquet(spark, source, runways.schema), folders)
+    assert _counter(streams.read_ident_frequency(spark, folders)) == expected
+    # Each run with new batches left a snapshot; the newest is the table.
+    snapshots = read_committed(spark, os.path.join(out, "_snapshots"), schema)
+    assert {r["batch"] for r in snapshots.select("batch").distinct().collect()} == {1, 3}
+    assert _counter(snapshots.where("batch = 3").drop("batch")) == expected
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
@@ -101,12 +107,13 @@ def test_load_airports_stream(spark, data_root, scratch, folder_name):
     assert _counter(quarantine.select("path", "line_no", "line", "reason")) == _counter(expected)
 
 
-def test_search_requests_stream(spark, folder, scratch):
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_search_requests_stream(spark, folder, scratch, newest_first):
     requests = spark.read.parquet(os.path.join(folder, "search_requests.parquet"))
     countries = spark.read.parquet(os.path.join(folder, "countries.parquet"))
     airports = spark.read.parquet(os.path.join(folder, "airports.parquet"))
     runways = spark.read.parquet(os.path.join(folder, "runways.parquet"))
-    # Arrival-ordered chunks; each chunk also repeats the last rows of the one before
+    # Chunks by arrival, fed in either order; each also repeats the last rows of the one before
     # (client retries delivered in a later batch).
     ordered = requests.withColumn("_chunk", F.ntile(CHUNKS).over(Window.orderBy("received_at", "request_id")))
     ranked = ordered.withColumn("_rank", F.row_number().over(Window.partitionBy("_chunk").orderBy(F.desc("received_at"))))
@@ -119,6 +126,8 @@ def test_search_requests_stream(spark, folder, scratch):
         out = os.path.join(scratch, f"requests-part{i}")
         chunked.where(f"_chunk = {i}").drop("_chunk").coalesce(1).write.parquet(out)
         parts.append(glob.glob(os.path.join(out, "part-*.parquet"))[0])
+    if newest_first:
+        parts.reverse()
     folders = streams.StreamFolders(os.path.join(scratch, "requests-stream"))
     for batch in (parts[:2], parts[2:]):
         _feed(batch, source)

@@ -252,6 +252,12 @@ def search_by_name(spark: SparkSession, folder: str, criteria: str = DEFAULT_CRI
     return search.search(d.countries, d.airports, d.runways, criteria, "byName")
 
 
+def search_by_name_lenient(spark: SparkSession, folder: str, criteria: str = DEFAULT_CRITERIA) -> DataFrame:
+    """Nested, typed trees of the countries whose name contains the text; what does not convert is NULL."""
+    d = _dir(spark, folder)
+    return search.search(d.countries, d.airports, d.runways, criteria, "byName", strict=False)
+
+
 def search_by_code(spark: SparkSession, folder: str, criteria: str = DEFAULT_CODE_CRITERIA) -> DataFrame:
     """Nested, typed, strict trees of the countries whose code contains the text."""
     d = _dir(spark, folder)

@@ -69,19 +69,3 @@ def _duplicates(df: DataFrame, table: str) -> DataFrame:
 def duplicate_id_audit(airports: DataFrame, runways: DataFrame) -> DataFrame:
     """(table_name, id, row_count, distinct_rows) for ids held by more than one row."""
     return _duplicates(airports, "airports").unionByName(_duplicates(runways, "runways"))
-
-
-def distinct_rows(df: DataFrame, key: str) -> DataFrame:
-    """``df.distinct()`` that compares whole rows only for keys held by more than one row.
-
-    Rows with a key of their own are distinct already and are passed through where
-    they are read; only rows of repeated (or NULL) keys are shuffled for the full
-    comparison.  The repeated-key set is broadcast behind a row check.
-    """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    repeated = counts.where(F.col("_n") > 1).select(F.col(key).alias("_dup_key"))
-    repeated = broadcast_if_small(repeated, REPEATED_KEYS_BROADCAST_ROWS, derived=True)
-    cond = df[key].eqNullSafe(repeated["_dup_key"])
-    single = df.join(repeated, cond, "left_anti")
-    multi = df.join(repeated, cond, "left_semi").distinct()
-    return single.unionByName(multi)

@@ -20,15 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from treeline.functions.interchange import encode_row
-from treeline.operators.audits import distinct_rows
 from treeline.operators.conform import airport_fails, runway_fails, typed_runway_columns
 from treeline.operators.joins import keep_unmatched_join, rename_airports
-from treeline.plans.sizing import broadcast_if_small, materialize, row_count_at_most
+from treeline.plans.sizing import broadcast_if_small
 from treeline.schemas import AIRPORT_COLUMNS, COUNTRY_COLUMNS, RUNWAYS
 
-# Rows of matched airport ids broadcast to restrict runways when at most this many.
-AIRPORT_KEYS_BROADCAST_ROWS = 2_000_000
-
 LISTING_COLUMNS = [
     "country_name",
     "country_code",
@@ -53,24 +49,18 @@ def tree_members(
 
     Airports are restricted to the given countries' codes (countries are a small
     dimension, broadcast behind a row check).  For a ``selective`` request (a
-    search), runways are also restricted to the kept airport ids by a broadcast
-    semi join when those ids are few, before anything is deduplicated or typed, so
-    a narrow search does not aggregate every runway.  Otherwise the runway side is
-    reduced per airport and meets the airports in one shuffle join.
+    search), runways are also restricted to the kept airports by a semi join, before
+    anything is deduplicated or typed, so a narrow search does not aggregate every
+    runway; Spark picks the join by the sizes it meets.  Runways are dealt out by
+    airport and id for the comparison of whole rows, which spreads a busy airport.
     """
     codes = broadcast_if_small(countries.select(F.col("code").alias("_code")))
     a = airports.join(codes, airports["iso_country"] == codes["_code"], "left_semi")
-    a = distinct_rows(a, "id")
     r = runways
     if selective:
-        ids = a.select(F.col("id").alias("_aid")).distinct()
-        # Check the bound first (reading at most bound + 1 ids), and write the set
-        # only when it will be broadcast: a broad search never writes a huge one.
-        if row_count_at_most(ids, AIRPORT_KEYS_BROADCAST_ROWS):
-            ids = F.broadcast(materialize(ids))
-            r = r.join(ids, r["airport_ref"] == ids["_aid"], "left_semi")
-    r = distinct_rows(r, "id")
-    return countries, a, r
+        ids = a.select(F.col("id").alias("_aid"))
+        r = r.join(ids, r["airport_ref"] == ids["_aid"], "left_semi")
+    return countries, a.distinct(), r.repartition("airport_ref", "id").distinct()
 
 
 def _runway_lists(r: DataFrame, as_json: bool) -> DataFrame:

@@ -13,9 +13,9 @@ later with the same folders to pick up new input.
   snapshot with the batches after it;
 * airport export lines are parsed line by line, kept rows and quarantined lines
   written by the same batch;
-* search requests are deduplicated by id with a bounded-state watermark on
-  arrival time, and each batch is answered against per-country tree counts that
-  are computed once and written before the stream starts.
+* search requests are answered against per-country tree counts, written afresh
+  before each run.  Copies of a request share its arrival time, so a batch is only
+  compared with the earlier answers of the days it holds, however late they come.
 """
 
 from __future__ import annotations
@@ -23,21 +23,18 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeline.operators import hierarchy, search, summaries
 from treeline.plans.load import export_lines_of
-from treeline.plans.sizing import broadcast_if_small
+from treeline.plans.sizing import broadcast_if_small, materialize
 from treeline.schemas import AIRPORTS, Descriptor
 from treeline.sources.export_lines import classify_lines
 from treeline.streaming.sinks import batch_writer, read_committed, read_current, write_snapshot
 
-# How long a request id is remembered to drop repeated deliveries of it.
-DUPLICATE_HORIZON = "3 days"
-TREE_COUNTS_SCHEMA = (
-    "id bigint, code string, name string, airport_count bigint, runway_count bigint, failures bigint"
+ANSWERS_SCHEMA = (
+    "request_id bigint, status string, country_count bigint, airport_count bigint, runway_count bigint, day string"
 )
 
 
@@ -148,46 +145,32 @@ def run_search_requests(
     airports: DataFrame,
     runways: DataFrame,
     folders: StreamFolders,
-    duplicate_horizon: str = DUPLICATE_HORIZON,
 ) -> None:
     """Answer streamed search requests; repeated request rows are dropped across batches."""
-    stats_path = folders.output("tree_counts")
-    schema = _schema(spark, TREE_COUNTS_SCHEMA)
-    if not _exists(spark, stats_path, schema):
-        # Written once, on the first run, so every batch (and every restart) reads a
-        # small table instead of re-deriving it.
-        hierarchy.tree_counts(countries, airports, runways).write.mode("errorifexists").parquet(stats_path)
-    stats = spark.read.schema(schema).parquet(stats_path)
-    deduped = (
-        requests.select("request_id", "received_at", "criteria", "search_by")
-        .withWatermark("received_at", duplicate_horizon)
-        .dropDuplicatesWithinWatermark(["request_id"])
-    )
-    out = batch_writer(folders.output("answers"))
+    stats = materialize(hierarchy.tree_counts(countries, airports, runways))
+    folder, schema = folders.output("answers"), _schema(spark, ANSWERS_SCHEMA)
+    out = batch_writer(folder, partition_by=("day",))
+    day = F.coalesce(F.date_format("received_at", "yyyy-MM-dd"), F.lit("unknown"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out(search.answer_requests(batch, stats), batch_id)
+        batch = batch.withColumn("day", day).dropDuplicates(["request_id"]).persist()
+        try:
+            days = [row["day"] for row in batch.select("day").distinct().collect()]
+            earlier = read_committed(spark, folder, schema).where(
+                (F.col("batch") < batch_id) & F.col("day").isin(days)
+            )
+            new = batch.join(earlier.select("request_id"), "request_id", "left_anti")
+            answers = search.answer_requests(new, stats)
+            out(answers.join(batch.select("request_id", "day"), "request_id").select(*schema.names), batch_id)
+        finally:
+            batch.unpersist()
 
-    _run(deduped, folders, "append", write)
+    _run(requests.select("request_id", "received_at", "criteria", "search_by"), folders, "append", write)
 
 
 def read_search_answers(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    schema = _schema(
-        spark,
-        "request_id bigint, status string, country_count bigint, airport_count bigint, runway_count bigint",
-    )
-    return read_committed(spark, folders.output("answers"), schema).drop("batch")
+    return read_committed(spark, folders.output("answers"), _schema(spark, ANSWERS_SCHEMA)).drop("batch", "day")
 
 
 def _schema(spark: SparkSession, ddl: str):
     return spark.createDataFrame([], ddl).schema
-
-
-def _exists(spark: SparkSession, path: str, schema) -> bool:
-    try:
-        spark.read.schema(schema).parquet(path)
-        return True
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return False
-        raise

@@ -1,12 +1,9 @@
 """Exactly-once batch outputs for ``foreachBatch`` without deleting anything.
 
 Each micro-batch writes into ``<folder>/batch=<id>/attempt=<uuid>``, a folder that
-did not exist before.  If a batch is run again after a stop (its output was
-written but its commit was not recorded), the second attempt writes the same rows
-into another attempt folder.  Readers keep exactly one attempt per batch, so a
-batch counts once however often it ran.  Spark's file commit protocol makes an
-attempt's files visible only when its write job commits, so a failed attempt
-leaves no rows behind.
+did not exist before, and is recorded as finished only after that write has returned.
+Readers use recorded attempts alone, one per batch.  So an attempt that was stopped
+half-way counts for nothing, and a batch that ran twice counts once.
 """
 
 from __future__ import annotations
@@ -23,6 +20,10 @@ BATCH = "batch"
 ATTEMPT = "attempt"
 
 
+# One row for each finished write; Spark's readers skip folders with such a name.
+FINISHED = "_finished"
+
+
 def attempt_path(folder: str, batch_id: int, attempt: str) -> str:
     return f"{folder}/{BATCH}={batch_id}/{ATTEMPT}={attempt}"
 
@@ -31,17 +32,37 @@ def new_attempt() -> str:
     return uuid.uuid4().hex
 
 
-def batch_writer(folder: str) -> Callable[[DataFrame, int], None]:
+def write_attempt(df: DataFrame, folder: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write ``df`` into a new attempt folder, and record it once that is done."""
+    attempt = new_attempt()
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(attempt_path(folder, batch_id, attempt))
+    done = df.sparkSession.createDataFrame([(batch_id, attempt)], f"{BATCH} bigint, {ATTEMPT} string")
+    done.coalesce(1).write.mode("append").parquet(f"{folder}/{FINISHED}")
+
+
+def batch_writer(folder: str, partition_by: tuple[str, ...] = ()) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each batch to ``folder`` once per attempt."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("errorifexists").parquet(attempt_path(folder, batch_id, new_attempt()))
+        write_attempt(df, folder, batch_id, partition_by)
 
     return write
 
 
+def _finished(spark: SparkSession, folder: str) -> DataFrame:
+    """(batch, attempt): one finished attempt of each batch."""
+    schema = f"{BATCH} bigint, {ATTEMPT} string"
+    try:
+        done = spark.read.schema(schema).parquet(f"{folder}/{FINISHED}")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+    return done.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
+
+
 def read_committed(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """Rows of ``folder`` written by :func:`batch_writer`, one attempt per batch, plus ``batch``."""
+    """Rows of ``folder`` written by :func:`batch_writer`, one finished attempt per batch, plus ``batch``."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType()), T.StructField(ATTEMPT, T.StringType())])
     try:
         rows = spark.read.schema(full).parquet(folder)
@@ -49,9 +70,7 @@ def read_committed(spark: SparkSession, folder: str, schema: T.StructType) -> Da
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema).withColumn(BATCH, F.lit(None).cast("bigint"))
-    first = rows.groupBy(BATCH).agg(F.min(ATTEMPT).alias("_first"))
-    kept = rows.join(first, (rows[BATCH] == first[BATCH]) & (rows[ATTEMPT] == first["_first"]), "left_semi")
-    return kept.drop(ATTEMPT)
+    return rows.join(_finished(spark, folder), [BATCH, ATTEMPT], "left_semi").select(*schema.names, BATCH)
 
 
 def latest_by_key(changes: DataFrame, keys: list[str]) -> DataFrame:
@@ -62,23 +81,15 @@ def latest_by_key(changes: DataFrame, keys: list[str]) -> DataFrame:
 
 
 SNAPSHOTS = "_snapshots"
-UPTO = "upto"
 
 
 def _snapshot_rows(spark: SparkSession, folder: str, schema: T.StructType) -> tuple[DataFrame | None, int | None]:
-    """Rows of the newest snapshot of a changelog folder and the last batch it covers."""
-    full = T.StructType(list(schema.fields) + [T.StructField(UPTO, T.LongType())])
-    try:
-        snaps = spark.read.schema(full).parquet(f"{folder}/{SNAPSHOTS}")
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None, None
-    newest = snaps.agg(F.max(UPTO)).first()[0]
+    """Rows of the newest finished snapshot of a changelog folder and the last batch it covers."""
+    snapshots = f"{folder}/{SNAPSHOTS}"
+    newest = _finished(spark, snapshots).agg(F.max(BATCH)).first()[0]
     if newest is None:
         return None, None
-    rows = snaps.where(F.col(UPTO) == F.lit(newest)).drop(UPTO).withColumn(BATCH, F.lit(newest).cast("bigint"))
-    return rows, newest
+    return read_committed(spark, snapshots, schema).where(F.col(BATCH) == F.lit(newest)), newest
 
 
 def read_current(spark: SparkSession, folder: str, schema: T.StructType, keys: list[str]) -> DataFrame:
@@ -96,7 +107,7 @@ def read_current(spark: SparkSession, folder: str, schema: T.StructType, keys: l
 def write_snapshot(spark: SparkSession, folder: str, schema: T.StructType, keys: list[str]) -> None:
     """Write the current table of a changelog folder as a new snapshot, if batches were added.
 
-    The snapshot goes into a new ``_snapshots/upto=<last batch>`` folder; older
+    The snapshot is an attempt of its own, numbered by the last batch it covers; older
     snapshots and batch folders are left as they are.
     """
     changes = read_committed(spark, folder, schema)
@@ -105,7 +116,7 @@ def write_snapshot(spark: SparkSession, folder: str, schema: T.StructType, keys:
     if last is None or (upto is not None and last <= upto):
         return
     current = read_current(spark, folder, schema, keys)
-    current.write.mode("errorifexists").parquet(f"{folder}/{SNAPSHOTS}/{UPTO}={last}")
+    write_attempt(current, f"{folder}/{SNAPSHOTS}", last)
 
 
 def stream_parquet(
