@@ -6,6 +6,7 @@ from __future__ import annotations
 import collections
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,18 +75,16 @@ def test_results_do_not_depend_on_ansi_mode(spark, data_root, d):
     assert with_ansi == without_ansi
 
 
-def test_persisted_releases_the_cache(d):
-    from treeline.plans.sizing import persisted
+def test_a_table_that_grows_in_place_is_checked_again(spark, tmp_path):
+    from treeline.plans.sizing import broadcast_if_small
 
-    counts = summaries.airport_count_per_country(d.countries, d.airports)
-    with pytest.raises(RuntimeError):
-        with persisted(counts) as shared:
-            assert shared.is_cached
-            top = summaries.top_counts(shared, 3).collect()
-            bottom = summaries.bottom_counts(shared, 3).collect()
-            assert top[0].airport_count >= bottom[0].airport_count
-            raise RuntimeError("released even when an action fails")
-    assert not counts.is_cached
+    def is_broadcast(rows: int) -> bool:
+        pd.DataFrame({"code": [str(i) for i in range(rows)]}).to_parquet(tmp_path / "countries.parquet")
+        table = spark.read.parquet(str(tmp_path / "countries.parquet"))
+        return "strategy=broadcast" in broadcast_if_small(table, 2)._jdf.queryExecution().analyzed().toString()
+
+    assert is_broadcast(2)
+    assert not is_broadcast(3)
 
 
 def test_scale_settings():

@@ -284,12 +284,12 @@ def decode_json_tree(spark: SparkSession, folder: str, criteria: str = DEFAULT_C
     return search.decode_search_json(search_by_name_json(spark, folder, criteria))
 
 
-def decode_country_trees(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the country trees as JSON lines, then decode the documents back into tree rows."""
-    trees = country_trees(spark, folder)
-    target = new_folder(spark, "country_trees_json")
-    export.export_trees(trees, target)
-    return export.decode_documents(export.read_documents(spark, target), trees.schema)
+def airport_json_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every airport with its runways as a JSON line, in folders by country; read the documents back."""
+    d = _dir(spark, folder)
+    target = new_folder(spark, "airports_json")
+    export.export_airports(d.countries, hierarchy.airport_elements(d.countries, d.airports, d.runways), target)
+    return export.read_airport_documents(spark, target)
 
 
 def batch_search_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -155,12 +155,13 @@ def search_listing(
     return hierarchy.listing_of(members).select(*hierarchy.LISTING_COLUMNS)
 
 
-def answer_requests(requests: DataFrame, tree_stats: DataFrame) -> DataFrame:
+def answer_requests(requests: DataFrame, tree_stats: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """(request_id, status, country_count, airport_count, runway_count) per distinct request id.
 
     ``requests`` has request_id, criteria and search_by; NULL text is '' and a
     NULL mode is 'byName'.  ``tree_stats`` is :func:`hierarchy.tree_counts` over all
-    countries, already written (it is read several times).  status is 'skipped' when the page would not search, 'error' when the
+    countries, already written (it is read several times), and ``index`` their
+    :func:`country_index`.  status is 'skipped' when the page would not search, 'error' when the
     search fails (a backslash that escapes nothing, or a strict failure among the
     matched countries), else 'ok'; counts are 0 unless 'ok'.
     """
@@ -172,7 +173,7 @@ def answer_requests(requests: DataFrame, tree_stats: DataFrame) -> DataFrame:
     reqs = normalized.dropDuplicates(["request_id"])
     # Repeated request rows are copies, so the distinct (text, mode) pairs can be
     # taken from the log as it is, without waiting for the de-duplication shuffle.
-    answers = answer_probes(normalized.select("criteria", "search_by").distinct(), tree_stats)
+    answers = answer_probes(normalized.select("criteria", "search_by").distinct(), tree_stats, index)
     answers = broadcast_if_small(answers, ANSWERS_BROADCAST_ROWS, derived=True)
     # Fresh names: the answers derive from the requests, so their columns would clash.
     answers = answers.select(
@@ -203,7 +204,17 @@ def substring_index(targets: DataFrame, key: str, text: str) -> DataFrame:
     return spans.select(key, F.expr(f"substring({text}, _i, _l)").alias("_sub")).distinct()
 
 
-def answer_probes(probes: DataFrame, tree_stats: DataFrame) -> DataFrame:
+def country_index(tree_stats: DataFrame) -> DataFrame:
+    """(_key, _sub, _by): the substrings of every lower-cased country name and code, written once."""
+    parts = [
+        substring_index(tree_stats.select(F.col("code").alias("_key"), F.lower(column).alias("_text")), "_key", "_text")
+        .withColumn("_by", F.lit(search_by))
+        for search_by, column in SEARCH_COLUMNS.items()
+    ]
+    return materialize(parts[0].unionByName(parts[1]))
+
+
+def answer_probes(probes: DataFrame, tree_stats: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """Outcome and result sizes of each distinct (criteria, search_by) pair.
 
     Plain text (no %, _ or backslash) matches a country exactly when it equals a
@@ -211,6 +222,7 @@ def answer_probes(probes: DataFrame, tree_stats: DataFrame) -> DataFrame:
     equi-join against a substring index of the country dimension.  Only patterns
     with wildcards are matched with LIKE, against the broadcast dimension; a
     pattern with a backslash that escapes nothing is an error and matches nothing.
+    ``index`` is :func:`country_index` of the same countries, for callers that answer often.
     """
     pattern = pattern_column(F.col("criteria"))
     p = probes.select(
@@ -238,14 +250,10 @@ def answer_probes(probes: DataFrame, tree_stats: DataFrame) -> DataFrame:
     facts = stats.select("_key", "_airports", "_runways", "_failures")
 
     # Plain text: equi-join on the substring index, per search mode.
-    index = substring_index(stats.select("_key", "_name"), "_key", "_name").withColumn("_by", F.lit("byName")).unionByName(
-        substring_index(stats.select("_key", "_code"), "_key", "_code").withColumn("_by", F.lit("byCode"))
-    )
-    # Derived from the written country counts, so checking it re-reads only those.
-    index = broadcast_if_small(index, SUBSTRING_INDEX_ROWS)
+    index = broadcast_if_small(country_index(tree_stats) if index is None else index, SUBSTRING_INDEX_ROWS)
     plain = p.where(searchable & F.col("_plain"))
     plain_hits = plain.join(index, (plain["_text"] == index["_sub"]) & (plain["search_by"] == index["_by"]), "inner")
-    plain_hits = plain_hits.select("criteria", "search_by", "_key").join(F.broadcast(facts), "_key")
+    plain_hits = plain_hits.select("criteria", "search_by", "_key").join(broadcast_if_small(facts), "_key")
 
     # Wildcard patterns: LIKE against the broadcast dimension.
     wild = p.where(searchable & ~F.col("_plain"))

@@ -61,31 +61,6 @@ def _split_export(csv_lines: DataFrame) -> DataFrame:
     return split_lines(lines, "line", list(LINE_COLUMNS))
 
 
-def classify_export(csv_lines: DataFrame, descriptors: Mapping[str, Descriptor] | None = None) -> DataFrame:
-    """(table_name, path, line_no, line, reason, _values) for every line of the three exports.
-
-    Each line is split once and judged by its file's table; ``_values`` holds the
-    unquoted field texts, from which any table's typed columns can be derived.
-    """
-    split = _split_export(csv_lines)
-    record = F.struct(
-        *[F.col(c).alias(c) for c in LINE_COLUMNS],
-        _reason_by_table(descriptors or DESCRIPTORS).alias("reason"),
-        F.col("_values").alias("_values"),
-    )
-    # Emitted through a generator so that later filters on ``reason`` are not
-    # pushed below the split.
-    return split.select(F.inline(F.array(record)))
-
-
-def typed_from_classified(classified: DataFrame, table: str, descriptor: Descriptor | None = None) -> DataFrame:
-    """The typed table of ``table`` from rows of :func:`classify_export`."""
-    descriptor = descriptor or DESCRIPTORS[table]
-    typed, _ = typed_and_reason(descriptor)
-    kept = classified.where((F.col("table_name") == F.lit(table)) & F.col("reason").isNull())
-    return kept.select(*[typed[name].alias(name) for name in descriptor.names])
-
-
 def malformed_records(csv_lines: DataFrame, descriptors: Mapping[str, Descriptor] | None = None) -> DataFrame:
     """(table_name, path, line_no, line, reason) of every line a table load drops.
 
@@ -117,15 +92,10 @@ def load_directory(
     per table: (table_name, kept_rows, dropped_lines), counted from what was written.
     """
     ds = _descriptors(descriptors)
-    # Every line is split and judged once; the typed tables and the quarantine are
-    # then projections of this written intermediate, each reading one partition.
-    staged = os.path.join(folder, "_classified")
-    classify_export(csv_lines, ds).write.mode("errorifexists").partitionBy("table_name").parquet(staged)
-    classified = spark.read.parquet(staged)
+    # The typed tables read their own files' lines only, so no copy of the export is staged.
     for t in TABLE_ORDER:
-        typed_from_classified(classified, t, ds[t]).write.mode("errorifexists").parquet(os.path.join(folder, t))
-    quarantine = classified.where(F.col("reason").isNotNull()).select(*LINE_COLUMNS, "reason")
-    quarantine.write.mode("errorifexists").parquet(os.path.join(folder, QUARANTINE))
+        load_table(csv_lines, t, ds[t]).write.mode("errorifexists").parquet(os.path.join(folder, t))
+    malformed_records(csv_lines, ds).write.mode("errorifexists").parquet(os.path.join(folder, QUARANTINE))
     return load_summary(spark, folder, ds)
 
 

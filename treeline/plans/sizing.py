@@ -9,16 +9,11 @@ adaptive execution may still broadcast from runtime statistics).
 Derived sides (repeated-key sets, matched airport ids, per-country counts) are
 first written once to the shared checkpoint folder (:func:`materialize`), so the
 size check and the join read the same rows, and a lost executor never forces
-their inputs to be recomputed.  :func:`persisted` keeps a shared intermediate
-cached for interactive reuse and always releases it.
+their inputs to be recomputed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,22 +23,6 @@ from treeline.plans.workspace import new_folder
 DEFAULT_BROADCAST_ROWS = 100_000
 
 
-# Size decisions already taken, by (plan, input files, bound): a dimension table is
-# checked once per session however many joins use it.  A changed file set is a new key.
-_CHECKED: dict[tuple[int, tuple[str, ...], int], bool] = {}
-_CHECKED_LIMIT = 1024
-
-
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    if key not in _CHECKED:
-        if len(_CHECKED) >= _CHECKED_LIMIT:
-            _CHECKED.clear()
-        _CHECKED[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _CHECKED[key]
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
 
@@ -69,21 +48,4 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, de
     """
     if derived:
         df = materialize(df)
-        small = df.count() <= max_rows
-    else:
-        small = row_count_at_most(df, max_rows)
-    return F.broadcast(df) if small else df
-
-
-@contextmanager
-def persisted(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
-    """Keep ``df`` cached while several actions reuse it, and always release it.
-
-    For interactive use, e.g. running the report's sections one by one over a
-    shared join.  A lost executor only costs recomputing its cached blocks.
-    """
-    cached = df.persist(level)
-    try:
-        yield cached
-    finally:
-        cached.unpersist()
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -159,7 +159,6 @@ RUNWAY_RENAMES = {"id": "runway_id"}
 
 COUNTRY_COLUMNS = COUNTRIES.names
 AIRPORT_COLUMNS = [AIRPORT_RENAMES.get(c, c) for c in AIRPORTS.names]
-RUNWAY_COLUMNS = [RUNWAY_RENAMES.get(c, c) for c in RUNWAYS.names]
 
 # Fields the directory requires in a search result; a missing one fails a strict search.
 AIRPORT_REQUIRED = [

@@ -148,6 +148,7 @@ def run_search_requests(
 ) -> None:
     """Answer streamed search requests; repeated request rows are dropped across batches."""
     stats = materialize(hierarchy.tree_counts(countries, airports, runways))
+    index = search.country_index(stats)
     folder, schema = folders.output("answers"), _schema(spark, ANSWERS_SCHEMA)
     out = batch_writer(folder, partition_by=("day",))
     day = F.coalesce(F.date_format("received_at", "yyyy-MM-dd"), F.lit("unknown"))
@@ -160,7 +161,7 @@ def run_search_requests(
                 (F.col("batch") < batch_id) & F.col("day").isin(days)
             )
             new = batch.join(earlier.select("request_id"), "request_id", "left_anti")
-            answers = search.answer_requests(new, stats)
+            answers = search.answer_requests(new, stats, index)
             out(answers.join(batch.select("request_id", "day"), "request_id").select(*schema.names), batch_id)
         finally:
             batch.unpersist()
