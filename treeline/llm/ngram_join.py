@@ -4,13 +4,15 @@ Two texts are linked when their sets of 5-word shingles share at least three qua
 of their union.  Texts with equal sets are one node.  The shingles of each set are put
 in one global order, rare ones first; two linked sets then share a shingle among the
 first quarter of either, so only those prefixes are joined.  A candidate pair must also
-fit by length and by the place of the shared shingle; a parity signature of the whole
-sets bounds what their suffixes can still share; what remains is verified exactly, once
-a pair.
-
-Only groups matter, not all their pairs.  So each shared shingle first names one of its
-texts, and each text is compared with the one named most often by its shingles; texts
-that this has grouped need no comparison with each other.
+fit by length and by the place of the shared shingle, and a parity signature of the whole
+sets bounds what their suffixes can still share.  The join itself applies these filters, so
+a crowd of texts that are almost similar is not paired up.  What remains is verified
+exactly, once a pair.
+
+Only groups matter, not all their pairs.  So each shared shingle first names the text in
+which the fewest rarer shingles precede it: an original rather than a copy with changes.
+Each text is compared with the one named most often by its shingles; texts that this has
+grouped need no comparison with each other.
 Shingles whose texts are still in different groups are then joined in full, between
 groups, so no link between different texts is lost.
 
@@ -44,9 +46,10 @@ CELLS = 1 << 18
 # A shingle counted this much above the average cell is spread over SALTS tasks.
 HOT_ROWS = 20_000
 SALTS = 64
+SIGNATURE_BITS = 512
 # How each round picks the pairs to compare, between groups only: each text with the one its
 # shingles name, then with the closest by common prefix shingles, then all that are left.
-ROUNDS = ("named", "named", "closest", "closest", "all")
+ROUNDS = ("named", "closest", "all")
 MAX_BROADCAST_IDS = 2_000_000
 
 
@@ -109,6 +112,7 @@ def _profile(documents: DataFrame) -> DataFrame:
                         "doc_id": part.column(0),
                         "n_shingles": pa.array(map(len, found), pa.int64()),
                         "node": pa.array([set_id(s) if len(s) else None for s in found], pa.int64()),
+                        "signature": pa.array([_signature(s) for s in found], pa.list_(pa.int64())),
                         "cell": pa.nulls(len(found), pa.int32()),
                     }
                 )
@@ -119,12 +123,13 @@ def _profile(documents: DataFrame) -> DataFrame:
                     "doc_id": pa.nulls(len(used), kind),
                     "n_shingles": pa.array(counts[used]),
                     "node": pa.nulls(len(used), pa.int64()),
+                    "signature": pa.nulls(len(used), pa.list_(pa.int64())),
                     "cell": pa.array(used, pa.int32()),
                 }
             )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.mapInArrow(run, f"doc_id {kind}, n_shingles long, node long, cell int")
+    return documents.mapInArrow(run, f"doc_id {kind}, n_shingles long, node long, signature array<long>, cell int")
 
 
 def _prefixes(documents: DataFrame, counts: np.ndarray) -> DataFrame:
@@ -169,17 +174,25 @@ def _may_link(a: Column, b: Column) -> Column:
 
 
 def _signature(shingles: np.ndarray) -> np.ndarray:
-    """For 256 classes of shingles, whether the set holds an odd number of them."""
-    return np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=256) & 1
+    """For each of SIGNATURE_BITS classes of shingles, whether the set holds an odd number of them."""
+    classes = (shingles % np.uint64(SIGNATURE_BITS)).astype(np.int64)
+    odd = np.bincount(classes, minlength=SIGNATURE_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def _suffixes_may_link(a: Column, b: Column) -> Column:
+    """Suffix filter for two sets (structs with size and signature).
+
+    A class with different parity holds a shingle that is not shared.
+    """
+    words = [F.bit_count(a["signature"][i].bitwiseXOR(b["signature"][i])) for i in range(SIGNATURE_BITS // 64)]
+    total = a["size"] + b["size"]
+    return (SHARED + OF) * (total - sum(words[1:], words[0])) >= 2 * SHARED * total
 
 
 def similar(x: np.ndarray, y: np.ndarray) -> bool:
-    """Whether two sets are linked; the signatures rule most pairs out before the sets are compared."""
+    """Whether two sets are linked."""
     total = len(x) + len(y)
-    # A class with different parity holds a shingle that is not shared.
-    most = (total - int((_signature(x) ^ _signature(y)).sum())) // 2
-    if (SHARED + OF) * most < SHARED * total:
-        return False
     shared = total - len(np.unique(np.concatenate([x, y])))
     return OF * shared >= SHARED * (total - shared)
 
@@ -225,17 +238,19 @@ def link(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     profile = profile.filter("cell is null").drop("cell")
 
     shared = materialize(_shared(_prefixes(documents, counts)))
-    row = F.struct("node", "size", "place", "group")
+    signatures = materialize(profile.filter("node is not null").select("node", "signature").dropDuplicates(["node"]))
     links = documents.sparkSession.createDataFrame([], "a long, b long")
     tried = links
-    for turn, kind in enumerate(ROUNDS):
+    for kind in ROUNDS:
         still = _groups_of(shared, links)
         if still.isEmpty():
             break
         x, y = F.col("x"), F.col("y")
+        row = F.struct("node", "size", "place", "group", "signature")
+        still = still.join(signatures, "node")
         if kind == "named":
-            draw = F.struct(F.xxhash64(F.lit(turn), "node").alias("draw"), row.alias("row"))
-            others = materialize(still.groupBy("shingle").agg(F.min(draw)["row"].alias("y")))
+            first = F.struct("place", F.xxhash64("node").alias("draw"))
+            others = materialize(still.groupBy("shingle").agg(F.min_by(row, first).alias("y")))
             between = x["group"] != y["group"]
         else:
             others = still.select("shingle", row.alias("y"))
@@ -243,7 +258,7 @@ def link(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
         pairs = (
             still.select("shingle", row.alias("x"))
             .join(others, "shingle")
-            .filter(between & _may_link(x, y))
+            .filter(between & _may_link(x, y) & _suffixes_may_link(x, y))
             .groupBy(
                 F.least(x["node"], y["node"]).alias("a"),
                 F.greatest(x["node"], y["node"]).alias("b"),
