@@ -46,10 +46,7 @@ CELLS = 1 << 18
 # A shingle counted this much above the average cell is spread over SALTS tasks.
 HOT_ROWS = 20_000
 SALTS = 64
-SIGNATURE_BITS = 512
-# How each round picks the pairs to compare, between groups only: each text with the one its
-# shingles name, then with the closest by common prefix shingles, then all that are left.
-ROUNDS = ("named", "closest", "all")
+SIGNATURE_BITS = 256
 MAX_BROADCAST_IDS = 2_000_000
 
 
@@ -220,6 +217,11 @@ def _verify(pairs: DataFrame, documents: DataFrame, profile: DataFrame) -> DataF
     return both.select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
+def _pair(one: str, other: str) -> Column:
+    """Two nodes as a struct (a, b), the same for either order."""
+    return F.struct(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).alias("pair")
+
+
 def _groups_of(shared: DataFrame, links: DataFrame) -> DataFrame:
     """``shared`` with each node's group so far, less the shingles whose nodes are all in one."""
     grouped = shared.join(connect(links), "node", "left").withColumn("group", F.coalesce("component", "node"))
@@ -238,44 +240,28 @@ def link(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     profile = profile.filter("cell is null").drop("cell")
 
     shared = materialize(_shared(_prefixes(documents, counts)))
-    signatures = materialize(profile.filter("node is not null").select("node", "signature").dropDuplicates(["node"]))
-    links = documents.sparkSession.createDataFrame([], "a long, b long")
-    tried = links
-    for kind in ROUNDS:
-        still = _groups_of(shared, links)
-        if still.isEmpty():
-            break
-        x, y = F.col("x"), F.col("y")
-        row = F.struct("node", "size", "place", "group", "signature")
-        still = still.join(signatures, "node")
-        if kind == "named":
-            first = F.struct("place", F.xxhash64("node").alias("draw"))
-            others = materialize(still.groupBy("shingle").agg(F.min_by(row, first).alias("y")))
-            between = x["group"] != y["group"]
-        else:
-            others = still.select("shingle", row.alias("y"))
-            between = x["group"] < y["group"]
-        pairs = (
-            still.select("shingle", row.alias("x"))
-            .join(others, "shingle")
-            .filter(between & _may_link(x, y) & _suffixes_may_link(x, y))
-            .groupBy(
-                F.least(x["node"], y["node"]).alias("a"),
-                F.greatest(x["node"], y["node"]).alias("b"),
-            )
-            .agg(F.count(F.lit(1)).alias("met"))
-        )
-        if kind != "all":
-            pairs = materialize(pairs)
-            closest = lambda one, other, pairs=pairs: pairs.groupBy(one).agg(
-                F.max(F.struct("met", other))[other].alias(other)
-            )
-            pairs = closest("a", "b").union(closest("b", "a").select("a", "b")).distinct()
-        pairs = pairs.select("a", "b")
-        pairs = materialize(pairs.join(tried, ["a", "b"], "left_anti"))
-        found = materialize(_verify(pairs, documents, profile))
-        tried, links = tried.union(pairs), links.union(found)
-    return profile, links
+    row = F.struct("node", "size", "place", "group")
+    no_links = documents.sparkSession.createDataFrame([], "a long, b long")
+
+    still = _groups_of(shared, no_links)
+    first = F.struct("place", F.xxhash64("node").alias("draw"))
+    named = materialize(still.groupBy("shingle").agg(F.min_by(row, first).alias("y")))
+    met = still.select("shingle", row.alias("x")).join(named, "shingle")
+    met = met.filter((F.col("x.node") != F.col("y.node")) & _may_link(F.col("x"), F.col("y")))
+    met = met.groupBy("x.node", F.col("y.node").alias("other")).agg(F.count(F.lit(1)).alias("n"))
+    closest = met.groupBy("node").agg(F.max_by("other", F.struct("n", "other")).alias("other"))
+    tried = materialize(closest.select(_pair("node", "other")).select("pair.*").distinct())
+    links = materialize(_verify(tried, documents, profile))
+
+    signatures = profile.filter("node is not null").select("node", "signature").dropDuplicates(["node"])
+    still = _groups_of(shared, links).join(signatures, "node")
+    row = F.struct("node", "size", "place", "group", "signature")
+    x, y = F.col("x"), F.col("y")
+    rest = still.select("shingle", row.alias("x")).join(still.select("shingle", row.alias("y")), "shingle")
+    rest = rest.filter((x["group"] < y["group"]) & _may_link(x, y) & _suffixes_may_link(x, y))
+    rest = rest.select(_pair("x.node", "y.node")).select("pair.*").distinct()
+    rest = materialize(rest.join(tried, ["a", "b"], "left_anti"))
+    return profile, links.union(materialize(_verify(rest, documents, profile)))
 
 
 def keep_one_a_group(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
