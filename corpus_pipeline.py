@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from treeline.llm import ngram_join, packing, quality_rules, repeated_text, toxicity
 from treeline.plans.sizing import materialize
 
+# Passages of more than 50 words that occur elsewhere are removed.
+PASSAGE_WORDS = 51
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the quality rules keep."""
@@ -33,7 +36,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents without the long passages that occur elsewhere."""
-    return repeated_text.remove_repeats(docs)
+    return repeated_text.remove_repeats(docs, words=PASSAGE_WORDS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

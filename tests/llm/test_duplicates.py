@@ -10,6 +10,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
+from tests.llm.conftest import prose
 from treeline.llm import ngram_join, repeated_text
 from treeline.llm.components import connect
 from treeline.llm.suffix_order import sort_suffixes
@@ -82,6 +84,17 @@ def test_remaining_texts_keep_whole_characters_and_columns(documents):
     assert "é€" in rows[8]["text"] and "日本" in rows[10]["text"] and rows[8]["node"] == "kept"
 
 
+def test_passages_of_over_50_short_words_are_removed(spark):
+    """Made-up texts that share 51 words or 50, both under 400 bytes."""
+    long, short = (" ".join(prose(seed, n).split()) for seed, n in ((21, 51), (22, 50)))
+    assert len(long) < 400
+    own = [prose(seed, 40) for seed in range(30, 36)]
+    texts = [f"{own[0]} {long} {own[1]}", f"{long}\n{own[2]}", f"{own[3]} {short} {own[4]}", f"{own[5]} é {short}"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rest = {r["doc_id"]: r["text"] for r in corpus_pipeline.remove_repeated_passages(spark, rows, "").collect()}
+    assert rest == {0: f"{own[0]}  {own[1]}", 1: f"\n{own[2]}", 2: texts[2], 3: texts[3]}
+
+
 def test_suffix_order_equals_sorting():
     draw = random.Random(5)
     for _ in range(400):

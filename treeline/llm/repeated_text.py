@@ -14,6 +14,9 @@ stretches only once, and each shard is sorted by induction
 (:mod:`treeline.llm.suffix_order`).  An anchor with very many different stretches is not
 gathered: the strings of its stretches are counted by an aggregation instead.
 
+Passages can also be measured in words, whose lengths in bytes differ.  Each word then
+stands as a code of fixed size, and the same search runs over the codes.
+
 Defined results: null and short texts lose nothing; repeated rows count as documents of
 their own, so long repeated texts go entirely; a text's result depends on the texts
 alone, so null or repeated ids and other columns are harmless; an empty table gives an
@@ -22,6 +25,7 @@ empty result.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -32,7 +36,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from treeline.llm.suffix_order import sort_suffixes
-from treeline.llm.text_arrays import SequenceHasher, byte_numbers, joined_bytes, text_slices
+from treeline.llm.text_arrays import SequenceHasher, byte_numbers, joined_bytes, text_slices, word_bounds
 from treeline.plans.sizing import broadcast_if_small, materialize
 
 LENGTH = 400
@@ -44,6 +48,9 @@ HOT_STRETCHES = 2_000
 MAX_BROADCAST_TEXTS = 500_000
 # Low bits of a number that hold a place within a slice, below the hash that is compared.
 PLACE_BITS = 30
+WORD = re.compile(rb"[^\x20\x09-\x0d]+")
+# Bytes of a word's code.
+CODE_BYTES = 4
 
 
 def _text_id(text: Column) -> Column:
@@ -262,6 +269,31 @@ def find_repeats(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     )
 
 
+def _word_codes(texts: DataFrame) -> DataFrame:
+    """``texts`` (text_id, text) with a code in place of each word, and nothing between them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, numbers = SequenceHasher(), byte_numbers()
+        for batch in batches:
+            for part in text_slices(batch, 1, SLICE_BYTES):
+                data, offsets = joined_bytes(part.column(1).cast(pa.binary()).to_pylist())
+                starts, ends = word_bounds(data, offsets)
+                codes = hasher(numbers[data], starts, ends).astype(np.uint32).tobytes()
+                cuts = np.searchsorted(starts, offsets) * CODE_BYTES
+                found = [codes[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+                yield pa.record_batch({"text_id": part.column(0), "text": pa.array(found, pa.binary())})
+
+    return texts.mapInArrow(run, "text_id binary, text binary")
+
+
+def _bytes_of_words(text: bytes, spans: list[dict[str, int]]) -> list[dict[str, int]]:
+    """Spans of word codes as spans of the text, from the first whole word to the last."""
+    words = [m.span() for m in WORD.finditer(text)]
+    return [
+        {"low": words[-(-s["low"] // CODE_BYTES)][0], "high": words[s["high"] // CODE_BYTES - 1][1]} for s in spans
+    ]
+
+
 def merged(spans: list[dict[str, int]]) -> list[tuple[int, int]]:
     """Sorted spans, with those that touch or overlap joined."""
     joined: list[tuple[int, int]] = []
@@ -279,10 +311,13 @@ def without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     return b"".join(text[a:b] for a, b in zip(starts, ends, strict=True))
 
 
-def _with_spans(documents: DataFrame, text_column: str, length: int) -> DataFrame:
-    """``documents`` with a text id and the spans of repeated bytes, in a struct column ``repeats``."""
+def _with_spans(documents: DataFrame, text_column: str, length: int, words: int | None = None) -> DataFrame:
+    """``documents`` in a struct column ``row``, with the spans of repeated bytes and, given ``words``, of word codes."""
     texts = documents.select(_text_id(F.col(text_column)).alias("text_id"), F.coalesce(text_column, F.lit("")).alias("text"))
     spans = materialize(find_repeats(texts, length))
+    if words:
+        of_words = materialize(find_repeats(_word_codes(texts), words * CODE_BYTES))
+        spans = materialize(spans.join(of_words.withColumnRenamed("spans", "word_spans"), "text_id", "full"))
     return documents.select(F.struct("*").alias("row"), _text_id(F.col(text_column)).alias("text_id")).join(
         spans, "text_id", "left"
     )
@@ -315,18 +350,30 @@ def measure_repeats(
     return found.mapInArrow(run, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
-def remove_repeats(documents: DataFrame, length: int = LENGTH, text_column: str = "text") -> DataFrame:
-    """``documents`` with the repeated stretches taken out of their texts, whole characters at a time."""
+def remove_repeats(
+    documents: DataFrame, length: int = LENGTH, text_column: str = "text", words: int | None = None
+) -> DataFrame:
+    """``documents`` with the repeated stretches taken out of their texts, whole characters at a time.
+
+    Given ``words``, every passage of at least that many words that occurs elsewhere goes too,
+    however few bytes it has.
+    """
+
+    def cut(text: str, spans: list[dict[str, int]] | None, word_spans: list[dict[str, int]] | None) -> str:
+        data = text.encode()
+        both = [*(() if spans is None else spans), *_bytes_of_words(data, () if word_spans is None else word_spans)]
+        return without(data, merged(sorted(both, key=lambda s: s["low"]))).decode(errors="ignore")
 
     @F.pandas_udf("string")
-    def rest(texts: pd.Series, spans: pd.Series) -> pd.Series:
+    def rest(texts: pd.Series, spans: pd.Series, word_spans: pd.Series) -> pd.Series:
         kept = [
-            t if s is None else without(t.encode(), merged(s)).decode(errors="ignore")
-            for t, s in zip(texts, spans, strict=True)
+            t if s is None and w is None else cut(t, s, w) for t, s, w in zip(texts, spans, word_spans, strict=True)
         ]
         return pd.Series(kept, dtype=object)
 
-    found = _with_spans(documents, text_column, length)
+    found = _with_spans(documents, text_column, length, words)
+    if not words:
+        found = found.withColumn("word_spans", F.lit(None).cast(found.schema["spans"].dataType))
     columns = [F.col("row")[c].alias(c) for c in documents.columns]
-    columns[documents.columns.index(text_column)] = rest(F.col("row")[text_column], "spans").alias(text_column)
+    columns[documents.columns.index(text_column)] = rest(F.col("row")[text_column], "spans", "word_spans").alias(text_column)
     return found.select(*columns)

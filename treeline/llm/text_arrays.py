@@ -25,6 +25,15 @@ def joined_bytes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(texts), np.uint8), offsets
 
 
+def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of the joined texts starts and ends; ASCII space stands between words."""
+    word = (data != 32) & ((data < 9) | (data > 13))
+    first = np.zeros(len(data) + 1, bool)
+    first[offsets] = True
+    before, after = np.append(False, word[:-1]), np.append(word[1:], False)
+    return np.flatnonzero(word & (~before | first[:-1])), np.flatnonzero(word & (~after | first[1:])) + 1
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A well-spread 64-bit number for each 64-bit number, one to one."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
