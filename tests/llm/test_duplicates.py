@@ -44,6 +44,14 @@ def test_one_document_of_each_group_stays(documents):
     assert ids[1] and ids[2] and ids[7] and ids[None] and ids[8] and ids[10]
 
 
+def test_repeated_ids_lose_only_copies(spark):
+    """Made-up rows: one delivered twice, and an id with both a copy of another text and a text of its own."""
+    a, b, c = (prose(seed, 100) for seed in (41, 42, 43))
+    rows = spark.createDataFrame([(1, a), (1, a), (2, b), (3, b), (3, c)], "doc_id long, text string")
+    kept = ngram_join.keep_one_a_group(rows)
+    assert sorted(map(tuple, kept.collect())) == [(1, a), (2, b), (3, c)]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     found = connect(spark.createDataFrame(links, "a long, b long")).collect()

@@ -265,13 +265,26 @@ def link(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def keep_one_a_group(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents less those in a group with a smaller id, with all their columns.
+    """One row of each group, the one with the smallest id, with all its columns.
 
-    Rows without an id cannot be told apart by it and all stay.
+    Rows are told apart by id and text: of rows equal in both one stays, and an id that
+    stands for several texts loses only those that have a likeness elsewhere.  Rows
+    without an id or without words all stay.
     """
-    groups = materialize(group_documents(documents, id_column, text_column))
-    dropped = groups.filter("doc_id > component_id").select(F.col("doc_id").alias(id_column)).distinct()
-    return documents.join(materialize(dropped), id_column, "left_anti").select(*documents.columns)
+    copy = F.xxhash64(text_column)
+    key = F.struct(F.col(id_column).isNull().alias("no_id"), F.col(id_column).alias("id"), copy.alias("copy"))
+    keyed = documents.select(key.alias("doc_id"), F.col(text_column).alias("text"))
+    groups = materialize(group_documents(keyed)).filter("not doc_id.no_id and n_shingles > 0")
+    dropped = groups.filter("doc_id > component_id").select("doc_id.id", "doc_id.copy").distinct()
+    repeated = groups.filter("doc_id = component_id").groupBy("doc_id").count().filter("count > 1")
+    repeated = materialize(repeated.select("doc_id.id", "doc_id.copy"))
+
+    rows = documents.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), copy.alias("copy"))
+    rows = rows.join(materialize(dropped), ["id", "copy"], "left_anti")
+    if not repeated.isEmpty():
+        once = rows.join(repeated, ["id", "copy"], "left_semi").dropDuplicates(["id", "copy"])
+        rows = rows.join(repeated, ["id", "copy"], "left_anti").unionByName(once)
+    return rows.select("row.*")
 
 
 def group_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
