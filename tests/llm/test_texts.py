@@ -127,6 +127,27 @@ def test_page_text_is_the_slot_that_varies(spark):
     assert found[9]["text"] == "One two\nthree" and found[7]["text"] == "" and found[8]["n_chars"] == 0
 
 
+def texts_of(spark, *htmls: str) -> list[str]:
+    rows = [(i, f"http://c.example.com/{i}", html) for i, html in enumerate(htmls)]
+    found = page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r["text"] for r in sorted(found)]
+
+
+@pytest.mark.parametrize(
+    "around",
+    [
+        "<body class='has-sidebar'><article>{}</article><div class='sidebar'>More</div>",
+        "<body><div class='right-sidebar'><article>{}</article><div class='sidebar'>More</div></div>",
+        "<body><div class='right-sidebar'><div class='post' id='post-{}'>{}</div><div class='sidebar'>More</div></div>",
+        "<body><div class='no-comments'>{}</div><div class='sidebar'>More</div>",
+    ],
+)
+def test_names_of_surrounding_elements_do_not_hide_the_text(spark, around):
+    told = [f"Made-up story {prose(i, 30)}" for i in range(5)]
+    pages = [around.replace("post-{}", f"post-{i}").replace("{}", text) for i, text in enumerate(told)]
+    assert texts_of(spark, *pages) == told
+
+
 def test_toxicity_finds_held_out_documents_and_sentences(spark):
     """Made-up documents in which one invented word marks the toxic ones."""
     rows = [(i, prose(i, 60) + (". You zargle now. " if i % 4 == 0 else ". ") + prose(i + 999, 40)) for i in range(600)]

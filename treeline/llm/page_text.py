@@ -51,23 +51,33 @@ TOKEN = re.compile(
     r"""|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|<[!?][^>]*>|([^<]+|<)""",
     re.I | re.S,
 )
+# Names that say what a container has or lacks, not what it is.
+STATES = re.compile(r"(?<![^\s_-])(?:has|no|with|without)[_-]\S+", re.I)
+NUMBERS = re.compile(r"\d+")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
+def _is_aside(names: str) -> bool:
+    return bool(ASIDE_NAMES.search(STATES.sub(" ", names)))
+
+
 def page_blocks(html: str) -> list[tuple[str, str]]:
     """The page's text blocks in order, each with the path of its container.
 
-    A path starts with ``-`` where the container or one around it is no main text.
+    A path starts with ``-`` where the container or one around it is no main text by its
+    tag.  A step starts with ``-`` where the container is none by its name; one that holds
+    an article or main element is never marked.
     """
-    blocks: list[tuple[str, str]] = []
-    stack: list[tuple[str, str]] = []
+    blocks: list[tuple[list[list[str]], str]] = []
+    # Each open container: its tag, its step of the path, and "-" where its tag is an aside.
+    stack: list[list[str]] = []
     held: list[str] = []
 
     def close_block() -> None:
         text = " ".join(unescape("".join(held)).split())
         held.clear()
         if text:
-            blocks.append((stack[-1][1] if stack else "", text))
+            blocks.append((stack[:], text))
 
     for token in TOKEN.finditer(html):
         _, closing, tag, attributes, text = token.groups()
@@ -87,19 +97,32 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
                         del stack[at:]
                     continue
                 names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes))
-                path = f"{stack[-1][1] if stack else ''}/{tag}" + (f".{names}" if names else "")
-                inside_main = any(t in MAIN for t, _ in stack)
+                # Numbers in names tell pages apart, not parts of the template.
+                step = tag + (f".{NUMBERS.sub('0', names)}" if names else "").replace("/", "_")
+                inside_main = any(t in MAIN for t, _, _ in stack)
                 aside = tag in ASIDE_TAGS and not (tag == "header" and inside_main)
-                if (aside or (names and tag not in MAIN and ASIDE_NAMES.search(names))) and path[0] != "-":
-                    path = "-" + path
-                stack.append((tag, path))
+                if tag in MAIN and not _is_aside(names):
+                    for around in stack:
+                        around[1] = around[1].removeprefix("-")
+                elif tag not in MAIN and tag != "body" and _is_aside(names):
+                    step = "-" + step
+                stack.append([tag, step, "-" if aside else ""])
     close_block()
-    return blocks
+    return [("".join(a for _, _, a in at)[:1] + "".join(f"/{step}" for _, step, _ in at), text) for at, text in blocks]
+
+
+def _is_own(path: str, slot: str | None) -> bool:
+    """Whether no container on the path is an aside, but for those around the host's main slot."""
+    if path.startswith("-"):
+        return False
+    steps, around = path.split("/"), (slot or "").split("/")
+    same = next((i for i, (a, b) in enumerate(zip(steps, around)) if a != b), min(len(steps), len(around)))
+    return not any(step.startswith("-") for step in steps[same:])
 
 
 def main_text(html: str | None, slot: str | None) -> str:
     """The text of the page's ``slot``, or of its article or whole body where it has no such slot."""
-    own = [(path, text) for path, text in page_blocks(html or "") if not path.startswith("-")]
+    own = [(path, text) for path, text in page_blocks(html or "") if _is_own(path, slot)]
     under = lambda root: [text for path, text in own if path == root or path.startswith(f"{root}/")]
     return "\n".join((under(slot) if slot else []) or _in_article(own) or [text for _, text in own])
 
@@ -113,45 +136,37 @@ def _host(url: Column) -> Column:
 
 
 def deduce_slots(pages: DataFrame) -> DataFrame:
-    """For each host of ``pages`` (page, host, html) the path of the slot with its main text."""
+    """For each host of ``pages`` (host, html) the path of the slot with its main text."""
 
     def containers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
-            for page, host, html in zip(batch["page"], batch["host"], batch["html"], strict=True):
+            for host, html in zip(batch["host"], batch["html"], strict=True):
                 chars: dict[str, int] = {}
-                times: dict[str, int] = {}
                 for path, text in page_blocks(html or ""):
                     if path.startswith("-"):
                         continue
                     steps = path.split("/")
-                    for depth in range(2, len(steps) + 1):
+                    # Text in an aside counts for the containers inside that aside only.
+                    for depth in range(len(steps), 0, -1):
+                        if steps[depth - 1].startswith("-"):
+                            break
                         around = "/".join(steps[:depth])
                         chars[around] = chars.get(around, 0) + len(text)
-                        times[around] = times.get(around, 0) + (depth == len(steps))
-                found += [(host, page, path, times[path] > 0, n) for path, n in chars.items()]
-            yield pd.DataFrame(found, columns=["host", "page", "path", "own_text", "chars"])
-
-    seen = pages.mapInPandas(containers, "host string, page string, path string, own_text boolean, chars long")
-    paths = seen.groupBy("host", "path").agg(
-        F.bit_xor(F.xxhash64("page", "own_text")).alias("vector"),
-        F.count(F.lit(1)).alias("pages"),
-        F.sum("chars").alias("chars"),
-    )
+                found += [(host, path, n) for path, n in chars.items()]
+            yield pd.DataFrame(found, columns=["host", "path", "chars"])
+
+    seen = pages.mapInPandas(containers, "host string, path string, chars long")
+    paths = seen.groupBy("host", "path").agg(F.count(F.lit(1)).alias("pages"), F.sum("chars").alias("chars"))
     of_host = Window.partitionBy("host")
-    of_class = Window.partitionBy("host", "vector", "pages")
     template = (
         paths.withColumn("most", F.max("pages").over(of_host))
         .withColumn("all_chars", F.max("chars").over(of_host))
         .filter(2 * F.col("pages") > F.col("most"))
-        .withColumn("class_chars", F.max("chars").over(of_class))
-        .filter((F.col("chars") >= MAIN_SHARE * F.col("all_chars")) & (F.col("chars") == F.col("class_chars")))
-    )
-    depth = F.size(F.split("path", "/"))
-    in_main = F.regexp_extract("path", r"^(.*?/(?:article|main)(?:\.[^/]*)?)(?:/|$)", 1)
-    return template.groupBy("host").agg(F.max_by("path", F.struct(depth, F.col("path"))).alias("path")).select(
-        "host", F.when(in_main != "", in_main).otherwise(F.col("path")).alias("slot")
     )
+    holds_main = F.col("chars") >= MAIN_SHARE * F.col("all_chars")
+    deepest = F.max(F.when(holds_main, F.struct(F.size(F.split("path", "/")).alias("depth"), "path")))
+    return template.groupBy("host").agg(deepest["path"].alias("slot"))
 
 
 def extract(
@@ -164,8 +179,7 @@ def extract(
         F.col(html_column).alias("html"),
         _host(F.col(url_column)).alias("host"),
     )
-    page = F.concat_ws(" ", F.col("page_id").cast("string"), F.col("url"))
-    slots = broadcast_if_small(deduce_slots(source.select(page.alias("page"), "host", "html")), derived=True)
+    slots = broadcast_if_small(deduce_slots(source.select("host", "html")), derived=True)
 
     @F.pandas_udf("string")
     def text_of(html: pd.Series, slot: pd.Series) -> pd.Series:
