@@ -148,6 +148,12 @@ def test_names_of_surrounding_elements_do_not_hide_the_text(spark, around):
     assert texts_of(spark, *pages) == told
 
 
+def test_no_part_of_the_text_is_lost_for_being_short(spark):
+    parts = [(prose(i, 10), prose(i + 50, 60)) for i in range(5)]
+    page = "<body><div class='post'><div class='intro'>{}</div><div class='text'>{}</div></div></body>"
+    assert texts_of(spark, *(page.format(*p) for p in parts)) == ["\n".join(p) for p in parts]
+
+
 def test_toxicity_finds_held_out_documents_and_sentences(spark):
     """Made-up documents in which one invented word marks the toxic ones."""
     rows = [(i, prose(i, 60) + (". You zargle now. " if i % 4 == 0 else ". ") + prose(i + 999, 40)) for i in range(600)]

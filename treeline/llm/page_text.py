@@ -4,10 +4,10 @@ Pages of one host come from a template.  Its parts are told from the content by
 they occur: containers (``div``, ``article``, ...), named by their path of tags and
 classes, that occur equally often on each of the host's pages share an occurrence
 vector and so form one class.  Classes present on most pages are the template; nested
-by path, they leave slots whose text differs from page to page.  The deepest slot that
-still holds nearly all of the host's own text is where the main text stands, and what
-it contains is extracted, less the parts that name themselves as menus, adverts,
-comments and so on.
+by path, they leave slots whose text differs from page to page.  All of these slots are
+extracted, less the parts that name themselves as menus, adverts, comments and so on.
+The deepest container with nearly all of the host's own text is its main slot: nothing
+around it is such a part, and if it is in an article, only articles are extracted.
 
 Occurrence vectors are compared by a hash that Spark aggregates before any shuffle, so
 a host of any size takes part with all its pages and is never gathered in one task.
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from treeline.plans.sizing import broadcast_if_small
 
-# A slot holds the main text if at least this share of the host's own text is in it.
+# A container is the main slot only if at least this share of the host's own text is in it.
 MAIN_SHARE = 0.8
 
 CONTAINERS = frozenset("body div section article main nav header footer aside form table".split())
@@ -121,10 +121,10 @@ def _is_own(path: str, slot: str | None) -> bool:
 
 
 def main_text(html: str | None, slot: str | None) -> str:
-    """The text of the page's ``slot``, or of its article or whole body where it has no such slot."""
+    """The page's own text; where the host's main ``slot`` is in an article, or unknown, that of the page's articles."""
     own = [(path, text) for path, text in page_blocks(html or "") if _is_own(path, slot)]
-    under = lambda root: [text for path, text in own if path == root or path.startswith(f"{root}/")]
-    return "\n".join((under(slot) if slot else []) or _in_article(own) or [text for _, text in own])
+    in_article = _in_article(own) if slot is None or _in_article([(slot, slot)]) else []
+    return "\n".join(in_article or [text for _, text in own])
 
 
 def _in_article(blocks: list[tuple[str, str]]) -> list[str]:
