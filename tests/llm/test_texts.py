@@ -154,6 +154,14 @@ def test_no_part_of_the_text_is_lost_for_being_short(spark):
     assert texts_of(spark, *(page.format(*p) for p in parts)) == ["\n".join(p) for p in parts]
 
 
+def test_text_that_stands_on_every_page_is_left_out(spark):
+    """A made-up notice inside each article, under a name that says nothing."""
+    told = [prose(i, 40) for i in range(8)]
+    page = "<body><article><p>{}</p><div class='x1'>Read us daily.</div></article></body>"
+    assert texts_of(spark, *map(page.format, told)) == told
+    assert texts_of(spark, page.format(told[0]), page.format(told[0])) == [f"{told[0]}\nRead us daily."] * 2
+
+
 def test_toxicity_finds_held_out_documents_and_sentences(spark):
     """Made-up documents in which one invented word marks the toxic ones."""
     rows = [(i, prose(i, 60) + (". You zargle now. " if i % 4 == 0 else ". ") + prose(i + 999, 40)) for i in range(600)]

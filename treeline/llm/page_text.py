@@ -2,16 +2,19 @@
 
 Pages of one host come from a template.  Its parts are told from the content by how
 they occur: containers (``div``, ``article``, ...), named by their path of tags and
-classes, that occur equally often on each of the host's pages share an occurrence
-vector and so form one class.  Classes present on most pages are the template; nested
-by path, they leave slots whose text differs from page to page.  All of these slots are
-extracted, less the parts that name themselves as menus, adverts, comments and so on.
+classes, and blocks of text that occur on the same pages of the host share an occurrence
+vector and so form one class.  Classes with a container that are present on most pages
+are the template, such as a notice that stands in every article; what they leave are
+slots whose text differs from page to page.  All of these slots are extracted, less the parts that name themselves as menus, adverts, comments and so on.
 The deepest container with nearly all of the host's own text is its main slot: nothing
 around it is such a part, and if it is in an article, only articles are extracted.
 
 Occurrence vectors are compared by a hash that Spark aggregates before any shuffle, so
 a host of any size takes part with all its pages and is never gathered in one task.
 
+A page with no text but the template's keeps that text, and text is compared only where a
+host has at least three different pages.
+
 Defined results: null, empty or text-free html gives an empty text; a page without a
 readable host is compared with the other such pages; repeated rows give equal texts;
 other columns are ignored; an empty table gives an empty result.
@@ -20,7 +23,8 @@ other columns are ignored; an empty table gives an empty result.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from hashlib import blake2b
 from html import unescape
 
 import pandas as pd
@@ -31,6 +35,10 @@ from treeline.plans.sizing import broadcast_if_small
 
 # A container is the main slot only if at least this share of the host's own text is in it.
 MAIN_SHARE = 0.8
+# Text is told from content only if it stands on this many different pages.
+MIN_PAGES = 3
+# What the digest of a text starts with, unlike any path.
+TEXT = "#"
 
 CONTAINERS = frozenset("body div section article main nav header footer aside form table".split())
 MAIN = frozenset(["article", "main"])
@@ -120,9 +128,14 @@ def _is_own(path: str, slot: str | None) -> bool:
     return not any(step.startswith("-") for step in steps[same:])
 
 
-def main_text(html: str | None, slot: str | None) -> str:
+def _digest(text: str) -> str:
+    return TEXT + blake2b(text.encode(errors="replace"), digest_size=8).hexdigest()
+
+
+def main_text(html: str | None, slot: str | None, template: Collection[str] = ()) -> str:
     """The page's own text; where the host's main ``slot`` is in an article, or unknown, that of the page's articles."""
     own = [(path, text) for path, text in page_blocks(html or "") if _is_own(path, slot)]
+    own = [(path, text) for path, text in own if _digest(text) not in template] or own
     in_article = _in_article(own) if slot is None or _in_article([(slot, slot)]) else []
     return "\n".join(in_article or [text for _, text in own])
 
@@ -135,38 +148,55 @@ def _host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1))
 
 
-def deduce_slots(pages: DataFrame) -> DataFrame:
-    """For each host of ``pages`` (host, html) the path of the slot with its main text."""
+def deduce_templates(pages: DataFrame) -> DataFrame:
+    """For each host of ``pages`` (host, html) the path of its main slot and the digests of its template's texts."""
 
-    def containers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
             for host, html in zip(batch["host"], batch["html"], strict=True):
                 chars: dict[str, int] = {}
-                for path, text in page_blocks(html or ""):
-                    if path.startswith("-"):
-                        continue
-                    steps = path.split("/")
-                    # Text in an aside counts for the containers inside that aside only.
+                blocks = [(path, text) for path, text in page_blocks(html or "") if not path.startswith("-")]
+                page = _digest("\n".join(text for _, text in blocks))
+                for path, text in blocks:
+                    chars[_digest(text)] = 0
+                    steps, counts = path.split("/"), True
                     for depth in range(len(steps), 0, -1):
-                        if steps[depth - 1].startswith("-"):
-                            break
+                        # Text in an aside counts for the containers inside that aside only.
+                        counts = counts and not steps[depth - 1].startswith("-")
                         around = "/".join(steps[:depth])
-                        chars[around] = chars.get(around, 0) + len(text)
-                found += [(host, path, n) for path, n in chars.items()]
-            yield pd.DataFrame(found, columns=["host", "path", "chars"])
-
-    seen = pages.mapInPandas(containers, "host string, path string, chars long")
-    paths = seen.groupBy("host", "path").agg(F.count(F.lit(1)).alias("pages"), F.sum("chars").alias("chars"))
+                        chars[around] = chars.get(around, 0) + len(text) * counts
+                found += [(host, page, token, n) for token, n in chars.items()]
+            yield pd.DataFrame(found, columns=["host", "page", "token", "chars"])
+
+    seen = pages.mapInPandas(tokens, "host string, page string, token string, chars long")
+    # Sums of 36-bit hashes: pages with equal text do not cancel out, and no host is large enough to overflow.
+    seen = seen.withColumn("hash", F.xxhash64("page"))
+    is_text = F.col("token").startswith(TEXT)
+    vectors = (
+        seen.groupBy("host", "token")
+        .agg(
+            F.sum(F.shiftright("hash", 28)).alias("vector"),
+            F.count(F.lit(1)).alias("pages"),
+            F.sum("chars").alias("chars"),
+            F.bit_count(F.expr("bit_or(shiftleft(1L, CAST(pmod(hash, 63) AS INT)))")).alias("different"),
+        )
+        .filter(~is_text | (F.col("different") >= MIN_PAGES))
+    )
     of_host = Window.partitionBy("host")
+    of_class = Window.partitionBy("host", "vector", "pages")
     template = (
-        paths.withColumn("most", F.max("pages").over(of_host))
+        vectors.withColumn("most", F.max("pages").over(of_host))
         .withColumn("all_chars", F.max("chars").over(of_host))
         .filter(2 * F.col("pages") > F.col("most"))
+        .withColumn("with_container", F.max(~is_text).over(of_class))
+    )
+    holds_main = ~is_text & (F.col("chars") >= MAIN_SHARE * F.col("all_chars"))
+    deepest = F.max(F.when(holds_main, F.struct(F.size(F.split("token", "/")).alias("depth"), "token")))
+    return template.groupBy("host").agg(
+        deepest["token"].alias("slot"),
+        F.collect_list(F.when(is_text & F.col("with_container"), F.col("token"))).alias("template"),
     )
-    holds_main = F.col("chars") >= MAIN_SHARE * F.col("all_chars")
-    deepest = F.max(F.when(holds_main, F.struct(F.size(F.split("path", "/")).alias("depth"), "path")))
-    return template.groupBy("host").agg(deepest["path"].alias("slot"))
 
 
 def extract(
@@ -179,11 +209,12 @@ def extract(
         F.col(html_column).alias("html"),
         _host(F.col(url_column)).alias("host"),
     )
-    slots = broadcast_if_small(deduce_slots(source.select("host", "html")), derived=True)
+    slots = broadcast_if_small(deduce_templates(source.select("host", "html")), derived=True)
 
     @F.pandas_udf("string")
-    def text_of(html: pd.Series, slot: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h, s) for h, s in zip(html, slot, strict=True)], dtype=object)
+    def text_of(html: pd.Series, slot: pd.Series, template: pd.Series) -> pd.Series:
+        rows = zip(html, slot, template, strict=True)
+        return pd.Series([main_text(h, s, frozenset(() if t is None else t)) for h, s, t in rows], dtype=object)
 
-    texts = source.join(slots, "host", "left").select("page_id", "url", text_of("html", "slot").alias("text"))
+    texts = source.join(slots, "host", "left").select("page_id", "url", text_of("html", "slot", "template").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
