@@ -44,6 +44,15 @@ def test_one_document_of_each_group_stays(documents):
     assert ids[1] and ids[2] and ids[7] and ids[None] and ids[8] and ids[10]
 
 
+def test_near_copies_without_ids_are_linked(spark):
+    """A made-up chain whose middle text has no id: its ends are similar to it, not to each other."""
+    words = prose(44, 200).split()
+    first, last = (" ".join([*words[:at], *prose(at, 20).split(), *words[at + 20 :]]) for at in (30, 130))
+    rows = [(4, first), (None, " ".join(words)), (None, " ".join(words)), (6, last)]
+    found = ngram_join.group_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["component_id"] for r in found} == {4} and len(found) == 4
+
+
 def test_repeated_ids_lose_only_copies(spark):
     """Made-up rows: one delivered twice, and an id with both a copy of another text and a text of its own."""
     a, b, c = (prose(seed, 100) for seed in (41, 42, 43))

@@ -199,18 +199,15 @@ def _verify(pairs: DataFrame, documents: DataFrame, profile: DataFrame) -> DataF
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     holders = profile.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     holders = broadcast_if_small(holders, MAX_BROADCAST_IDS, derived=True)
-    texts = documents.join(holders, "doc_id").select("node", "text")
+    # Rows that are equal in id and text bring in one text.
+    texts = documents.join(holders, "doc_id").select("node", "text").dropDuplicates(["node"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = ShingleSets()
         for batch in batches:
             for part in text_slices(batch, 2, SLICE_BYTES // 2):
                 x, y = (sets(part.column(c).cast(pa.binary()).to_pylist()) for c in ("x", "y"))
-                # A repeated document id may have brought in another text.
-                linked = [
-                    set_id(p) == a and set_id(q) == b and similar(p, q)
-                    for a, b, p, q in zip(part.column("a").to_pylist(), part.column("b").to_pylist(), x, y, strict=True)
-                ]
+                linked = [similar(p, q) for p, q in zip(x, y, strict=True)]
                 yield part.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
@@ -264,6 +261,16 @@ def link(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     return profile, links.union(materialize(_verify(rest, documents, profile)))
 
 
+def _keyed(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``documents`` as (doc_id, text), where doc_id is a key that is never null and tells an id's texts apart.
+
+    Rows without an id come last in its order.
+    """
+    no_id = F.col(id_column).isNull().alias("no_id")
+    key = F.struct(no_id, F.col(id_column).alias("id"), F.xxhash64(text_column).alias("copy"))
+    return documents.select(key.alias("doc_id"), F.col(text_column).alias("text"))
+
+
 def keep_one_a_group(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row of each group, the one with the smallest id, with all its columns.
 
@@ -271,15 +278,12 @@ def keep_one_a_group(documents: DataFrame, id_column: str = "doc_id", text_colum
     stands for several texts loses only those that have a likeness elsewhere.  Rows
     without an id or without words all stay.
     """
-    copy = F.xxhash64(text_column)
-    key = F.struct(F.col(id_column).isNull().alias("no_id"), F.col(id_column).alias("id"), copy.alias("copy"))
-    keyed = documents.select(key.alias("doc_id"), F.col(text_column).alias("text"))
-    groups = materialize(group_documents(keyed)).filter("not doc_id.no_id and n_shingles > 0")
+    groups = materialize(_group_rows(_keyed(documents, id_column, text_column))).filter("not doc_id.no_id and n_shingles > 0")
     dropped = groups.filter("doc_id > component_id").select("doc_id.id", "doc_id.copy").distinct()
     repeated = groups.filter("doc_id = component_id").groupBy("doc_id").count().filter("count > 1")
     repeated = materialize(repeated.select("doc_id.id", "doc_id.copy"))
 
-    rows = documents.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), copy.alias("copy"))
+    rows = documents.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), F.xxhash64(text_column).alias("copy"))
     rows = rows.join(materialize(dropped), ["id", "copy"], "left_anti")
     if not repeated.isEmpty():
         once = rows.join(repeated, ["id", "copy"], "left_semi").dropDuplicates(["id", "copy"])
@@ -289,7 +293,12 @@ def keep_one_a_group(documents: DataFrame, id_column: str = "doc_id", text_colum
 
 def group_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: the size of its shingle set and the smallest id of its group."""
-    source = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    rows = _group_rows(_keyed(documents, id_column, text_column))
+    return rows.select(F.col("doc_id.id").alias("doc_id"), "n_shingles", F.col("component_id.id").alias("component_id"))
+
+
+def _group_rows(source: DataFrame) -> DataFrame:
+    """For each row of ``source`` (doc_id, text) the size of its shingle set and the smallest key of its group."""
     profile, links = link(source)
     least = profile.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"))
     nodes = least.join(connect(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
