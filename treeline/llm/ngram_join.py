@@ -14,7 +14,8 @@ which the fewest rarer shingles precede it: an original rather than a copy with
 Each text is compared with the one named most often by its shingles; texts that this has
 grouped need no comparison with each other.
 Shingles whose texts are still in different groups are then joined in full, between
-groups, so no link between different texts is lost.
+groups.  The links found connect each group; they are not all of its similar pairs, nor
+do they tell how many texts one is similar to.
 
 How common a shingle is comes from counts over all texts in a fixed number of hashed
 cells.  It decides the order alone, so collisions cost time, never a link.
