@@ -111,6 +111,12 @@ def test_every_byte_is_packed_once(documents, odd_texts):
         assert [a for a, _ in sorted(parts)] == [sum(n for _, n in sorted(parts)[:i]) for i in range(len(parts))]
 
 
+def test_longer_sequences_open_where_they_waste_less():
+    lengths = [2_100] * 700
+    _, _, sizes = packing.best_fit(lengths)
+    assert sum(lengths) > 0.85 * sum(sizes)
+
+
 PAGE = (
     "<html><head><title>t</title><style>p{{}}</style></head><body><nav><a href='/'>Home</a></nav>"
     "<div class='ad'>Buy</div><div class='story'><h1>Title {0}</h1><p>First&nbsp;&amp; <b>bold</b>\n text {0}<p>Second {0}"

@@ -3,8 +3,8 @@
 Lengths are counted in UTF-8 bytes plus one end mark a document.  Spark deals the
 documents into groups of about equal number; each group is packed on its own, longest
 document first, into the open sequence with the least room that still fits it.  Where
-none fits, the permitted length with the least cost for the bytes it can expect to hold
-is opened.  At the end every sequence shrinks to the smallest permitted length that
+none fits, a sequence is opened with the permitted length that costs least for the bytes
+which the remaining documents can fill it with.  At the end every sequence shrinks to the smallest permitted length that
 holds its contents.  A document longer than the longest sequence is cut into pieces
 that fill whole sequences, and a rest.
 
@@ -36,26 +36,34 @@ def sequence_cost(capacity: int) -> float:
     return FIXED_COST + capacity + capacity * capacity / ATTENTION_SCALE
 
 
+def _filled(capacity: int, first: int, negated: list[int], at: int) -> int:
+    """The bytes in a sequence of an item of length ``first`` and the longest that fit of the items from ``at`` on."""
+    room = capacity - first
+    while (at := bisect_left(negated, -room, at)) < len(negated):
+        room += negated[at]
+        at += 1
+    return capacity - room
+
+
 def best_fit(lengths: Sequence[int], capacities: Sequence[int] = CAPACITIES) -> tuple[list[int], list[int], list[int]]:
     """Bin and offset of each item, and the capacity of each bin; no item exceeds the largest capacity."""
     sizes = sorted(capacities)
     order = sorted(range(len(lengths)), key=lambda i: (-lengths[i], i))
-    left = sum(lengths)
+    negated = [-lengths[i] for i in order]
     bins, offsets = [0] * len(lengths), [0] * len(lengths)
     used: list[int] = []
     room: list[tuple[int, int]] = []
-    for i in order:
+    for n, i in enumerate(order, 1):
         length = lengths[i]
         at = bisect_left(room, (length, -1))
         if at < len(room):
             free, b = room.pop(at)
         else:
             fits = sizes[bisect_left(sizes, length) :]
-            free, b = min(fits, key=lambda c: sequence_cost(c) / min(c, left)), len(used)
+            free, b = min(fits, key=lambda c: sequence_cost(c) / _filled(c, length, negated, n)), len(used)
             used.append(0)
         bins[i], offsets[i] = b, used[b]
         used[b] += length
-        left -= length
         if free > length:
             insort(room, (free - length, b))
     return bins, offsets, [sizes[bisect_left(sizes, u)] for u in used]
