@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from treeline.llm import (
     ngram_join,
@@ -14,7 +15,9 @@ from treeline.llm import (
     piece_encoding,
     quality_rules,
     repeated_text,
+    secret_scan,
     shard_tree,
+    token_alignment,
     token_counts,
     toxicity,
 )
@@ -24,9 +27,13 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    """A public tokenizer's file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def _piece_model() -> str:
-    """The public piece model in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return _tokenizer("piece_bpe_32k.model")
 
 
 def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,3 +84,16 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's word and repetition counts and the weighed verdict of the quality rules."""
     return quality_rules.judge(_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers overlap in each document, and how common those overlaps are."""
+    documents = _table(spark, folder, "documents")
+    aligned = token_alignment.align_documents(documents, _tokenizer("byte_bpe_50k.json"), _piece_model())
+    return token_alignment.score_alignments(aligned)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds credentials, by their form or because they look random."""
+    scanned = secret_scan.scan(_table(spark, folder, "documents"))
+    return scanned.select("*", F.sha2("patterns", 256).alias("base_sha256")).drop("patterns")
