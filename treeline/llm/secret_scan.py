@@ -229,27 +229,21 @@ def _listed(spans: Column) -> Column:
 
 
 def least_random_bins(scanned: DataFrame) -> dict[int, int]:
-    """For each class of lengths, the last bin up to which few ordinary tokens are expected among those that pass.
-
-    Shorter decoys pass more easily, so those of all classes up to a token's own are counted;
-    this errs on the side of reporting less.
-    """
+    """For each class of lengths, the last bin up to which few ordinary tokens are expected among those that pass."""
     graded = lambda column: scanned.select(F.explode(f"random.{column}").alias("t")).select(
         "t.size", "t.bin", F.lit(column).alias("column")
     )
-    counts: dict[str, Counter] = defaultdict(Counter)
+    counts: dict[tuple[int, str], Counter] = defaultdict(Counter)
     for row in graded("tokens").union(graded("decoys")).groupBy("size", "bin", "column").count().collect():
-        counts[row["column"]][row["size"], row["bin"]] = row["count"]
-    tokens, decoys = counts["tokens"], counts["decoys"]
+        counts[row["size"], row["column"]][row["bin"]] = row["count"]
     last = {}
-    for size in {s for s, _ in tokens}:
-        of_size = sum(n for (s, _), n in tokens.items() if s == size)
+    for size in {size for size, _ in counts}:
+        tokens, decoys = counts[size, "tokens"], counts[size, "decoys"]
+        up_to = lambda counted, b: sum(n for x, n in counted.items() if x <= b)
         for b in range(LAST_BIN):
-            passed = sum(n for (s, x), n in tokens.items() if s == size and x <= b)
-            rate = (1 + sum(n for (s, x), n in decoys.items() if s <= size and x <= b)) / (
-                1 + sum(n for (s, _), n in decoys.items() if s <= size)
-            )
-            if passed and rate * of_size <= FALSE_SHARE * passed:
+            # One decoy more than there are, so that few decoys prove little.
+            expected = tokens.total() * (1 + up_to(decoys, b)) / (1 + decoys.total())
+            if expected <= FALSE_SHARE * up_to(tokens, b):
                 last[size] = b
     return last
 
