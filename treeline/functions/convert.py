@@ -23,20 +23,15 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def trim_spaces(col: Column | str) -> Column:
-    """Strip leading and trailing space characters only."""
-    return F.btrim(_c(col), F.lit(" "))
-
-
 def integer_from_text(col: Column | str) -> Column:
-    """Text of an optional sign and digits, spaces around allowed, in bigint range; else NULL."""
-    t = trim_spaces(col)
+    """Text of nothing but an optional sign and digits, in bigint range; else NULL."""
+    t = _c(col)
     return F.when(t.rlike(INTEGER_TEXT), t.try_cast("bigint"))
 
 
 def decimal_from_text(col: Column | str) -> Column:
     """Plain decimal text (optional sign, digits, optional fraction) as decimal(18,6), half-up; else NULL."""
-    t = trim_spaces(col)
+    t = _c(col)
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast(DECIMAL))
 
 
@@ -54,3 +49,8 @@ def integer_fails(col: Column | str) -> Column:
 def decimal_fails(col: Column | str) -> Column:
     """True where non-null text does not convert with :func:`decimal_from_text`."""
     return _c(col).isNotNull() & decimal_from_text(col).isNull()
+
+
+def utc_date(moment: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone is."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86_400).cast("int"))

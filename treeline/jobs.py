@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeline.functions.interchange import drop_empty_children as drop_empty
-from treeline.operators import audits, conform, hierarchy, joins, search, summaries
-from treeline.plans import export, load
+from treeline.operators import audits, conform, demand, hierarchy, joins, nearest, search, summaries
+from treeline.plans import export, load, mend
 from treeline.plans import report as report_plan
+from treeline.plans.sizing import materialize
 from treeline.plans.workspace import new_folder
 from treeline.sources.tables import Directory, read_table, table_path
 from treeline.streaming import jobs as streams
@@ -181,7 +182,7 @@ def country_trees(spark: SparkSession, folder: str) -> DataFrame:
 def nested_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Airport and runway elements per country tree, counted without nesting."""
     d = _dir(spark, folder)
-    return hierarchy.tree_counts(d.countries, d.airports, d.runways).drop("failures")
+    return hierarchy.tree_counts(d.countries, d.airports, d.runways).drop("airport_faults", "runway_faults")
 
 
 def flatten_listing(spark: SparkSession, folder: str) -> DataFrame:
@@ -299,6 +300,45 @@ def batch_search_counts(spark: SparkSession, folder: str) -> DataFrame:
     return search.batch_search_counts(requests, d.countries, d.airports, d.runways)
 
 
+def countries_failing_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Countries that the search page cannot show, with the airports and runways to mend."""
+    d = _dir(spark, folder)
+    return search.failing_countries(hierarchy.tree_counts(d.countries, d.airports, d.runways))
+
+
+def mended_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a directory on which no search fails, and what was mended or set aside; one summary row per country."""
+    return mend.mend_directory(_dir(spark, folder), new_folder(spark, "mended_directory"))
+
+
+# --- demand -----------------------------------------------------------------------
+
+def daily_country_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """How many requests asked for each country on each UTC day."""
+    requests = read_table(spark, folder, "search_requests")
+    return demand.daily_country_demand(requests, read_table(spark, folder, "countries"))
+
+
+def unanswered_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged searches that showed no country, with the reason and how often."""
+    d = _dir(spark, folder)
+    stats = materialize(hierarchy.tree_counts(d.countries, d.airports, d.runways))
+    return demand.unanswered_searches(read_table(spark, folder, "search_requests"), stats)
+
+
+def search_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """The closest country names for every searched name that found nothing."""
+    d = _dir(spark, folder)
+    return demand.search_suggestions(read_table(spark, folder, "search_requests"), d.countries, d.airports, d.runways)
+
+
+# --- places -----------------------------------------------------------------------
+
+def nearest_airports(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """The k nearest other open airports of every airport, by great-circle distance."""
+    return nearest.nearest_airports(read_table(spark, folder, "airports"), k)
+
+
 # --- loads from export lines -----------------------------------------------------
 
 def _load_and_write(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -337,6 +377,14 @@ def load_directory(spark: SparkSession, folder: str) -> DataFrame:
     return load.load_directory(spark, read_table(spark, folder, "csv_lines"), target)
 
 
+def report_from_export(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The directory report over the tables loaded from the export lines."""
+    target = new_folder(spark, "report_tables")
+    load.write_tables(read_table(spark, folder, "csv_lines"), target)
+    d = load.read_tables(spark, target)
+    return report_plan.report(d.countries, d.airports, d.runways, k)
+
+
 # --- streams -------------------------------------------------------------------
 
 def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:

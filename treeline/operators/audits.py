@@ -18,7 +18,7 @@ REPEATED_KEYS_BROADCAST_ROWS = 2_000_000
 
 def orphan_airports(airports: DataFrame, countries: DataFrame) -> DataFrame:
     """(id, ident, iso_country) of airport rows whose code is NULL or matches no country."""
-    codes = broadcast_if_small(countries.select(F.col("code").alias("_code")))
+    codes = countries.select(F.col("code").alias("_code"))
     return airports.join(codes, airports["iso_country"] == codes["_code"], "left_anti").select(
         "id", "ident", "iso_country"
     )

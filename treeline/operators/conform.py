@@ -91,6 +91,11 @@ def runway_conversion_audit(runways: DataFrame) -> DataFrame:
     )
 
 
+def missing_fields(required: list[str]) -> Column:
+    """The names of the required fields that are NULL in a row."""
+    return F.array_compact(F.array(*[F.when(F.col(f).isNull(), F.lit(f)) for f in required]))
+
+
 def _missing_fields(df: DataFrame, table: str, required: list[str]) -> DataFrame:
     missing = F.array(*[F.when(F.col(f).isNull(), F.lit(f)) for f in required])
     checked = df.select(

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from treeline.functions.interchange import encode_row
 from treeline.operators.conform import airport_fails, runway_fails, typed_runway_columns
 from treeline.operators.joins import keep_unmatched_join, rename_airports
-from treeline.plans.sizing import broadcast_if_small
 from treeline.schemas import AIRPORT_COLUMNS, COUNTRY_COLUMNS, RUNWAYS
 
 LISTING_COLUMNS = [
@@ -48,13 +47,13 @@ def tree_members(
     """(countries, airport elements, runway elements) of the trees of ``countries``.
 
     Airports are restricted to the given countries' codes (countries are a small
-    dimension, broadcast behind a row check).  For a ``selective`` request (a
+    dimension, which Spark broadcasts).  For a ``selective`` request (a
     search), runways are also restricted to the kept airports by a semi join, before
     anything is deduplicated or typed, so a narrow search does not aggregate every
     runway; Spark picks the join by the sizes it meets.  Runways are dealt out by
     airport and id for the comparison of whole rows, which spreads a busy airport.
     """
-    codes = broadcast_if_small(countries.select(F.col("code").alias("_code")))
+    codes = countries.select(F.col("code").alias("_code"))
     a = airports.join(codes, airports["iso_country"] == codes["_code"], "left_semi")
     r = runways
     if selective:
@@ -133,17 +132,17 @@ def trees_of(members: tuple[DataFrame, DataFrame, DataFrame], as_json: bool = Fa
     countries = members[0]
     elements = elements_of(members, as_json)
     per_country = elements.groupBy("iso_country").agg(F.sort_array(F.collect_list("airport")).alias("airports"))
-    cb = broadcast_if_small(countries)
+    cb = countries
     trees = cb.join(per_country, cb["code"] == per_country["iso_country"], "inner")
     return trees.select(*[cb[x] for x in COUNTRY_COLUMNS], "airports")
 
 
 def tree_counts(countries: DataFrame, airports: DataFrame, runways: DataFrame, selective: bool = False) -> DataFrame:
-    """(id, code, name, airport_count, runway_count, failures) per country with airports.
+    """(id, code, name, airport_count, runway_count, airport_faults, runway_faults) per country with airports.
 
     Same elements as :func:`country_trees`, counted without nesting: airport
     elements per (id, code), runway elements per airport id, multiplied out.
-    ``failures`` counts elements a strict search rejects.
+    The faults are the elements of each kind that a strict search rejects.
     """
     return counts_of(tree_members(countries, airports, runways, selective))
 
@@ -163,11 +162,12 @@ def counts_of(members: tuple[DataFrame, DataFrame, DataFrame]) -> DataFrame:
     per_code = joined.groupBy("iso_country").agg(
         F.sum("n_rows").cast("bigint").alias("airport_count"),
         F.sum(F.col("n_rows") * F.coalesce(F.col("n_runways"), F.lit(0))).cast("bigint").alias("runway_count"),
-        F.sum(F.col("a_bad") + F.col("n_rows") * F.coalesce(F.col("r_bad"), F.lit(0))).cast("bigint").alias("failures"),
+        F.sum("a_bad").cast("bigint").alias("airport_faults"),
+        F.sum(F.col("n_rows") * F.coalesce(F.col("r_bad"), F.lit(0))).cast("bigint").alias("runway_faults"),
     )
-    cb = broadcast_if_small(c.select("id", "code", "name"))
+    cb = c.select("id", "code", "name")
     return cb.join(per_code, cb["code"] == per_code["iso_country"], "inner").select(
-        "id", "code", "name", "airport_count", "runway_count", "failures"
+        "id", "code", "name", "airport_count", "runway_count", "airport_faults", "runway_faults"
     )
 
 
@@ -183,7 +183,7 @@ def tree_listing(countries: DataFrame, airports: DataFrame, runways: DataFrame,
 def listing_of(members: tuple[DataFrame, DataFrame, DataFrame]) -> DataFrame:
     """:func:`tree_listing` from members already built by :func:`tree_members`."""
     c, a, r = members
-    cb = broadcast_if_small(c.select(F.col("code").alias("country_code"), F.col("name").alias("country_name")))
+    cb = c.select(F.col("code").alias("country_code"), F.col("name").alias("country_name"))
     a = a.select(
         F.col("id").alias("airport_id"),
         "ident",

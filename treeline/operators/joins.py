@@ -1,8 +1,8 @@
 """The directory's joins: countries to airports to runways.
 
 Keys match exactly (case-sensitive); NULL, empty and unknown codes match nothing.
-The country table is a small fixed dimension and is broadcast behind a row check,
-so the airport facts are joined where they are read, with no shuffle.  Airports to
+The country table is a small fixed dimension, which Spark broadcasts by the size of its
+files, so the airport facts are joined where they are read, with no shuffle.  Airports to
 runways is a fact-to-fact join on the airport id; Spark shuffles both sides on that
 key (adaptive execution splits a hot airport's partition).
 """
@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treeline.plans.sizing import broadcast_if_small
 from treeline.schemas import AIRPORT_RENAMES, RUNWAY_RENAMES
 
 
@@ -32,7 +31,7 @@ def countries_with_airports(countries: DataFrame, airports: DataFrame) -> DataFr
     rows give repeated pairs.  Country columns first, then renamed airport columns.
     """
     a = rename_airports(airports)
-    c = broadcast_if_small(countries)
+    c = countries
     joined = c.join(a, c["code"] == a["iso_country"], "inner")
     return joined.select(*[c[x] for x in countries.columns], *[a[x] for x in a.columns])
 
@@ -73,6 +72,6 @@ def runways_with_country(countries: DataFrame, airports: DataFrame, runways: Dat
 
 def airport_country_names(countries: DataFrame, airports: DataFrame) -> DataFrame:
     """(airport id, country name) for every airport row with a known country, repeats kept."""
-    c = broadcast_if_small(countries.select("code", "name"))
+    c = countries.select("code", "name")
     a = airports.select(F.col("id").alias("airport_id"), "iso_country")
     return a.join(c, a["iso_country"] == c["code"], "inner").select("airport_id", "name")

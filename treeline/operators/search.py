@@ -68,9 +68,18 @@ class StrictSearchError(RuntimeError):
     """A matched country holds an airport or runway a strict search cannot return."""
 
 
+def failing_countries(counts: DataFrame) -> DataFrame:
+    """(id, code, name, airport_faults, runway_faults) of the countries on which a strict search fails.
+
+    ``counts`` are :func:`hierarchy.tree_counts` rows.
+    """
+    failing = counts.where((F.col("airport_faults") > 0) | (F.col("runway_faults") > 0))
+    return failing.select("id", "code", "name", "airport_faults", "runway_faults")
+
+
 def failing_country(counts: DataFrame) -> str | None:
-    """Code of one country whose tree has failures, from :func:`hierarchy.tree_counts` rows."""
-    rows = counts.where(F.col("failures") > 0).select("code").limit(1).collect()
+    """Code of one country on which a strict search fails, from :func:`hierarchy.tree_counts` rows."""
+    rows = failing_countries(counts).select("code").limit(1).collect()
     return rows[0].code if rows else None
 
 
@@ -155,38 +164,42 @@ def search_listing(
     return hierarchy.listing_of(members).select(*hierarchy.LISTING_COLUMNS)
 
 
-def answer_requests(requests: DataFrame, tree_stats: DataFrame, index: DataFrame | None = None) -> DataFrame:
-    """(request_id, status, country_count, airport_count, runway_count) per distinct request id.
-
-    ``requests`` has request_id, criteria and search_by; NULL text is '' and a
-    NULL mode is 'byName'.  ``tree_stats`` is :func:`hierarchy.tree_counts` over all
-    countries, already written (it is read several times), and ``index`` their
-    :func:`country_index`.  status is 'skipped' when the page would not search, 'error' when the
-    search fails (a backslash that escapes nothing, or a strict failure among the
-    matched countries), else 'ok'; counts are 0 unless 'ok'.
-    """
-    normalized = requests.select(
+def normalized_requests(requests: DataFrame, *more: str) -> DataFrame:
+    """(request_id, criteria, search_by, ...) with NULL text as '' and a NULL mode as 'byName'."""
+    return requests.select(
         "request_id",
         F.coalesce(F.col("criteria"), F.lit("")).alias("criteria"),
         F.coalesce(F.col("search_by"), F.lit("byName")).alias("search_by"),
+        *more,
     )
+
+
+def answered_requests(requests: DataFrame, tree_stats: DataFrame, index: DataFrame | None = None) -> DataFrame:
+    """Each distinct request id with its criteria and search_by and the outcome of :func:`answer_requests`."""
+    normalized = normalized_requests(requests)
     reqs = normalized.dropDuplicates(["request_id"])
     # Repeated request rows are copies, so the distinct (text, mode) pairs can be
     # taken from the log as it is, without waiting for the de-duplication shuffle.
     answers = answer_probes(normalized.select("criteria", "search_by").distinct(), tree_stats, index)
     answers = broadcast_if_small(answers, ANSWERS_BROADCAST_ROWS, derived=True)
     # Fresh names: the answers derive from the requests, so their columns would clash.
-    answers = answers.select(
-        F.col("criteria").alias("_criteria"),
-        F.col("search_by").alias("_search_by"),
-        "status",
-        "country_count",
-        "airport_count",
-        "runway_count",
-    )
+    answers = answers.withColumnsRenamed({"criteria": "_criteria", "search_by": "_search_by"})
     on = (reqs["criteria"] == answers["_criteria"]) & (reqs["search_by"] == answers["_search_by"])
-    joined = reqs.join(answers, on, "inner")
-    return joined.select("request_id", "status", "country_count", "airport_count", "runway_count")
+    return reqs.join(answers, on, "inner").drop("_criteria", "_search_by")
+
+
+def answer_requests(requests: DataFrame, tree_stats: DataFrame, index: DataFrame | None = None) -> DataFrame:
+    """(request_id, status, country_count, airport_count, runway_count) per distinct request id.
+
+    ``requests`` has request_id, criteria and search_by; NULL text is '' and a
+    NULL mode is 'byName'.  ``tree_stats`` is :func:`hierarchy.tree_counts` over all
+    countries, already written (it is read several times), and ``index`` their
+    :func:`country_index`.  status is 'skipped' when the page would not search, 'error' when the
+    search fails (a backslash that escapes nothing, or a strict failure among the
+    matched countries), else 'ok'; counts are 0 unless 'ok'.
+    """
+    answered = answered_requests(requests, tree_stats, index)
+    return answered.select("request_id", "status", "country_count", "airport_count", "runway_count")
 
 
 def substring_index(targets: DataFrame, key: str, text: str) -> DataFrame:
@@ -204,28 +217,20 @@ def substring_index(targets: DataFrame, key: str, text: str) -> DataFrame:
     return spans.select(key, F.expr(f"substring({text}, _i, _l)").alias("_sub")).distinct()
 
 
-def country_index(tree_stats: DataFrame) -> DataFrame:
-    """(_key, _sub, _by): the substrings of every lower-cased country name and code, written once."""
+def country_index(countries: DataFrame) -> DataFrame:
+    """(_key, _sub, _by): the substrings of every lower-cased country name and code by country id, written once."""
     parts = [
-        substring_index(tree_stats.select(F.col("code").alias("_key"), F.lower(column).alias("_text")), "_key", "_text")
+        substring_index(countries.select(F.col("id").alias("_key"), F.lower(column).alias("_text")), "_key", "_text")
         .withColumn("_by", F.lit(search_by))
         for search_by, column in SEARCH_COLUMNS.items()
     ]
     return materialize(parts[0].unionByName(parts[1]))
 
 
-def answer_probes(probes: DataFrame, tree_stats: DataFrame, index: DataFrame | None = None) -> DataFrame:
-    """Outcome and result sizes of each distinct (criteria, search_by) pair.
-
-    Plain text (no %, _ or backslash) matches a country exactly when it equals a
-    substring of the lower-cased name or code, so those probes are answered by an
-    equi-join against a substring index of the country dimension.  Only patterns
-    with wildcards are matched with LIKE, against the broadcast dimension; a
-    pattern with a backslash that escapes nothing is an error and matches nothing.
-    ``index`` is :func:`country_index` of the same countries, for callers that answer often.
-    """
+def judge_probes(probes: DataFrame) -> DataFrame:
+    """The (criteria, search_by) pairs with whether the page searches for them and whether the pattern is valid."""
     pattern = pattern_column(F.col("criteria"))
-    p = probes.select(
+    return probes.select(
         "criteria",
         "search_by",
         (F.col("search_by").isin(*SEARCH_COLUMNS) & (F.col("criteria") != F.lit(""))).alias("guard_ok"),
@@ -234,47 +239,61 @@ def answer_probes(probes: DataFrame, tree_stats: DataFrame, index: DataFrame | N
         (~F.col("criteria").rlike(r"[%_\\]")).alias("_plain"),
         F.lower(F.col("criteria")).alias("_text"),
     )
-    # ``tree_stats`` is a written table (see :func:`batch_search_counts`), so the
-    # several uses below re-read it rather than re-derive the trees.
-    stats = (
-        tree_stats.select(
-            F.col("code").alias("_key"),
-            F.lower(F.col("name")).alias("_name"),
-            F.lower(F.col("code")).alias("_code"),
-            F.col("airport_count").alias("_airports"),
-            F.col("runway_count").alias("_runways"),
-            F.col("failures").alias("_failures"),
-        )
-    )
-    searchable = F.col("guard_ok") & F.col("pattern_ok")
-    facts = stats.select("_key", "_airports", "_runways", "_failures")
+
+
+def match_probes(judged: DataFrame, countries: DataFrame, index: DataFrame | None = None) -> DataFrame:
+    """(criteria, search_by, _key): the id of every country that each judged pair finds.
+
+    Plain text (no %, _ or backslash) matches a country exactly when it equals a
+    substring of the lower-cased name or code, so those pairs are answered by an
+    equi-join against a substring index of the country dimension.  Only patterns
+    with wildcards are matched with LIKE, against the broadcast dimension; a
+    pattern with a backslash that escapes nothing is an error and matches nothing.
+    ``countries`` is a written table; ``index`` is their :func:`country_index`, for callers that answer often.
+    """
+    searchable = judged.where(F.col("guard_ok") & F.col("pattern_ok"))
 
     # Plain text: equi-join on the substring index, per search mode.
-    index = broadcast_if_small(country_index(tree_stats) if index is None else index, SUBSTRING_INDEX_ROWS)
-    plain = p.where(searchable & F.col("_plain"))
+    index = broadcast_if_small(country_index(countries) if index is None else index, SUBSTRING_INDEX_ROWS)
+    plain = searchable.where(F.col("_plain"))
     plain_hits = plain.join(index, (plain["_text"] == index["_sub"]) & (plain["search_by"] == index["_by"]), "inner")
-    plain_hits = plain_hits.select("criteria", "search_by", "_key").join(broadcast_if_small(facts), "_key")
 
     # Wildcard patterns: LIKE against the broadcast dimension.
-    wild = p.where(searchable & ~F.col("_plain"))
-    stats_b = broadcast_if_small(stats)
-    target = F.when(wild["search_by"] == F.lit("byName"), stats_b["_name"]).otherwise(stats_b["_code"])
-    wild_hits = wild.join(stats_b, F.like(target, wild["_pattern"]), "inner").select(
-        "criteria", "search_by", "_key", "_airports", "_runways", "_failures"
+    wild = searchable.where(~F.col("_plain"))
+    names = broadcast_if_small(
+        countries.select(F.col("id").alias("_key"), F.lower("name").alias("_name"), F.lower("code").alias("_code"))
     )
+    target = F.when(wild["search_by"] == F.lit("byName"), names["_name"]).otherwise(names["_code"])
+    wild_hits = wild.join(names, F.like(target, wild["_pattern"]), "inner")
+    columns = ("criteria", "search_by", "_key")
+    return plain_hits.select(*columns).unionByName(wild_hits.select(*columns))
 
-    hits = plain_hits.unionByName(wild_hits)
+
+def answer_probes(probes: DataFrame, tree_stats: DataFrame, index: DataFrame | None = None) -> DataFrame:
+    """Outcome and result sizes of each distinct (criteria, search_by) pair.
+
+    ``tree_stats`` is a written table (see :func:`batch_search_counts`), so the
+    several uses below re-read it rather than re-derive the trees.
+    """
+    judged = judge_probes(probes)
+    facts = tree_stats.select(
+        F.col("id").alias("_key"),
+        F.col("airport_count").alias("_airports"),
+        F.col("runway_count").alias("_runways"),
+        (F.col("airport_faults") + F.col("runway_faults")).alias("_faults"),
+    )
+    hits = match_probes(judged, tree_stats, index).join(broadcast_if_small(facts), "_key")
     per_probe = hits.groupBy("criteria", "search_by").agg(
         F.count("_key").alias("countries"),
         F.sum("_airports").cast("bigint").alias("airports"),
         F.sum("_runways").cast("bigint").alias("runways"),
-        F.sum("_failures").alias("failures"),
+        F.sum("_faults").alias("faults"),
     )
-    answered = p.join(per_probe, ["criteria", "search_by"], "left")
+    answered = judged.join(per_probe, ["criteria", "search_by"], "left")
     status = (
         F.when(~F.col("guard_ok"), F.lit("skipped"))
         .when(~F.col("pattern_ok"), F.lit("error"))
-        .when(F.coalesce(F.col("failures"), F.lit(0)) > 0, F.lit("error"))
+        .when(F.coalesce(F.col("faults"), F.lit(0)) > 0, F.lit("error"))
         .otherwise(F.lit("ok"))
     )
     ok = status == F.lit("ok")

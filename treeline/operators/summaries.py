@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from treeline.operators.joins import airport_country_names
-from treeline.plans.sizing import broadcast_if_small
 
 # Items a frequency sketch tracks; its error is at most about 3.5 / this share of all rows.
 SKETCH_ITEMS = 65536
@@ -23,27 +22,27 @@ def airport_count_per_country(countries: DataFrame, airports: DataFrame) -> Data
     """(name, airport_count): (country, airport) row pairs per country name.
 
     Countries sharing a name are merged; repeated rows count each time; names
-    without airports are absent.  Airports are first counted per country code, so
+    without airports are absent; an airport without an id counts 0.  Airports are first counted per country code, so
     only one row per code and partition is shuffled.
     """
     per_code = (
         airports.where(F.col("iso_country").isNotNull())
         .groupBy("iso_country")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.count("id").alias("n"))
     )
-    c = broadcast_if_small(countries.select("code", "name"))
+    c = countries.select("code", "name")
     joined = per_code.join(c, per_code["iso_country"] == c["code"], "inner")
     return joined.groupBy("name").agg(F.sum("n").cast("bigint").alias("airport_count"))
 
 
 def top_counts(counts: DataFrame, k: int = 10) -> DataFrame:
     """The k rows of (name, airport_count) with the largest counts; ties by name ascending."""
-    return counts.orderBy(F.desc("airport_count"), F.asc("name")).limit(k)
+    return counts.orderBy(F.desc("airport_count"), F.asc_nulls_last("name")).limit(k)
 
 
 def bottom_counts(counts: DataFrame, k: int = 10) -> DataFrame:
     """The k rows of (name, airport_count) with the smallest counts; ties by name ascending."""
-    return counts.orderBy(F.asc("airport_count"), F.asc("name")).limit(k)
+    return counts.orderBy(F.asc("airport_count"), F.asc_nulls_last("name")).limit(k)
 
 
 def most_airports(countries: DataFrame, airports: DataFrame, k: int = 10) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from treeline.schemas import DESCRIPTORS, Descriptor
 from treeline.sources.export_lines import parse_lines, split_lines, typed_and_reason
+from treeline.sources.tables import Directory
 
 QUARANTINE = "quarantine"
 TABLE_ORDER = ("countries", "airports", "runways")
@@ -79,6 +80,18 @@ def _descriptors(descriptors: Mapping[str, Descriptor | str] | None) -> dict[str
     return out
 
 
+def write_tables(csv_lines: DataFrame, folder: str, descriptors: Mapping[str, Descriptor] | None = None) -> None:
+    """Write the three typed tables under a new ``folder``, one folder a table."""
+    # Each table reads its own files' lines only, so no copy of the export is staged.
+    for t in TABLE_ORDER:
+        load_table(csv_lines, t, (descriptors or DESCRIPTORS)[t]).write.mode("errorifexists").parquet(os.path.join(folder, t))
+
+
+def read_tables(spark: SparkSession, folder: str) -> Directory:
+    """The tables written by :func:`write_tables`, with their declared schemas, so that an empty one reads too."""
+    return Directory(*[spark.read.schema(DESCRIPTORS[t].schema).parquet(os.path.join(folder, t)) for t in TABLE_ORDER])
+
+
 def load_directory(
     spark: SparkSession,
     csv_lines: DataFrame,
@@ -92,9 +105,7 @@ def load_directory(
     per table: (table_name, kept_rows, dropped_lines), counted from what was written.
     """
     ds = _descriptors(descriptors)
-    # The typed tables read their own files' lines only, so no copy of the export is staged.
-    for t in TABLE_ORDER:
-        load_table(csv_lines, t, ds[t]).write.mode("errorifexists").parquet(os.path.join(folder, t))
+    write_tables(csv_lines, folder, ds)
     malformed_records(csv_lines, ds).write.mode("errorifexists").parquet(os.path.join(folder, QUARANTINE))
     return load_summary(spark, folder, ds)
 

@@ -1,6 +1,6 @@
 -- The four report sections as (section, pos, label, surface, n).
 WITH counts AS (
-    SELECT c.name, count(*) AS n
+    SELECT c.name, count(a.id) AS n
     FROM countries c JOIN airports a ON c.code = a.iso_country
     GROUP BY c.name
 ), most AS (

@@ -26,9 +26,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from treeline.functions.convert import utc_date
 from treeline.operators import hierarchy, search, summaries
 from treeline.plans.load import export_lines_of
-from treeline.plans.sizing import broadcast_if_small, materialize
+from treeline.plans.sizing import materialize
 from treeline.schemas import AIRPORTS, Descriptor
 from treeline.sources.export_lines import classify_lines
 from treeline.streaming.sinks import batch_writer, read_committed, read_current, write_snapshot
@@ -67,7 +68,7 @@ def _run(stream: DataFrame, folders: StreamFolders, output_mode: str, write) ->
 
 def airport_counts_stream(airport_rows: DataFrame, countries: DataFrame) -> DataFrame:
     """Streaming (name, airport_count) over airport rows; countries is a fixed table."""
-    c = broadcast_if_small(countries.select("code", "name"))
+    c = countries.select("code", "name")
     a = airport_rows.select("iso_country").where(F.col("iso_country").isNotNull())
     return a.join(c, a["iso_country"] == c["code"], "inner").groupBy("name").agg(
         F.count(F.lit(1)).alias("airport_count")
@@ -151,7 +152,7 @@ def run_search_requests(
     index = search.country_index(stats)
     folder, schema = folders.output("answers"), _schema(spark, ANSWERS_SCHEMA)
     out = batch_writer(folder, partition_by=("day",))
-    day = F.coalesce(F.date_format("received_at", "yyyy-MM-dd"), F.lit("unknown"))
+    day = F.coalesce(utc_date(F.col("received_at")).cast("string"), F.lit("unknown"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("day", day).dropDuplicates(["request_id"]).persist()
