@@ -22,9 +22,9 @@ from treeline.streaming import jobs as streams
 from treeline.streaming.sinks import stream_parquet
 
 # Search used by the parameterised jobs when none is given.
-DEFAULT_CRITERIA = "ro"
+DEFAULT_CRITERIA = "lu"
 DEFAULT_SEARCH_BY = "byName"
-DEFAULT_CODE_CRITERIA = "b"
+DEFAULT_CODE_CRITERIA = "n"
 # Files a stream job takes per micro-batch.
 STREAM_FILES_PER_TRIGGER = 1000
 

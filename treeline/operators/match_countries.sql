@@ -1,4 +1,4 @@
--- Countries whose lower-cased name contains 'ro' (the default search text).
+-- Countries whose lower-cased name contains 'lu' (the default search text).
 SELECT id, code, name
 FROM countries
-WHERE contains(lower(name), 'ro')
+WHERE contains(lower(name), 'lu')

@@ -1,4 +1,4 @@
--- Countries whose lower-cased code contains 'b' (the default code search text).
+-- Countries whose lower-cased code contains 'n' (the default code search text).
 SELECT id, code, name
 FROM countries
-WHERE contains(lower(code), 'b')
+WHERE contains(lower(code), 'n')
