@@ -48,7 +48,11 @@ CELLS = 1 << 18
 HOT_ROWS = 20_000
 SALTS = 64
 SIGNATURE_BITS = 256
+SIGNATURE = [f"parity_{i}" for i in range(SIGNATURE_BITS // 64)]
+# Texts compared with one text in one place.
+PARTNERS = 2_000
 MAX_BROADCAST_IDS = 2_000_000
+MAX_BROADCAST_NODES = 1_000_000
 
 
 class ShingleSets:
@@ -110,7 +114,7 @@ def _profile(documents: DataFrame) -> DataFrame:
                         "doc_id": part.column(0),
                         "n_shingles": pa.array(map(len, found), pa.int64()),
                         "node": pa.array([set_id(s) if len(s) else None for s in found], pa.int64()),
-                        "signature": pa.array([_signature(s) for s in found], pa.list_(pa.int64())),
+                        **dict(zip(SIGNATURE, map(pa.array, np.array([_signature(s) for s in found]).T), strict=True)),
                         "cell": pa.nulls(len(found), pa.int32()),
                     }
                 )
@@ -121,13 +125,14 @@ def _profile(documents: DataFrame) -> DataFrame:
                     "doc_id": pa.nulls(len(used), kind),
                     "n_shingles": pa.array(counts[used]),
                     "node": pa.nulls(len(used), pa.int64()),
-                    "signature": pa.nulls(len(used), pa.list_(pa.int64())),
+                    **{name: pa.nulls(len(used), pa.int64()) for name in SIGNATURE},
                     "cell": pa.array(used, pa.int32()),
                 }
             )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.mapInArrow(run, f"doc_id {kind}, n_shingles long, node long, signature array<long>, cell int")
+    parities = ", ".join(f"{name} long" for name in SIGNATURE)
+    return documents.mapInArrow(run, f"doc_id {kind}, n_shingles long, node long, {parities}, cell int")
 
 
 def _prefixes(documents: DataFrame, counts: np.ndarray) -> DataFrame:
@@ -161,7 +166,9 @@ def _shared(prefixes: DataFrame) -> DataFrame:
     """The prefix rows whose shingle occurs in more than one set."""
     same = Window.partitionBy("shingle", "salt")
     several = (F.col("salt") > 0) | (F.min("node").over(same) != F.max("node").over(same))
-    return prefixes.withColumn("several", several).filter("several").select("shingle", "node", "size", "place").distinct()
+    # With the salt still there, equal rows are in one place already.
+    rows = prefixes.withColumn("several", several).filter("several").select("shingle", "salt", "node", "size", "place")
+    return rows.distinct().drop("salt")
 
 
 def _may_link(a: Column, b: Column) -> Column:
@@ -179,11 +186,11 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def _suffixes_may_link(a: Column, b: Column) -> Column:
-    """Suffix filter for two sets (structs with size and signature).
+    """Suffix filter for two sets (structs with size and parities).
 
     A class with different parity holds a shingle that is not shared.
     """
-    words = [F.bit_count(a["signature"][i].bitwiseXOR(b["signature"][i])) for i in range(SIGNATURE_BITS // 64)]
+    words = [F.bit_count(a[name].bitwiseXOR(b[name])) for name in SIGNATURE]
     total = a["size"] + b["size"]
     return (SHARED + OF) * (total - sum(words[1:], words[0])) >= 2 * SHARED * total
 
@@ -196,23 +203,37 @@ def similar(x: np.ndarray, y: np.ndarray) -> bool:
 
 
 def _verify(pairs: DataFrame, documents: DataFrame, profile: DataFrame) -> DataFrame:
-    """The pairs (a, b) that are linked, compared by one text of each set."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    holders = profile.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    holders = broadcast_if_small(holders, MAX_BROADCAST_IDS, derived=True)
-    # Rows that are equal in id and text bring in one text.
-    texts = documents.join(holders, "doc_id").select("node", "text").dropDuplicates(["node"])
+    """The pairs (a, b) that are linked, compared by one text of each set.
+
+    Each text of ``a`` travels once, to where that of its ``b`` is; a ``b`` with very many partners is in
+    several places.
+    """
+    places = pairs.groupBy("b").agg(F.floor(F.count(F.lit(1)) / PARTNERS).alias("last_part"))
+    partners = pairs.join(places, "b").select(
+        F.col("a").alias("node"), "b", F.pmod(F.xxhash64("a"), F.col("last_part") + 1).alias("part"), F.lit(True).alias("partner")
+    )
+    centres = places.select(
+        F.col("b").alias("node"), "b", F.explode(F.sequence(F.lit(0).cast("long"), "last_part")).alias("part"), F.lit(False).alias("partner")
+    )
+    wanted = partners.unionByName(centres)
+    holders = profile.join(wanted.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    wanted = broadcast_if_small(holders.join(wanted, "node"), MAX_BROADCAST_IDS, derived=True)
+    texts = documents.join(wanted, "doc_id").select("b", "part", "partner", "node", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets = ShingleSets()
+        sets, centre = ShingleSets(), np.zeros(0, np.uint64)
         for batch in batches:
-            for part in text_slices(batch, 2, SLICE_BYTES // 2):
-                x, y = (sets(part.column(c).cast(pa.binary()).to_pylist()) for c in ("x", "y"))
-                linked = [similar(p, q) for p, q in zip(x, y, strict=True)]
-                yield part.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+            for part in text_slices(batch, 4, SLICE_BYTES):
+                linked = []
+                for shingles, is_partner in zip(sets(_texts(part)), part.column("partner").to_pylist(), strict=True):
+                    if not is_partner:
+                        centre = shingles
+                    linked.append(is_partner and similar(shingles, centre))
+                found = part.filter(pa.array(linked, pa.bool_()))
+                yield pa.record_batch({"a": found.column("node"), "b": found.column("b")})
 
-    both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
-    return both.select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
+    together = texts.repartition("b", "part").sortWithinPartitions("b", "part", "partner")
+    return together.mapInArrow(run, "a long, b long")
 
 
 def _pair(one: str, other: str) -> Column:
@@ -220,13 +241,13 @@ def _pair(one: str, other: str) -> Column:
     return F.struct(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).alias("pair")
 
 
-def _groups_of(shared: DataFrame, links: DataFrame) -> DataFrame:
-    """``shared`` with each node's group so far, less the shingles whose nodes are all in one."""
-    grouped = shared.join(connect(links), "node", "left").withColumn("group", F.coalesce("component", "node"))
-    grouped = grouped.drop("component")
+def _between_groups(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows of ``shared`` whose shingle's nodes are in different groups so far, with each node's ``group``."""
+    components = broadcast_if_small(connect(links), MAX_BROADCAST_NODES, derived=True)
+    grouped = shared.join(components, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
     spread = grouped.groupBy("shingle").agg(F.min("group").alias("least"), F.max("group").alias("most"))
-    open_shingles = materialize(spread.filter("least <> most").select("shingle"))
-    return materialize(grouped.join(open_shingles, "shingle", "left_semi"))
+    still_open = broadcast_if_small(spread.filter("least <> most").select("shingle"), MAX_BROADCAST_NODES, derived=True)
+    return grouped.join(still_open, "shingle", "left_semi")
 
 
 def link(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -238,28 +259,27 @@ def link(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     profile = profile.filter("cell is null").drop("cell")
 
     shared = materialize(_shared(_prefixes(documents, counts)))
-    row = F.struct("node", "size", "place", "group")
-    no_links = documents.sparkSession.createDataFrame([], "a long, b long")
-
-    still = _groups_of(shared, no_links)
+    row = F.struct("node", "size", "place")
     first = F.struct("place", F.xxhash64("node").alias("draw"))
-    named = materialize(still.groupBy("shingle").agg(F.min_by(row, first).alias("y")))
-    met = still.select("shingle", row.alias("x")).join(named, "shingle")
+    named = shared.groupBy("shingle").agg(F.min_by(row, first).alias("y"))
+    met = shared.select("shingle", row.alias("x")).join(named, "shingle")
     met = met.filter((F.col("x.node") != F.col("y.node")) & _may_link(F.col("x"), F.col("y")))
     met = met.groupBy("x.node", F.col("y.node").alias("other")).agg(F.count(F.lit(1)).alias("n"))
     closest = met.groupBy("node").agg(F.max_by("other", F.struct("n", "other")).alias("other"))
-    tried = materialize(closest.select(_pair("node", "other")).select("pair.*").distinct())
-    links = materialize(_verify(tried, documents, profile))
-
-    signatures = profile.filter("node is not null").select("node", "signature").dropDuplicates(["node"])
-    still = _groups_of(shared, links).join(signatures, "node")
-    row = F.struct("node", "size", "place", "group", "signature")
-    x, y = F.col("x"), F.col("y")
-    rest = still.select("shingle", row.alias("x")).join(still.select("shingle", row.alias("y")), "shingle")
+    tried = materialize(closest.select("node", "other", _pair("node", "other")).dropDuplicates(["pair"]))
+    links = materialize(_verify(tried.select(F.col("node").alias("a"), F.col("other").alias("b")), documents, profile))
+
+    signatures = profile.filter("node is not null").select("node", *SIGNATURE).dropDuplicates(["node"])
+    signatures = broadcast_if_small(signatures, MAX_BROADCAST_NODES, derived=True)
+    still = materialize(_between_groups(shared, links).join(signatures, "node"))
+    # Both sides are the same rows, so that Spark deals them out once.
+    columns = F.struct("node", "size", "place", "group", *SIGNATURE).alias("row")
+    sides = still.select("shingle", columns)
+    x, y = F.col("x.row"), F.col("y.row")
+    rest = sides.alias("x").join(sides.alias("y"), "shingle")
     rest = rest.filter((x["group"] < y["group"]) & _may_link(x, y) & _suffixes_may_link(x, y))
-    rest = rest.select(_pair("x.node", "y.node")).select("pair.*").distinct()
-    rest = materialize(rest.join(tried, ["a", "b"], "left_anti"))
-    return profile, links.union(materialize(_verify(rest, documents, profile)))
+    rest = rest.select(_pair("x.row.node", "y.row.node")).distinct().join(tried.select("pair"), "pair", "left_anti")
+    return profile, links.union(materialize(_verify(materialize(rest.select("pair.*")), documents, profile)))
 
 
 def _keyed(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
