@@ -190,8 +190,8 @@ def _count_strings(pieces: DataFrame, length: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, numbers = SequenceHasher(), byte_numbers()
-        for batch in batches:
-            data, offsets = joined_bytes(batch.column("bytes").to_pylist())
+        for part in (p for batch in batches for p in text_slices(batch, 2, SLICE_BYTES)):
+            data, offsets = joined_bytes(part.column("bytes").to_pylist())
             count = np.diff(offsets) - length + 1
             owner = np.repeat(np.arange(len(count)), count)
             low = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
@@ -200,8 +200,8 @@ def _count_strings(pieces: DataFrame, length: int) -> DataFrame:
             take = pa.array(owner)
             yield pa.record_batch(
                 {
-                    "anchor": batch.column("anchor").take(take),
-                    "stretch": batch.column("stretch").take(take),
+                    "anchor": part.column("anchor").take(take),
+                    "stretch": part.column("stretch").take(take),
                     "low": pa.array(low),
                     "string": pa.array(strings.view(np.int64)),
                 }
@@ -318,6 +318,8 @@ def _with_spans(documents: DataFrame, text_column: str, length: int, words: int
     if words:
         of_words = materialize(find_repeats(_word_codes(texts), words * CODE_BYTES))
         spans = materialize(spans.join(of_words.withColumnRenamed("spans", "word_spans"), "text_id", "full"))
+    # While few texts have spans, all texts stay where they are.
+    spans = broadcast_if_small(spans, MAX_BROADCAST_TEXTS)
     return documents.select(F.struct("*").alias("row"), _text_id(F.col(text_column)).alias("text_id")).join(
         spans, "text_id", "left"
     )
@@ -326,7 +328,10 @@ def _with_spans(documents: DataFrame, text_column: str, length: int, words: int
 def measure_repeats(
     documents: DataFrame, length: int = LENGTH, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """One row per document: its bytes, the bytes and spans removed, and the digest of what is left."""
+    """One row per document: its bytes, the bytes and spans removed, the digest of what is left, and its text.
+
+    A cut can fall inside a character; the digest then has the rest of its bytes, the text does not.
+    """
     source = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     found = _with_spans(source, "text", length).select("row.doc_id", "row.text", "spans")
 
@@ -334,20 +339,20 @@ def measure_repeats(
         for batch in batches:
             texts = [t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()]
             spans = [merged(s or []) for s in batch.column(2).to_pylist()]
+            kept = [without(t, s) for t, s in zip(texts, spans, strict=True)]
             yield pa.record_batch(
                 {
                     "doc_id": batch.column(0),
                     "n_bytes": pa.array(map(len, texts), pa.int64()),
                     "n_removed": pa.array([sum(b - a for a, b in s) for s in spans], pa.int64()),
                     "n_spans": pa.array(map(len, spans), pa.int64()),
-                    "kept_sha256": pa.array(
-                        [sha256(without(t, s)).hexdigest() for t, s in zip(texts, spans, strict=True)], pa.string()
-                    ),
+                    "kept_sha256": pa.array([sha256(k).hexdigest() for k in kept], pa.string()),
+                    "text": pa.array([k.decode(errors="ignore") for k in kept], pa.string()),
                 }
             )
 
     kind = source.schema["doc_id"].dataType.simpleString()
-    return found.mapInArrow(run, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return found.mapInArrow(run, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string")
 
 
 def remove_repeats(
