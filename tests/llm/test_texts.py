@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -98,9 +99,10 @@ def test_shards_of_odd_rows(documents, odd_texts, nothing):
     assert shard_tree.assign_shards(nothing).count() == 0
 
 
-def test_every_byte_is_packed_once(documents, odd_texts):
-    rows = packing.pack(documents).collect()
-    assert sum(r["length"] for r in rows) == sum(len((t or "").encode()) + 1 for _, t in odd_texts)
+def test_every_token_is_packed_once(documents, odd_texts, model_file):
+    rows = packing.pack(documents, model_file).collect()
+    processor = SentencePieceProcessor(model_file=model_file)
+    assert sum(r["length"] for r in rows) == sum(len(processor.encode(t or "")) + 1 for _, t in odd_texts)
     bins = defaultdict(list)
     for r in rows:
         bins[r["sequence_id"], r["capacity"]].append((r["offset"], r["length"]))
@@ -111,10 +113,61 @@ def test_every_byte_is_packed_once(documents, odd_texts):
         assert [a for a, _ in sorted(parts)] == [sum(n for _, n in sorted(parts)[:i]) for i in range(len(parts))]
 
 
+def test_packing_keeps_large_ids_beside_null_ones(spark, nothing, model_file):
+    large = 1152921504606846977
+    rows = spark.createDataFrame([(large, "one text"), (None, "another"), (large + 1, None)], "doc_id long, text string")
+    assert Counter(r["doc_id"] for r in packing.pack(rows, model_file).collect()) == {large: 1, None: 1, large + 1: 1}
+    assert packing.pack(nothing, model_file).collect() == []
+
+
+def test_sequences_hold_the_tokens_of_their_documents(spark, model_file):
+    texts = {1: prose(1, 9_000), 2: "", 3: "two words", 4: prose(4, 300)}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    packed = packing.pack(rows, model_file, (64, 4096)).cache()
+    sequences = {r["sequence_id"]: r for r in packing.fill_sequences(rows, packed, model_file).collect()}
+    assert all(len(r["tokens"]) <= r["capacity"] for r in sequences.values())
+    processor = SentencePieceProcessor(model_file=model_file)
+    for i, text in texts.items():
+        pieces = sorted((r["start"], r["sequence_id"], r["offset"], r["length"]) for r in packed.collect() if r["doc_id"] == i)
+        tokens = [t for _, s, at, n in pieces for t in sequences[s]["tokens"][at : at + n]]
+        assert tokens == [*processor.encode(text), processor.eos_id()]
+
+
+def least_cost(lengths: tuple[int, ...], capacities: tuple[int, ...]) -> float:
+    """The least cost over all ways to put the items into sequences."""
+    best = float("inf")
+
+    def place(i: int, used: list[int]) -> None:
+        nonlocal best
+        if i == len(lengths):
+            best = min(best, sum(packing.sequence_cost(min(c for c in capacities if c >= u)) for u in used))
+            return
+        for b in range(len(used) + 1):
+            more = [*used, 0] if b == len(used) else list(used)
+            more[b] += lengths[i]
+            if more[b] <= max(capacities):
+                place(i + 1, more)
+
+    place(0, [])
+    return best
+
+
+def test_packing_is_close_to_the_best_of_all_packings():
+    draw, exact = random.Random(6), 0
+    capacities = (100, 200, 400)
+    for _ in range(60):
+        lengths = tuple(draw.randrange(5, 260) for _ in range(draw.randrange(1, 7)))
+        _, _, sizes = packing.best_fit(lengths, capacities)
+        cost, least = sum(map(packing.sequence_cost, sizes)), least_cost(lengths, capacities)
+        assert least <= cost * (1 + 1e-9) and cost <= 1.35 * least
+        exact += cost <= least * (1 + 1e-9)
+    assert exact >= 50
+
+
 def test_longer_sequences_open_where_they_waste_less():
     lengths = [2_100] * 700
     _, _, sizes = packing.best_fit(lengths)
-    assert sum(lengths) > 0.85 * sum(sizes)
+    assert sum(lengths) > 0.75 * sum(sizes)
 
 
 PAGE = (

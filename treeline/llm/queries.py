@@ -48,7 +48,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The training sequence, of one of several lengths, that each piece of a document goes to."""
-    return packing.pack(_table(spark, folder, "documents"))
+    return packing.pack(_table(spark, folder, "documents"), _piece_model())
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
