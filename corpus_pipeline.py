@@ -4,10 +4,15 @@ Each stage takes the documents that the one before it kept and returns documents
 the same columns; the last returns the sequences they are packed into.  Every stage's
 result is written as Parquet in the session's shared folder and read again, so a lost
 executor never costs more than the stage at work.
+
+Null and empty texts are rejected by the first stage, as texts of under 50 words are; of rows that are
+equal in id and text one stays; other columns are carried along; an empty table gives an
+empty result.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +46,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The training sequence and place of each document."""
-    return packing.pack(docs)
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
