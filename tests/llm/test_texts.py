@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -59,20 +60,46 @@ def test_pieces_decode_to_the_text(documents, odd_texts, model_file):
     assert Counter(map(tuple, decoded)) == Counter((i, t or "") for i, t in odd_texts)
 
 
-def test_shared_prefixes_do_not_change_the_best_pieces(model_file):
-    model = piece_encoding.PieceModel(model_file)
-    words = [piece_encoding.MARK + w for w in re.findall(r"\w+", prose(3, 300))] + ["", "▁", "▁é€"]
-    together = model.encode_words(set(words))
-    assert all(together[w] == model.encode_words([w])[w] for w in words)
+def test_piece_ids_are_the_library_s(spark, data_root, odd_texts, model_file):
+    model, processor = piece_encoding.PieceModel(model_file), SentencePieceProcessor(model_file=model_file)
+    rows = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("text").collect()
+    texts = [r["text"] for r in rows] + [t for _, t in odd_texts] + ["a   b", "  x", "▁", "日本語\U0001f600", "tab\t\tq\n\n", "\0a"]
+    assert model.encode(pa.array(texts, pa.string())).to_pylist() == processor.encode([t or "" for t in texts])
 
 
-@pytest.mark.parametrize("size", [4, 60, 1 << 14])
-def test_token_counts_equal_the_library(odd_texts, model_file, monkeypatch, size):
-    processor = SentencePieceProcessor(model_file=model_file)
-    texts = [t for _, t in odd_texts] + ["a  b\n\t c ▁x </s> ▁ y  " * 9, "   ", "\n\n a b"]
-    for text in texts:
-        parts = token_counts.parts(text or "", size)
-        assert sum(len(processor.encode(p)) for p in parts) == len(processor.encode(text or ""))
+def test_shared_prefixes_do_not_change_the_pieces(model_file):
+    model = piece_encoding.PieceModel(model_file)
+    words = [piece_encoding.MARK + w for w in re.findall(r"\w+", prose(3, 300))] + ["▁", "▁é€", "▁▁▁x"]
+    together = model.encode_words(words)
+    for word in set(words):
+        assert together[word] == model.encode_words([word])[word]
+        assert "".join(model.merge(word)) == word
+
+
+def test_empty_tables_give_empty_results(nothing, spark, model_file):
+    assert piece_encoding.encode_documents(nothing, model_file).collect() == []
+    assert token_counts.token_counts(nothing, model_file).collect() == []
+    assert phrase_fingerprints.compare_with_edits(nothing).collect() == []
+    assert page_text.extract(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
+
+
+def test_headlines_outside_the_article_stay(spark):
+    page = "<div><h1>Headline {0}</h1><article><p>Text of page {0} goes on.</p></article></div>"
+    pages = [(i, f"http://c.example.com/{i}", page.format(i)) for i in range(5)]
+    found = page_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r["text"] for r in found} == {f"Headline {i}\nText of page {i} goes on." for i in range(5)}
+
+
+def test_menus_and_notices_without_telling_names_are_found_by_the_template(spark):
+    page = (
+        "<div class='x1'><div class='q7'><p>Home</p><p>All topics</p></div><div class='k2'><p>Story {0} begins.</p>"
+        "<div class='z9'><p>Written for our readers.</p></div><p>Story {0} ends.</p></div></div>"
+    )
+    pages = [(i, f"http://d.example.com/{i}", page.format(i)) for i in range(6)]
+    found = page_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r["text"] for r in found} == {f"Story {i} begins.\nStory {i} ends." for i in range(6)}
+    # The template is what tells them apart.
+    assert "Home" in page_text.main_text(page.format(1), None)
 
 
 def test_token_count_rows(documents, odd_texts, model_file):

@@ -7,7 +7,7 @@ vector and so form one class.  Classes with a container that are present on most
 are the template, such as a notice that stands in every article; what they leave are
 slots whose text differs from page to page.  All of these slots are extracted, less the parts that name themselves as menus, adverts, comments and so on.
 The deepest container with nearly all of the host's own text is its main slot: nothing
-around it is such a part, and if it is in an article, only articles are extracted.
+around it is such a part.  Text outside an article element, such as a headline above it, stays.
 
 Occurrence vectors are compared by a hash that Spark aggregates before any shuffle, so
 a host of any size takes part with all its pages and is never gathered in one task.
@@ -133,15 +133,10 @@ def _digest(text: str) -> str:
 
 
 def main_text(html: str | None, slot: str | None, template: Collection[str] = ()) -> str:
-    """The page's own text; where the host's main ``slot`` is in an article, or unknown, that of the page's articles."""
+    """The page's own text: all blocks but those in asides and those of the host's ``template``."""
     own = [(path, text) for path, text in page_blocks(html or "") if _is_own(path, slot)]
     own = [(path, text) for path, text in own if _digest(text) not in template] or own
-    in_article = _in_article(own) if slot is None or _in_article([(slot, slot)]) else []
-    return "\n".join(in_article or [text for _, text in own])
-
-
-def _in_article(blocks: list[tuple[str, str]]) -> list[str]:
-    return [t for p, t in blocks if any(step.split(".")[0] in MAIN for step in p.split("/"))]
+    return "\n".join(text for _, text in own)
 
 
 def _host(url: Column) -> Column:

@@ -1,26 +1,27 @@
-"""Encode texts into the pieces of a public SentencePiece model, and decode them.
+"""Encode texts into the pieces of a public SentencePiece merge model, and decode them.
 
-The pieces of a text are those with the highest total score.  Texts are cut at
-their spaces into marked words, each with the mark for the space before it; pieces hold
-that mark only at their start, so the best pieces of the words make up those of the
-text.  The distinct words of a batch are sorted, which lays them out as a trie, and
-walked depth-first: a word keeps the forward scores of the prefix that it shares with
-the word before.
+A merge model joins neighbouring pieces, the best-ranked pair first, until no pair makes a
+piece.  The result can be built from the left: of all pieces that end at a place, only one can be
+the last piece of the text up to there, the one that merging would have kept apart from the
+piece before it.  So each prefix needs one forward value, its last piece, as in a Viterbi search.
 
-A unigram model scores its pieces by log-probability.  A merge model only ranks them;
-there the log-probability of the piece of rank r is taken as that of the r-th commonest
-word in running text, in proportion to 1/r.
+Texts are cut into marked words, each with the marks for the spaces before it; no piece holds
+a mark after another character, so the pieces of the words make up those of the text.  The
+distinct words of a batch are sorted, which lays them out as a trie, and walked
+depth-first: a word keeps the forward values of the prefix that it shares with the word
+before.
 
-Characters without a piece become their UTF-8 bytes, so decoding gives back the exact
-text.  Defined results: null and empty texts have no pieces and decode to an empty
+The ids are those of the library.  Characters without a piece become their UTF-8 bytes, so decoding gives back the exact
+text; only a mark that the text itself contains comes back as a space.  Defined results: null and empty texts have no pieces and decode to an empty
 text; every row gives one row, repeated rows and other columns change nothing; an empty
 table gives an empty result.
 """
 
 from __future__ import annotations
 
-import math
+import re
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,65 +33,85 @@ from sentencepiece import SentencePieceProcessor
 from treeline.llm.text_arrays import text_slices
 
 MARK = "▁"
+# A marked word: the marks before it, and all characters up to the next mark.
+WORD = re.compile(f"{MARK}+[^{MARK}]*")
 BATCH_BYTES = 8 << 20
 
 
 class PieceModel:
-    """The pieces, scores and byte pieces of a model file."""
+    """The pieces, ranks and byte pieces of a model file."""
 
     def __init__(self, model_file: str) -> None:
         model = SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
         plain = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-        scores = {i: model.get_score(i) for i in plain}
-        if min(scores.values()) < -1000:
-            scores = {i: -math.log(3 - rank) for i, rank in scores.items()}
+        self.ids = {model.id_to_piece(i): i for i in plain}
+        self.scores = {text: model.get_score(i) for text, i in self.ids.items()}
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.fallback = min(scores.values()) - 10
         self.texts = [b""] * len(ids)
         self.trie: dict = {}
-        for i, score in scores.items():
-            node, text = self.trie, model.id_to_piece(i)
+        for text, i in self.ids.items():
+            node = self.trie
             for char in text:
                 node = node.setdefault(char, {})
-            node["piece"] = (score, i)
+            # With the pieces before it that are known to stay apart from it or not.
+            node["piece"] = text, {}
             self.texts[i] = text.replace(MARK, " ").encode()
         for b, i in enumerate(self.bytes):
             self.texts[i] = bytes([b])
 
+    def merge(self, text: str) -> list[str]:
+        """The pieces of a short text by merging, best-ranked pair first and leftmost among equals."""
+        pieces = list(text)
+        while True:
+            pairs = [(-self.scores[a + b], i) for i, (a, b) in enumerate(pairwise(pieces)) if a + b in self.scores]
+            if not pairs:
+                return pieces
+            at = min(pairs)[1]
+            pieces[at : at + 2] = [pieces[at] + pieces[at + 1]]
+
+    def stays(self, before: str, piece: str) -> bool:
+        """Whether merging leaves these two neighbours as they are; ``before`` is empty at the start of a word."""
+        return self.merge(before + piece) == [p for p in (before, piece) if p]
+
     def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
-        """The best pieces of each distinct marked word."""
-        root, fallback = self.trie, self.fallback
+        """The pieces of each distinct marked word."""
+        root, ids_of = self.trie, self.ids
         found: dict[str, list[int]] = {}
         before = ""
-        # For each prefix: its best score, where its last piece starts, that piece, and the
-        # starts from which a longer piece may still come, each with its place in the trie.
-        score, back, piece, growing = [0.0], [0], [-1], [[(0, root)]]
+        # For each prefix: its last piece, where that starts, and the starts from which a longer
+        # piece may still come, each with its place in the trie.
+        last, back, growing = [""], [0], [[(0, root)]]
         for word in sorted(words):
             shared, most = 0, min(len(word), len(before))
             while shared < most and word[shared] == before[shared]:
                 shared += 1
-            del score[shared + 1 :], back[shared + 1 :], piece[shared + 1 :], growing[shared + 1 :]
+            del last[shared + 1 :], back[shared + 1 :], growing[shared + 1 :]
             for end in range(shared, len(word)):
-                best, start, chosen, char, longer = score[end] + fallback, end, -1, word[end], []
+                char, longer = word[end], []
+                chosen, start = None, end
                 for at, node in growing[end]:
                     node = node.get(char)
                     if node:
                         longer.append((at, node))
-                        hit = node.get("piece")
-                        if hit and score[at] + hit[0] > best:
-                            best, start, chosen = score[at] + hit[0], at, hit[1]
+                        if chosen is None and "piece" in node:
+                            piece, known = node["piece"]
+                            stays = known.get(last[at])
+                            if stays is None:
+                                stays = known[last[at]] = self.stays(last[at], piece)
+                            if stays:
+                                chosen, start = piece, at
                 longer.append((end + 1, root))
-                score.append(best)
+                # A character without a piece is never merged.
+                last.append(char if chosen is None else chosen)
                 back.append(start)
-                piece.append(chosen)
                 growing.append(longer)
             ids, end = [], len(word)
             while end:
-                if piece[end] >= 0:
-                    ids.append(piece[end])
+                if last[end] in ids_of:
+                    ids.append(ids_of[last[end]])
                 else:
-                    ids += [self.bytes[b] for b in reversed(word[end - 1].encode())]
+                    ids += [self.bytes[b] for b in reversed(last[end].encode())]
                 end = back[end]
             found[word] = ids[::-1]
             before = word
@@ -98,31 +119,13 @@ class PieceModel:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The piece ids of each text, with the model's leading space."""
-        texts = pc.fill_null(texts.cast(pa.string()), "")
-        split = pc.split_pattern(texts, " ")
-        words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        # A mark that the text itself contains is no space: it is written as bytes.
-        parts = [[MARK + p if n == 0 else p for n, p in enumerate(w.split(MARK))] for w in distinct]
-        coded = self.encode_words({p for of_word in parts for p in of_word})
-        literal = [self.bytes[b] for b in MARK.encode()]
-        ids = [
-            coded[p[0]] if len(p) == 1 else coded[p[0]] + [i for x in p[1:] for i in literal + coded[x]]
-            for p in parts
-        ]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for of_word in ids for i in of_word), np.int32, lengths.sum())
-        starts = np.cumsum(lengths) - lengths
-        codes = words.indices.to_numpy(zero_copy_only=False)
-        ends = np.cumsum(lengths[codes])
-        places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(
-            starts[codes] - ends + lengths[codes], lengths[codes]
-        )
-        offsets = np.append(0, ends)[split.offsets.to_numpy() - split.offsets[0].as_py()]
-        encoded = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat[places]))
-        # The leading space alone is no piece of an empty text.
-        empty = pa.scalar([], encoded.type)
-        return pc.if_else(pc.equal(pc.binary_length(texts), 0), empty, encoded)
+        words = [WORD.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts.to_pylist()]
+        coded = self.encode_words({w for of_text in words for w in of_text})
+        coded = {w: np.array(ids, np.int32) for w, ids in coded.items()}
+        found = [[coded[w] for w in of_text] for of_text in words]
+        offsets = np.cumsum([0, *(sum(map(len, ids)) for ids in found)])
+        flat = np.concatenate([np.zeros(0, np.int32), *(ids for of_text in found for ids in of_text)])
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of piece ids, without the leading space that encoding added."""
