@@ -123,7 +123,7 @@ def with_next_document(documents: DataFrame) -> DataFrame:
     blocks = min(documents.count() // ROWS_PER_BLOCK + 1, MAX_BLOCKS)
     shares = [i / blocks for i in range(1, blocks)] or [0.5]
     cuts = documents.select(F.col("doc_id").cast("double").alias("at")).approxQuantile("at", shares, 0.2 / blocks)
-    splits = [-float("inf"), *sorted(set(cuts)), float("inf")]
+    splits = [-float("inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     placed = (
         Bucketizer(splits=splits, inputCol="at", outputCol="block", handleInvalid="keep")
         .transform(documents.withColumn("at", F.col("doc_id").cast("double")))
@@ -137,14 +137,17 @@ def with_next_document(documents: DataFrame) -> DataFrame:
         .groupBy("block")
         .agg(F.min(F.struct("doc_id", "text")).alias("head"))
     )
-    # At most MAX_BLOCKS + 1 rows.
+    # At most MAX_BLOCKS + 1 numbers; the texts stay where they are.
     order = Window.orderBy("block")
     before = F.coalesce(F.lag("block").over(order), F.max("block").over(Window.partitionBy()))
-    follows = heads.select("head.doc_id", "head.text", before.alias("block"), F.lit(True).alias("follows"))
+    follows = heads.join(F.broadcast(least.select("block", before.alias("before"))), "block").select(
+        "head.doc_id", "head.text", F.col("before").alias("block"), F.lit(True).alias("follows")
+    )
     return (
         placed.withColumn("follows", F.lit(False))
         .unionByName(follows)
-        .repartition(blocks, "block")
+        # By range, each task gets about one block; by hash, some would get several.
+        .repartitionByRange(blocks, "block")
         .sortWithinPartitions("block", "follows", F.col("doc_id").asc_nulls_last(), "text")
     )
 
