@@ -63,7 +63,8 @@ def _fit(lengths: Sequence[int], order: list[int], opened: Sequence[int]) -> tup
             free, b = room.pop(at)
         else:
             fits = opened[bisect_left(opened, length) :]
-            free, b = min(fits, key=lambda c: sequence_cost(c) / _filled(c, length, negated, n)), len(used)
+            cost = lambda c: sequence_cost(c) / _filled(c, length, negated, n)
+            free, b = min(fits, key=cost) if len(fits) > 1 else fits[0], len(used)
             used.append(0)
         bins[i], offsets[i] = b, used[b]
         used[b] += length

@@ -23,7 +23,6 @@ import re
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -36,6 +35,8 @@ MARK = "▁"
 # A marked word: the marks before it, and all characters up to the next mark.
 WORD = re.compile(f"{MARK}+[^{MARK}]*")
 BATCH_BYTES = 8 << 20
+# The score of neighbours that make no piece.
+NO_PIECE = float("-inf")
 
 
 class PieceModel:
@@ -62,13 +63,18 @@ class PieceModel:
 
     def merge(self, text: str) -> list[str]:
         """The pieces of a short text by merging, best-ranked pair first and leftmost among equals."""
-        pieces = list(text)
-        while True:
-            pairs = [(-self.scores[a + b], i) for i, (a, b) in enumerate(pairwise(pieces)) if a + b in self.scores]
-            if not pairs:
-                return pieces
-            at = min(pairs)[1]
+        pieces, score = list(text), self.scores.get
+        pairs = [score(a + b, NO_PIECE) for a, b in pairwise(pieces)]
+        while pairs and (best := max(pairs)) > NO_PIECE:
+            at = pairs.index(best)
             pieces[at : at + 2] = [pieces[at] + pieces[at + 1]]
+            del pairs[at]
+            # Only the pairs beside the new piece are other ones now.
+            if at:
+                pairs[at - 1] = score(pieces[at - 1] + pieces[at], NO_PIECE)
+            if at < len(pairs):
+                pairs[at] = score(pieces[at] + pieces[at + 1], NO_PIECE)
+        return pieces
 
     def stays(self, before: str, piece: str) -> bool:
         """Whether merging leaves these two neighbours as they are; ``before`` is empty at the start of a word."""
@@ -121,11 +127,7 @@ class PieceModel:
         """The piece ids of each text, with the model's leading space."""
         words = [WORD.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts.to_pylist()]
         coded = self.encode_words({w for of_text in words for w in of_text})
-        coded = {w: np.array(ids, np.int32) for w, ids in coded.items()}
-        found = [[coded[w] for w in of_text] for of_text in words]
-        offsets = np.cumsum([0, *(sum(map(len, ids)) for ids in found)])
-        flat = np.concatenate([np.zeros(0, np.int32), *(ids for of_text in found for ids in of_text)])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))
+        return pa.array([[i for w in of_text for i in coded[w]] for of_text in words], pa.list_(pa.int32()))
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of piece ids, without the leading space that encoding added."""
