@@ -90,7 +90,9 @@ def test_removed_passages_equal_brute_force(documents, odd_texts, monkeypatch, h
     """Both ways of finding repeats: sorting an anchor's stretches, and counting those of a crowded one."""
     monkeypatch.setattr(repeated_text, "HOT_STRETCHES", hot)
     expected = Counter((i, *r) for (i, _), r in zip(odd_texts, without_repeats([t for _, t in odd_texts], 400)))
-    assert Counter(map(tuple, repeated_text.measure_repeats(documents).collect())) == expected
+    rows = repeated_text.measure_repeats(documents).collect()
+    assert Counter(tuple(r)[:-1] for r in rows) == expected
+    assert all(hashlib.sha256(r["text"].encode()).hexdigest() == r["kept_sha256"] for r in rows)
 
 
 def test_remaining_texts_keep_whole_characters_and_columns(documents):
