@@ -129,3 +129,20 @@ def test_suffix_order_equals_sorting():
 def test_empty_tables(nothing):
     assert ngram_join.group_documents(nothing).count() == 0
     assert repeated_text.measure_repeats(nothing).count() == 0
+
+
+@pytest.mark.parametrize("size", [1, 5, 300, 5_000])
+def test_parities_rule_out_no_similar_sets_and_most_others(size):
+    draw = np.random.default_rng(size)
+    whole = draw.integers(0, 1 << 63, 2 * size, dtype=np.uint64)
+
+    def may_link(x, y):
+        return ngram_join._sets_may_link(len(x), len(y), ngram_join._parities(x).tobytes(), ngram_join._parities(y).tobytes())
+
+    for shared in range(0, size + 1, max(size // 20, 1)):
+        for more in (0, size // 3):
+            x, y = whole[:size], whole[size - shared : 2 * size - shared - more]
+            if ngram_join.similar(x, y):
+                assert may_link(x, y) and may_link(y, x)
+    if size >= 300:
+        assert not may_link(whole[:size], whole[size:])

@@ -6,8 +6,9 @@ in one global order, rare ones first; two linked sets then share a shingle among
 first quarter of either, so only those prefixes are joined.  A candidate pair must also
 fit by length and by the place of the shared shingle, and a parity signature of the whole
 sets bounds what their suffixes can still share.  The join itself applies these filters, so
-a crowd of texts that are almost similar is not paired up.  What remains is verified
-exactly, once a pair.
+a crowd of texts that are almost similar is not paired up.  A longer signature, which grows
+with the set, then rules out large texts that share a shingle by chance.  What remains is
+verified exactly, once a pair.
 
 Only groups matter, not all their pairs.  So each shared shingle first names the text in
 which the fewest rarer shingles precede it: an original rather than a copy with changes.
@@ -109,12 +110,15 @@ def _profile(documents: DataFrame) -> DataFrame:
                 if total := sum(map(len, found)):
                     cells = (np.concatenate(found) % np.uint64(CELLS)).astype(np.int64)
                     counts += np.bincount(cells, minlength=CELLS)
+                parities = [_parities(s) for s in found]
+                short = np.array([_folded(p, SIGNATURE_BITS // 8) for p in parities])
                 yield pa.record_batch(
                     {
                         "doc_id": part.column(0),
                         "n_shingles": pa.array(map(len, found), pa.int64()),
                         "node": pa.array([set_id(s) if len(s) else None for s in found], pa.int64()),
-                        **dict(zip(SIGNATURE, map(pa.array, np.array([_signature(s) for s in found]).T), strict=True)),
+                        "parities": pa.array([p.tobytes() for p in parities], pa.binary()),
+                        **dict(zip(SIGNATURE, map(pa.array, short.view(np.int64).T), strict=True)),
                         "cell": pa.nulls(len(found), pa.int32()),
                     }
                 )
@@ -125,14 +129,15 @@ def _profile(documents: DataFrame) -> DataFrame:
                     "doc_id": pa.nulls(len(used), kind),
                     "n_shingles": pa.array(counts[used]),
                     "node": pa.nulls(len(used), pa.int64()),
+                    "parities": pa.nulls(len(used), pa.binary()),
                     **{name: pa.nulls(len(used), pa.int64()) for name in SIGNATURE},
                     "cell": pa.array(used, pa.int32()),
                 }
             )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    parities = ", ".join(f"{name} long" for name in SIGNATURE)
-    return documents.mapInArrow(run, f"doc_id {kind}, n_shingles long, node long, {parities}, cell int")
+    short = ", ".join(f"{name} long" for name in SIGNATURE)
+    return documents.mapInArrow(run, f"doc_id {kind}, n_shingles long, node long, parities binary, {short}, cell int")
 
 
 def _prefixes(documents: DataFrame, counts: np.ndarray) -> DataFrame:
@@ -178,11 +183,19 @@ def _may_link(a: Column, b: Column) -> Column:
     return fits & ((SHARED + OF) * most >= SHARED * (a["size"] + b["size"]))
 
 
-def _signature(shingles: np.ndarray) -> np.ndarray:
-    """For each of SIGNATURE_BITS classes of shingles, whether the set holds an odd number of them."""
-    classes = (shingles % np.uint64(SIGNATURE_BITS)).astype(np.int64)
-    odd = np.bincount(classes, minlength=SIGNATURE_BITS) & 1
-    return np.packbits(odd.astype(bool)).view(np.int64)
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """For each class of shingles, whether the set holds an odd number of them, as packed bits.
+
+    There are at least as many classes as shingles, so that large sets are told apart too.
+    """
+    classes = max(SIGNATURE_BITS, 1 << len(shingles).bit_length())
+    odd = np.bincount((shingles % np.uint64(classes)).astype(np.int64), minlength=classes) & 1
+    return np.packbits(odd.astype(bool))
+
+
+def _folded(parities: np.ndarray, size: int) -> np.ndarray:
+    """The parities of the same set in fewer classes, ``size`` bytes of them."""
+    return np.bitwise_xor.reduce(parities.reshape(-1, size))
 
 
 def _suffixes_may_link(a: Column, b: Column) -> Column:
@@ -202,12 +215,38 @@ def similar(x: np.ndarray, y: np.ndarray) -> bool:
     return OF * shared >= SHARED * (total - shared)
 
 
+def _promising(pairs: DataFrame, profile: DataFrame) -> DataFrame:
+    """The pairs (a, b) that the parities of their whole sets do not rule out, so that few texts travel in vain."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    ends = broadcast_if_small(ends, MAX_BROADCAST_NODES, derived=True)
+    sets = profile.join(ends, "node", "left_semi").select("node", "n_shingles", "parities").dropDuplicates(["node"])
+    sets = materialize(sets)
+    side = lambda end: sets.toDF(end, f"size_{end}", f"parities_{end}")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch.column(name).to_pylist() for name in ("size_a", "size_b", "parities_a", "parities_b")]
+            kept = [_sets_may_link(*row) for row in zip(*columns, strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a long, b long")
+
+
+def _sets_may_link(size_a: int, size_b: int, parities_a: bytes, parities_b: bytes) -> bool:
+    """Whether sets of these sizes and parities can be similar: a class of different parity holds an unshared shingle."""
+    a, b = np.frombuffer(parities_a, np.uint8), np.frombuffer(parities_b, np.uint8)
+    least, total = min(len(a), len(b)), size_a + size_b
+    unshared = int(np.bitwise_count(_folded(a, least) ^ _folded(b, least)).sum())
+    return (SHARED + OF) * (total - unshared) >= 2 * SHARED * total
+
+
 def _verify(pairs: DataFrame, documents: DataFrame, profile: DataFrame) -> DataFrame:
     """The pairs (a, b) that are linked, compared by one text of each set.
 
     Each text of ``a`` travels once, to where that of its ``b`` is; a ``b`` with very many partners is in
     several places.
     """
+    pairs = materialize(_promising(pairs, profile))
     places = pairs.groupBy("b").agg(F.floor(F.count(F.lit(1)) / PARTNERS).alias("last_part"))
     partners = pairs.join(places, "b").select(
         F.col("a").alias("node"), "b", F.pmod(F.xxhash64("a"), F.col("last_part") + 1).alias("part"), F.lit(True).alias("partner")
