@@ -188,6 +188,17 @@ def test_nearest_airports_equal_all_distances(spark):
     assert [j for j, _ in got[305]] == [6, 300, 301]
 
 
+def test_nearest_airports_send_each_neighbour_to_few_cubes(spark):
+    places = spark.range(4000).select(
+        F.col("id").alias("nearest_id"),
+        F.degrees(F.asin(F.col("id") / 2000 - 1)).alias("lat"),
+        ((F.col("id") * 137.508) % 360 - 180).alias("lon"),
+    )
+    sent = nearest._for_cubes_near(places, nearest._first_reach(places))
+    assert sent.select("nearest_id").distinct().count() == 4000
+    assert sent.count() < 4 * 4000
+
+
 def test_materialized_counts_serve_the_searches_in_vain(spark):
     d = edge_directory(spark)
     stats = materialize(hierarchy.tree_counts(d.countries, d.airports, d.runways))
