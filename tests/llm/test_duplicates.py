@@ -61,6 +61,20 @@ def test_repeated_ids_lose_only_copies(spark):
     assert sorted(map(tuple, kept.collect())) == [(1, a), (2, b), (3, c)]
 
 
+def test_texts_stay_in_place_while_few_rows_go(spark):
+    """Made-up rows, two of them copies: the texts are not dealt out again to drop one."""
+    a, b = prose(45, 100), prose(46, 100)
+    rows = spark.createDataFrame([(1, a), (2, a), (3, b)], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = ngram_join.keep_one_a_group(rows)
+        assert sorted(map(tuple, kept.collect())) == [(1, a), (3, b)]
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     found = connect(spark.createDataFrame(links, "a long, b long")).collect()
