@@ -128,6 +128,34 @@ def test_passages_of_over_50_short_words_are_removed(spark):
     assert rest == {0: f"{own[0]}  {own[1]}", 1: f"\n{own[2]}", 2: texts[2], 3: texts[3]}
 
 
+def test_each_task_that_finds_passages_has_one_python_worker(spark, monkeypatch, capsys):
+    """A second worker in a task would keep its memory while the suffixes are sorted."""
+    plans, write = [], repeated_text.materialize
+
+    def explained(df):
+        capsys.readouterr()
+        df.explain()
+        plans.append(capsys.readouterr().out)
+        return write(df)
+
+    monkeypatch.setattr(repeated_text, "materialize", explained)
+    shared = prose(40, 60)
+    rows = spark.createDataFrame([(i, f"{prose(41 + i, 40)} {shared}") for i in range(2)], "doc_id long, text string")
+    rows = repeated_text.materialize(rows)
+    plans.clear()
+    repeated_text.remove_repeats(rows, words=51).collect()
+    workers = [plan.count("MapInArrow") for plan in plans]
+    assert max(workers) == 1 and sum(workers) >= 4
+
+
+def test_shards_are_bounded_and_keep_anchors_whole(monkeypatch):
+    monkeypatch.setattr(repeated_text, "SHARD_BYTES", 100)
+    rows = [(anchor, stretch, b"x" * 30) for stretch in range(5) for anchor in range(6) if stretch < 2 or anchor == 3]
+    shards = list(repeated_text._shards(rows))
+    assert [row for shard in shards for row in shard] == sorted(rows)
+    assert [{row[0] for row in shard} for shard in shards] == [{0}, {1}, {2}, {3}, {4}, {5}]
+
+
 def test_suffix_order_equals_sorting():
     draw = random.Random(5)
     for _ in range(400):
